@@ -1,0 +1,15 @@
+-- Rows of every stored dataset of the asset graph: five inputs and eight results.
+-- uses: customer_orders, order_summary, customer_lifetime_value, enriched_web_sessions, customer_scoring_report
+SELECT 'raw_customers' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM raw_customers
+UNION ALL SELECT 'raw_orders', CAST(count(*) AS BIGINT) FROM raw_orders
+UNION ALL SELECT 'customer_demographics', CAST(count(*) AS BIGINT) FROM customer_demographics
+UNION ALL SELECT 'product_catalog', CAST(count(*) AS BIGINT) FROM product_catalog
+UNION ALL SELECT 'web_events', CAST(count(*) AS BIGINT) FROM web_events
+UNION ALL SELECT 'stg_customers_enriched', CAST(count(*) AS BIGINT) FROM raw_customers
+UNION ALL SELECT 'stg_orders_enriched', CAST(count(*) AS BIGINT) FROM raw_orders
+UNION ALL SELECT 'customer_orders', CAST(count(*) AS BIGINT) FROM customer_orders
+UNION ALL SELECT 'order_summary', CAST(count(*) AS BIGINT) FROM order_summary
+UNION ALL SELECT 'customer_segments', CAST(count(*) AS BIGINT) FROM customer_orders
+UNION ALL SELECT 'customer_lifetime_value', CAST(count(*) AS BIGINT) FROM customer_lifetime_value
+UNION ALL SELECT 'enriched_web_sessions', CAST(count(*) AS BIGINT) FROM enriched_web_sessions
+UNION ALL SELECT 'customer_scoring_report', CAST(count(*) AS BIGINT) FROM customer_scoring_report

@@ -1,0 +1,13 @@
+-- Buyers per lifetime-value tier with rounded mean scores, mean spend and revenue.
+-- uses: customer_lifetime_value
+SELECT clv_tier,
+       count(*) AS customer_count,
+       round(CAST(sum(frequency_score) AS DOUBLE) / count(frequency_score), 2) AS avg_frequency_score,
+       round(CAST(sum(monetary_score) AS DOUBLE) / count(monetary_score), 2) AS avg_monetary_score,
+       round(CAST(sum(reliability_score) AS DOUBLE) / count(reliability_score), 2) AS avg_reliability_score,
+       CASE WHEN count(total_spent) > 0
+            THEN round(CAST(sum(total_spent) AS DOUBLE) / count(total_spent), 2) END AS avg_total_spent,
+       CAST(sum(total_spent) AS DECIMAL(30,2)) AS total_revenue
+FROM customer_lifetime_value
+GROUP BY clv_tier
+ORDER BY total_revenue DESC NULLS LAST, clv_tier

@@ -1,0 +1,8 @@
+-- Value segment from revenue and purchase-frequency label from the order count.
+-- uses: customer_orders
+SELECT customer_id, first_name, last_name, email, total_orders, total_revenue, avg_order_value,
+       CASE WHEN total_revenue >= 500 THEN 'high_value' WHEN total_revenue >= 200 THEN 'medium_value'
+            WHEN total_revenue > 0 THEN 'low_value' ELSE 'no_purchases' END AS customer_segment,
+       CASE WHEN total_orders >= 3 THEN 'frequent' WHEN total_orders >= 1 THEN 'occasional'
+            ELSE 'inactive' END AS purchase_frequency
+FROM customer_orders

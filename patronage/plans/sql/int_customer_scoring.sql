@@ -1,0 +1,18 @@
+-- Frequency, monetary and reliability scores and completion rate per buyer.
+-- uses: int_order_patterns
+SELECT *,
+       CAST(CASE WHEN order_count >= 5 THEN 5 WHEN order_count >= 3 THEN 4
+                 WHEN order_count >= 2 THEN 3 WHEN order_count = 1 THEN 2 ELSE 1 END AS INTEGER)
+           AS frequency_score,
+       CAST(CASE WHEN total_spent >= 500 THEN 5 WHEN total_spent >= 300 THEN 4
+                 WHEN total_spent >= 150 THEN 3 WHEN total_spent >= 50 THEN 2 ELSE 1 END AS INTEGER)
+           AS monetary_score,
+       CASE WHEN order_count > 0 THEN round(CAST(completed_orders AS DOUBLE) / order_count, 2)
+            ELSE 0.0 END AS completion_rate,
+       CAST(CASE WHEN order_count = 0 THEN 1
+                 WHEN completed_orders >= order_count * 0.9 THEN 5
+                 WHEN completed_orders >= order_count * 0.7 THEN 4
+                 WHEN completed_orders >= order_count * 0.5 THEN 3
+                 WHEN completed_orders >= order_count * 0.3 THEN 2 ELSE 1 END AS INTEGER)
+           AS reliability_score
+FROM int_order_patterns

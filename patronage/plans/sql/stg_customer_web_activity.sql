@@ -1,0 +1,5 @@
+-- The web roll-up republished unchanged.
+-- uses: enriched_web_sessions
+SELECT customer_id, session_start, session_end, event_count, page_views, add_to_carts, purchases,
+       converted
+FROM enriched_web_sessions

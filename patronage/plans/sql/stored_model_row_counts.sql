@@ -1,0 +1,8 @@
+-- Rows of the six stored model tables.
+-- uses: customer_orders, order_summary, customer_lifetime_value
+SELECT 'stg_customers_enriched' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM raw_customers
+UNION ALL SELECT 'stg_orders_enriched', CAST(count(*) AS BIGINT) FROM raw_orders
+UNION ALL SELECT 'customer_orders', CAST(count(*) AS BIGINT) FROM customer_orders
+UNION ALL SELECT 'order_summary', CAST(count(*) AS BIGINT) FROM order_summary
+UNION ALL SELECT 'customer_segments', CAST(count(*) AS BIGINT) FROM customer_orders
+UNION ALL SELECT 'customer_lifetime_value', CAST(count(*) AS BIGINT) FROM customer_lifetime_value

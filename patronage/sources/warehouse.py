@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,8 +68,8 @@ class Warehouse:
     def _register(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
         table = self.qualified(name)
         catalog = self.spark.catalog
-        if catalog.tableExists(name, self.database):
-            registered = catalog.listColumns(name, self.database)
+        if catalog.tableExists(f"{self.database}.{name}"):
+            registered = catalog.listColumns(f"{self.database}.{name}")
             same_columns = [c.name for c in registered] == (
                 [c for c in df.columns if c not in partition_by] + list(partition_by))
             same_partitions = [c.name for c in registered if c.isPartition] == list(partition_by)
@@ -91,11 +90,8 @@ class Warehouse:
 
     # -- reads -----------------------------------------------------------
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
+        """Whether the table is registered in the catalog."""
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def read(self, name: str) -> DataFrame:
         """A fresh scan of the stored table (partition columns included)."""
