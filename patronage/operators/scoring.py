@@ -169,10 +169,13 @@ def customer_scoring_report(scoring: DataFrame) -> DataFrame:
     Ordered by revenue, highest first (NULL last), ties by tier.
     """
     weighted = clv_weighted_sum("frequency_score", "monetary_score", "reliability_score")
-    tiered = scoring.select(
+    return report_from_tiers(scoring.select(
         clv_tier(weighted).alias("clv_tier"),
-        "frequency_score", "monetary_score", "reliability_score", "total_spent",
-    )
+        "frequency_score", "monetary_score", "reliability_score", "total_spent"))
+
+
+def report_from_tiers(tiered: DataFrame) -> DataFrame:
+    """The tier report from rows carrying a tier, the three scores and the spend."""
 
     def mean2(c: str):
         return round_half_away(mean_as_double(F.sum(c), F.count(c)), 2)

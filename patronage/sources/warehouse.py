@@ -14,8 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class Warehouse:
@@ -81,9 +83,12 @@ class Warehouse:
             # The table changed shape: drop only the catalog entry (an external
             # table's files stay), then register the new layout.
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        fields = {f.name: f for f in df.schema.fields}
+        ordered = [c for c in df.columns if c not in partition_by] + list(partition_by)
+        columns = ", ".join(f"`{c}` {fields[c].dataType.simpleString()}" for c in ordered)
         partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} USING parquet{partitioned} "
+            f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet{partitioned} "
             f"LOCATION '{self.path(name)}'")
         if partition_by:
             catalog.recoverPartitions(table)
@@ -93,9 +98,19 @@ class Warehouse:
         """Whether the table is registered in the catalog."""
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
-    def read(self, name: str) -> DataFrame:
-        """A fresh scan of the stored table (partition columns included)."""
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """A fresh scan of the stored table (partition columns included).
+
+        With ``schema`` an empty or not yet written table reads as no rows.
+        """
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+            try:
+                return reader.parquet(self.path(name))
+            except AnalysisException:
+                return self.spark.createDataFrame([], schema)
+        return reader.parquet(self.path(name))
 
     def publish_view(self, df: DataFrame, name: str) -> DataFrame:
         """Name a query without storing rows (a session temporary view)."""
