@@ -287,6 +287,30 @@ class CustomerOrdersUpkeep(_Upkeep):
         return touched
 
 
+class CustomerSegmentsUpkeep(CustomerOrdersUpkeep):
+    """Keeps ``customer_orders`` and the ``customer_segments`` derived from it current."""
+
+    def apply(self, batch_id: int, orders: DataFrame | None = None, customers: DataFrame | None = None,
+              customers_whole: DataFrame | None = None) -> DataFrame:
+        touched = super().apply(batch_id, orders=orders, customers=customers, customers_whole=customers_whole)
+        fresh = marts.customer_segments(_semi(super().result(), touched, "customer_id"))
+        self._segments()._merge(fresh, touched)
+        return touched
+
+    def _segments(self) -> _Upkeep:
+        table = _Upkeep(self.warehouse, self.buckets)
+        table.output, table.key = "customer_segments", "customer_id"
+        return table
+
+    def reset(self) -> None:
+        super().reset()
+        rows = marts.customer_segments(super().result())
+        self._segments()._reset_output(rows)
+
+    def segments(self) -> DataFrame:
+        return self._segments().result()
+
+
 class CustomerLifetimeValueUpkeep(_Upkeep):
     """Keeps ``customer_lifetime_value`` current: only buyers touched by new orders,
     or whose customer or demographic records changed, are rescored."""

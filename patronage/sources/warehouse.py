@@ -99,18 +99,19 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """A fresh scan of the stored table (partition columns included).
+        """A fresh scan of the stored table's current files (partition columns included).
 
-        With ``schema`` an empty or not yet written table reads as no rows.
+        The schema comes from ``schema`` or the catalog entry, so a table
+        written empty reads as no rows instead of failing schema inference.
         """
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-            try:
-                return reader.parquet(self.path(name))
-            except AnalysisException:
-                return self.spark.createDataFrame([], schema)
-        return reader.parquet(self.path(name))
+        if schema is None and self.exists(name):
+            schema = self.spark.table(self.qualified(name)).schema
+        if schema is None:
+            return self.spark.read.parquet(self.path(name))
+        try:
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
 
     def publish_view(self, df: DataFrame, name: str) -> DataFrame:
         """Name a query without storing rows (a session temporary view)."""
