@@ -104,21 +104,21 @@ def order_summary(orders_enriched: DataFrame) -> DataFrame:
     return agg.select(*ORDER_SUMMARY_COLUMNS).orderBy(F.col("order_date").desc_nulls_last())
 
 
-# Relative standard deviation asked of the distinct-buyer sketch: well inside
-# a 5% error budget for every day, and a sketch of a few kilobytes per day.
-APPROX_DISTINCT_RSD = 0.01
+# log2 of the HLL sketch's register count: a relative standard error near
+# 0.4% at any size (a 5% miss would be a 12-sigma event), about 64 KB per day
+# at most. Small days stay in the sketch's exact list and set modes.
+HLL_LG_CONFIG_K = 16
 
 
-def approx_daily_unique_customers(orders: DataFrame, rsd: float = APPROX_DISTINCT_RSD) -> DataFrame:
-    """Daily order counts with a HyperLogLog++ estimate of distinct buyers.
+def approx_daily_unique_customers(orders: DataFrame, lg_config_k: int = HLL_LG_CONFIG_K) -> DataFrame:
+    """Daily order counts with a HyperLogLog estimate of distinct buyers.
 
-    For feeds where an exact distinct count per day is too costly: the sketch
-    merges map-side, so only one small sketch per day and partition shuffles.
-    Repeated rows never change a sketch.
+    For feeds where an exact distinct count per day is too costly: each task
+    builds one sketch per day and only sketches are shuffled and merged, so
+    the (day, buyer) pairs never move. Repeated rows never change a sketch.
     """
     return orders.groupBy(F.col("order_date").cast("date").alias("order_date")).agg(
         F.count("order_id").alias("total_orders"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_unique_customers"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)), F.lit(0))
+        .cast("double").alias("approx_unique_customers"),
     )
-
-
