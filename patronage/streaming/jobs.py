@@ -11,7 +11,8 @@ Each job comes in two forms: ``start_*`` returns the running query (for a
 long-running deployment with a processing-time trigger), and the function
 named after the table drains everything available and returns the stored
 rows. Without an explicit checkpoint location the drain starts a new stream
-over an empty table; with one it resumes where that checkpoint stopped.
+over an empty table; with one it resumes where that checkpoint stopped
+(pass ``new_stream=True`` the first time a location is used).
 """
 
 from __future__ import annotations
@@ -47,10 +48,15 @@ def _trigger(writer, processing_time: str | None):
     return writer.trigger(availableNow=True)
 
 
-def _location(spark: SparkSession, name: str, checkpoint_location: str | None) -> tuple[str, bool]:
-    """The checkpoint to use and whether it starts a new stream."""
+def _location(spark: SparkSession, name: str, checkpoint_location: str | None,
+              new_stream: bool | None = None) -> tuple[str, bool]:
+    """The checkpoint to use and whether it starts a new stream over an empty table.
+
+    Without a location the stream is new; with one it resumes unless
+    ``new_stream`` says it starts there.
+    """
     if checkpoint_location:
-        return checkpoint_location, False
+        return checkpoint_location, bool(new_stream)
     return f"{streaming_checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}", True
 
 
@@ -74,9 +80,10 @@ def _start_append(spark: SparkSession, warehouse: Warehouse, source: DataFrame,
 
 
 def _append_job(spark: SparkSession, source_dir: str, table: str, build: Callable[[DataFrame], DataFrame],
-                input_name: str, input_schema, database: str, checkpoint_location: str | None) -> DataFrame:
+                input_name: str, input_schema, database: str, checkpoint_location: str | None,
+                new_stream: bool | None) -> DataFrame:
     warehouse = Warehouse(spark, database)
-    location, new = _location(spark, table, checkpoint_location)
+    location, new = _location(spark, table, checkpoint_location, new_stream)
     if new:
         # a new stream writes a new table
         warehouse.write(build(spark.createDataFrame([], input_schema)), table)
@@ -96,27 +103,30 @@ def start_enriched_orders(spark: SparkSession, source_dir: str, checkpoint_locat
 
 def stream_enriched_orders(spark: SparkSession, source_dir: str, *, database: str = DEFAULT_DATABASE,
                            as_of: dt.date | str | None = REPORTING_DATE,
-                           checkpoint_location: str | None = None) -> DataFrame:
+                           checkpoint_location: str | None = None,
+                           new_stream: bool | None = None) -> DataFrame:
     """Drain the order feed into the enriched order table; return its rows."""
     return _append_job(spark, source_dir, "stg_orders_enriched",
                        lambda df: staging.stg_orders_enriched(df, as_of), "raw_orders", RAW_ORDERS,
-                       database, checkpoint_location)
+                       database, checkpoint_location, new_stream)
 
 
 def stream_enriched_customers(spark: SparkSession, source_dir: str, *, database: str = DEFAULT_DATABASE,
                               as_of: dt.date | str | None = REPORTING_DATE,
-                              checkpoint_location: str | None = None) -> DataFrame:
+                              checkpoint_location: str | None = None,
+                              new_stream: bool | None = None) -> DataFrame:
     """Drain the customer register into the enriched customer table; return its rows."""
     return _append_job(spark, source_dir, "stg_customers_enriched",
                        lambda df: staging.stg_customers_enriched(df, as_of), "raw_customers", RAW_CUSTOMERS,
-                       database, checkpoint_location)
+                       database, checkpoint_location, new_stream)
 
 
 def stream_web_events_ingest(spark: SparkSession, source_dir: str, *, database: str = DEFAULT_DATABASE,
-                             checkpoint_location: str | None = None) -> DataFrame:
+                             checkpoint_location: str | None = None,
+                             new_stream: bool | None = None) -> DataFrame:
     """Drain tracking events into the typed event table; return its rows."""
     return _append_job(spark, source_dir, "stg_web_events", staging.stg_web_events, "web_events",
-                       WEB_EVENTS, database, checkpoint_location)
+                       WEB_EVENTS, database, checkpoint_location, new_stream)
 
 
 # -- marts kept by foreachBatch ---------------------------------------------------
@@ -131,10 +141,10 @@ def _start_upkeep(spark: SparkSession, source_dir: str, input_name: str,
     return _trigger(writer, processing_time).start()
 
 
-def _upkeep_job(spark: SparkSession, name: str, checkpoint_location: str | None,
+def _upkeep_job(spark: SparkSession, name: str, checkpoint_location: str | None, new_stream: bool | None,
                 reset: Callable[[], None], start: Callable[[str], StreamingQuery],
                 result: Callable[[], DataFrame]) -> DataFrame:
-    location, new = _location(spark, name, checkpoint_location)
+    location, new = _location(spark, name, checkpoint_location, new_stream)
     if new:
         reset()
     _drain(start(location))
@@ -151,11 +161,12 @@ def start_order_summary(spark: SparkSession, source_dir: str, checkpoint_locatio
 
 def stream_order_summary(spark: SparkSession, source_dir: str, *, database: str = DEFAULT_DATABASE,
                          as_of: dt.date | str | None = REPORTING_DATE,
-                         checkpoint_location: str | None = None) -> DataFrame:
+                         checkpoint_location: str | None = None,
+                         new_stream: bool | None = None) -> DataFrame:
     """Keep the daily order summary (exact distinct buyers) current from the order stream."""
     upkeep = OrderSummaryUpkeep(Warehouse(spark, database), as_of=as_of)
     return _upkeep_job(
-        spark, "order_summary", checkpoint_location, upkeep.reset,
+        spark, "order_summary", checkpoint_location, new_stream, upkeep.reset,
         lambda loc: _start_upkeep(spark, source_dir, "raw_orders", upkeep.apply, loc, None, "order_summary"),
         upkeep.result)
 
@@ -169,11 +180,12 @@ def start_web_sessions(spark: SparkSession, source_dir: str, checkpoint_location
 
 
 def stream_web_sessions(spark: SparkSession, source_dir: str, *, database: str = DEFAULT_DATABASE,
-                        checkpoint_location: str | None = None) -> DataFrame:
+                        checkpoint_location: str | None = None,
+                        new_stream: bool | None = None) -> DataFrame:
     """Keep the per-customer web funnel roll-up current from the event stream."""
     upkeep = WebSessionsUpkeep(Warehouse(spark, database))
     return _upkeep_job(
-        spark, "web_sessions", checkpoint_location, upkeep.reset,
+        spark, "web_sessions", checkpoint_location, new_stream, upkeep.reset,
         lambda loc: _start_upkeep(spark, source_dir, "web_events", upkeep.apply, loc, None, "web_sessions"),
         upkeep.result)
 
@@ -194,24 +206,26 @@ def start_customer_orders(spark: SparkSession, source_dir: str, checkpoint_locat
 
 def stream_customer_orders(spark: SparkSession, source_dir: str, *, database: str = DEFAULT_DATABASE,
                            as_of: dt.date | str | None = REPORTING_DATE,
-                           checkpoint_location: str | None = None) -> DataFrame:
+                           checkpoint_location: str | None = None,
+                           new_stream: bool | None = None) -> DataFrame:
     """Keep per-customer order totals current as orders stream in (customers read whole)."""
     upkeep = CustomerOrdersUpkeep(Warehouse(spark, database), as_of=as_of)
     apply = _customer_orders_apply(spark, source_dir, upkeep)
     return _upkeep_job(
-        spark, "customer_orders", checkpoint_location, upkeep.reset,
+        spark, "customer_orders", checkpoint_location, new_stream, upkeep.reset,
         lambda loc: _start_upkeep(spark, source_dir, "raw_orders", apply, loc, None, "customer_orders"),
         upkeep.result)
 
 
 def stream_customer_segments(spark: SparkSession, source_dir: str, *, database: str = DEFAULT_DATABASE,
                              as_of: dt.date | str | None = REPORTING_DATE,
-                             checkpoint_location: str | None = None) -> DataFrame:
+                             checkpoint_location: str | None = None,
+                             new_stream: bool | None = None) -> DataFrame:
     """Keep value segments and frequency labels current as orders stream in."""
     upkeep = CustomerSegmentsUpkeep(Warehouse(spark, database), as_of=as_of)
     apply = _customer_orders_apply(spark, source_dir, upkeep)
     return _upkeep_job(
-        spark, "customer_segments", checkpoint_location, upkeep.reset,
+        spark, "customer_segments", checkpoint_location, new_stream, upkeep.reset,
         lambda loc: _start_upkeep(spark, source_dir, "raw_orders", apply, loc, None, "customer_segments"),
         upkeep.segments)
 
@@ -235,18 +249,20 @@ def start_customer_lifetime_value(spark: SparkSession, source_dir: str, checkpoi
 
 
 def stream_customer_lifetime_value(spark: SparkSession, source_dir: str, *, database: str = DEFAULT_DATABASE,
-                                   checkpoint_location: str | None = None) -> DataFrame:
+                                   checkpoint_location: str | None = None,
+                                   new_stream: bool | None = None) -> DataFrame:
     """Keep lifetime-value scores and tiers current as orders stream in."""
     upkeep = CustomerLifetimeValueUpkeep(Warehouse(spark, database))
     apply = _clv_apply(spark, source_dir, upkeep)
     return _upkeep_job(
-        spark, "customer_lifetime_value", checkpoint_location, upkeep.reset,
+        spark, "customer_lifetime_value", checkpoint_location, new_stream, upkeep.reset,
         lambda loc: _start_upkeep(spark, source_dir, "raw_orders", apply, loc, None, "customer_lifetime_value"),
         upkeep.result)
 
 
 def stream_scoring_report(spark: SparkSession, source_dir: str, *, database: str = DEFAULT_DATABASE,
-                          checkpoint_location: str | None = None) -> DataFrame:
+                          checkpoint_location: str | None = None,
+                          new_stream: bool | None = None) -> DataFrame:
     """Keep the tier report current: rescore touched buyers, then rebuild the report from the mart."""
     warehouse = Warehouse(spark, database)
     upkeep = CustomerLifetimeValueUpkeep(warehouse)
@@ -264,7 +280,7 @@ def stream_scoring_report(spark: SparkSession, source_dir: str, *, database: str
         return marts_sorted_report(warehouse.read("customer_scoring_report"))
 
     return _upkeep_job(
-        spark, "scoring_report", checkpoint_location, reset,
+        spark, "scoring_report", checkpoint_location, new_stream, reset,
         lambda loc: _start_upkeep(spark, source_dir, "raw_orders", apply, loc, None, "scoring_report"),
         result)
 
