@@ -78,7 +78,12 @@ def order_partials(orders: DataFrame, key: str = "customer_id") -> DataFrame:
 
 
 def customer_copies(customers: DataFrame, key: list[str] = CUSTOMER_KEY) -> DataFrame:
-    """Distinct customer tuples (NULLs equal) with how many records repeat each."""
+    """Distinct customer tuples (NULLs equal) with how many records repeat each.
+
+    Grouped by the whole tuple with map-side combine, so neither repeated
+    records nor an id with many different records concentrate in one task;
+    the join on the id that follows is left to adaptive skew splitting.
+    """
     return customers.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"))
 
 
