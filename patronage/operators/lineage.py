@@ -36,29 +36,39 @@ def epoch_micros(ts) -> object:
     return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), ts)
 
 
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
 def upstream_lineage(edges: DataFrame) -> DataFrame:
     """Every (dataset_id, ancestor_id) reachable through parents, at the shortest depth.
 
     A dataset on a cycle is its own ancestor at the length of its shortest cycle.
+    Each round's new pairs are checkpointed once; the pairs found so far are
+    the union of those pieces, so nothing already found is written again.
     """
     e = _cut(distinct_edges(edges))
-    found = _cut(e.select("dataset_id", F.col("parent_id").alias("ancestor_id"),
-                          F.lit(1).alias("depth")))
-    frontier, depth = found, 1
+    frontier = _cut(e.select("dataset_id", F.col("parent_id").alias("ancestor_id"),
+                             F.lit(1).alias("depth")))
+    found, depth = [frontier], 1
     while True:
         depth += 1
         step = (frontier.alias("f")
                 .join(e.alias("e"), F.col("f.ancestor_id") == F.col("e.dataset_id"))
                 .select(F.col("f.dataset_id"), F.col("e.parent_id").alias("ancestor_id"))
                 .distinct()
-                .join(found, ["dataset_id", "ancestor_id"], "left_anti")
+                .join(_union_all(found).select("dataset_id", "ancestor_id"),
+                      ["dataset_id", "ancestor_id"], "left_anti")
                 .withColumn("depth", F.lit(depth)))
         step = _cut(step)
         if step.isEmpty():
             break
-        found = _cut(found.unionByName(step))
+        found.append(step)
         frontier = step
-    return found.select("dataset_id", "ancestor_id", F.col("depth").cast("int"))
+    return _union_all(found).select("dataset_id", "ancestor_id", F.col("depth").cast("int"))
 
 
 def downstream_impact(edges: DataFrame) -> DataFrame:
@@ -78,26 +88,22 @@ def stored_dependencies(edges: DataFrame, datasets: DataFrame) -> DataFrame:
     """
     e = _cut(distinct_edges(edges))
     views = datasets.where(F.col("kind") == F.lit("view")).select(F.col("dataset_id").alias("node")).distinct()
-    seen = _cut(e.select("dataset_id", F.col("parent_id").alias("node")))
-    frontier = seen
-    stored_parts = []
+    frontier = _cut(e.select("dataset_id", F.col("parent_id").alias("node")))
+    seen = [frontier]
     while True:
-        stored_parts.append(frontier.join(views, "node", "left_anti"))
         through = frontier.join(views, "node", "left_semi")
         step = (through.alias("f")
                 .join(e.alias("e"), F.col("f.node") == F.col("e.dataset_id"))
                 .select(F.col("f.dataset_id"), F.col("e.parent_id").alias("node"))
                 .distinct()
-                .join(seen, ["dataset_id", "node"], "left_anti"))
+                .join(_union_all(seen), ["dataset_id", "node"], "left_anti"))
         step = _cut(step)
         if step.isEmpty():
             break
-        seen = _cut(seen.unionByName(step))
+        seen.append(step)
         frontier = step
-    result = stored_parts[0]
-    for part in stored_parts[1:]:
-        result = result.unionByName(part)
-    return result.select("dataset_id", F.col("node").alias("dependency_id")).distinct()
+    return (_union_all(seen).join(views, "node", "left_anti")
+            .select("dataset_id", F.col("node").alias("dependency_id")).distinct())
 
 
 def freshness_report(datasets: DataFrame, edges: DataFrame, refresh_log: DataFrame,
@@ -172,9 +178,10 @@ def refresh_waves(edges: DataFrame, datasets: DataFrame) -> DataFrame:
     """
     e = _cut(distinct_edges(edges))
     nodes = _cut(graph_nodes(edges, datasets))
-    placed = _cut(nodes.join(e, "dataset_id", "left_anti").withColumn("wave", F.lit(0)))
-    frontier = placed
+    frontier = _cut(nodes.join(e, "dataset_id", "left_anti").withColumn("wave", F.lit(0)))
+    placed_parts = [frontier]
     while True:
+        placed = _union_all(placed_parts)
         candidates = (e.join(frontier.select(F.col("dataset_id").alias("parent_id")), "parent_id", "left_semi")
                       .select("dataset_id").distinct()
                       .join(placed, "dataset_id", "left_anti"))
@@ -189,8 +196,9 @@ def refresh_waves(edges: DataFrame, datasets: DataFrame) -> DataFrame:
         step = _cut(step)
         if step.isEmpty():
             break
-        placed = _cut(placed.unionByName(step))
+        placed_parts.append(step)
         frontier = step
+    placed = _union_all(placed_parts)
     return nodes.join(placed, "dataset_id", "left").select("dataset_id", F.col("wave").cast("int"))
 
 

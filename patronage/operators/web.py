@@ -35,3 +35,22 @@ def enriched_web_sessions(web_events: DataFrame) -> DataFrame:
 def stg_customer_web_activity(sessions: DataFrame) -> DataFrame:
     """The stored web roll-up republished unchanged for downstream readers."""
     return sessions.select(*SESSION_COLUMNS)
+
+
+def daily_web_funnel(web_events: DataFrame) -> DataFrame:
+    """Per event date: events, funnel counts, visitors and converting customers.
+
+    ``web_events`` is the staged event table; the date is the calendar day of
+    the zone-less event time (NULL times form one NULL day). Visitors and
+    converting customers are exact distinct counts of known customer ids;
+    anonymous events are counted apart.
+    """
+    purchase = F.col("event_type") == F.lit("purchase")
+    counts = [F.count_if(F.col("event_type") == F.lit(label)).alias(name) for name, label in FUNNEL_EVENTS]
+    return web_events.groupBy(F.to_date("event_timestamp").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("events"),
+        *counts,
+        F.count_if(F.col("customer_id").isNull()).alias("anonymous_events"),
+        F.count_distinct("customer_id").alias("visitors"),
+        F.count_distinct(F.when(purchase, F.col("customer_id"))).alias("converting_customers"),
+    )

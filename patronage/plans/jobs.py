@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.operators import audit, marts, scoring, staging, web
+from patronage.operators import audit, catalog, marts, scoring, staging, web
 from patronage.plans.pipeline import (
     ALL_INPUTS,
     EXTERNAL_SOURCES,
@@ -84,6 +84,16 @@ def source_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.source_key_audit(tables)
 
 
+def product_category_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listings, distinct products and price range per product category."""
+    return catalog.product_category_summary(stg_products(spark, source_dir))
+
+
+def daily_web_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily events, funnel counts, visitors and converting customers from the tracking feed."""
+    return web.daily_web_funnel(stg_web_events(spark, source_dir))
+
+
 # -- stored tables -----------------------------------------------------------------
 
 def stg_customers_enriched(spark: SparkSession, source_dir: str, *, database: str = DEFAULT_DATABASE,

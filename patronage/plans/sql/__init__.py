@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, used to check them against an independent engine.
+"""SQL statements of what the jobs compute, used to check them on a second engine.
 
 Each file computes one result over the raw tables (registered as views under
 their own names). A file may start with ``-- uses: a, b`` to read the results

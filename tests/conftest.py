@@ -55,7 +55,7 @@ def d(s: str) -> dt.date:
     return dt.date.fromisoformat(s)
 
 
-# The sample register, orders, demographics and events of the original project.
+# Small sample tables with hand-worked expected values (five customers, eight orders, ten events).
 SAMPLE_CUSTOMERS = [
     (1, "John", "Doe", "john.doe@example.com", d("2024-01-15")),
     (2, "Jane", "Smith", "jane.smith@example.com", d("2024-02-20")),

@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL, run by DuckDB over the same input files."""
+"""Jobs compared with their SQL statements, run by DuckDB over the same input files."""
 
 from __future__ import annotations
 
@@ -34,6 +34,8 @@ CASES = [
     (jobs.enriched_web_sessions, "enriched_web_sessions"),
     (jobs.stg_customer_web_activity, "stg_customer_web_activity"),
     (jobs.source_key_audit, "source_key_audit"),
+    (jobs.product_category_summary, "product_category_summary"),
+    (jobs.daily_web_funnel, "daily_web_funnel"),
     (jobs.hourly_table_refresh, "stored_model_row_counts"),
     (jobs.refresh_all_assets, "asset_graph_row_counts"),
     (jobs.load_seeds, "load_seeds_row_counts"),
