@@ -9,6 +9,7 @@ sequence of builds in dependency order.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from patronage.operators import marts, scoring, staging, web
 from patronage.sources import Warehouse, read_source
 
+log = logging.getLogger("patronage.pipeline")
+
 # Reporting date the jobs use unless told otherwise. Pinning it makes a rerun
 # on the same inputs reproduce the stored tables; pass ``as_of=None`` to use
 # today's date instead.
@@ -47,13 +50,17 @@ class AnalyticsPipeline:
 
     def input(self, name: str) -> DataFrame:
         """An input as stored in the warehouse when it was loaded, else from the source folder."""
-        if any(n == name for n, _ in self.written):
+        if self._wrote(name):
             return self.warehouse.read(name)
         return self.source(name)
 
+    def _wrote(self, name: str) -> bool:
+        return any(n == name for n, _ in self.written)
+
     def _write(self, df: DataFrame, name: str) -> int:
         rows = self.warehouse.write(df, name)
         self.written.append((name, rows))
+        log.info("stored %s.%s: %d rows", self.warehouse.database, name, rows)
         return rows
 
     # -- views ---------------------------------------------------------------
@@ -116,8 +123,18 @@ class AnalyticsPipeline:
                            "customer_lifetime_value")
 
     def build_customer_scoring_report(self) -> int:
-        return self._write(scoring.customer_scoring_report(self.int_customer_scoring()),
-                           "customer_scoring_report")
+        """The tier report; read from the mart when this run already stored it.
+
+        The mart holds one row per scored buyer with its tier, so grouping it
+        gives the same report without recomputing the scoring chain.
+        """
+        if self._wrote("customer_lifetime_value"):
+            mart = self.warehouse.read("customer_lifetime_value")
+            report = scoring.report_from_tiers(mart.select(
+                "clv_tier", "frequency_score", "monetary_score", "reliability_score", "total_spent"))
+        else:
+            report = scoring.customer_scoring_report(self.int_customer_scoring())
+        return self._write(report, "customer_scoring_report")
 
     def build_enriched_web_sessions(self) -> int:
         return self._write(web.enriched_web_sessions(self.stg_web_events()), "enriched_web_sessions")
@@ -137,5 +154,10 @@ class AnalyticsPipeline:
         return self.spark.createDataFrame(list(latest.items()), "table_name string, row_count bigint")
 
     def preview_report(self, n: int = 20) -> tuple[int, list]:
-        """Rows and first rows of the stored tier report, as a job run reports them."""
-        return self.warehouse.preview("customer_scoring_report", n)
+        """Rows and first rows of the stored tier report, as a job run reports them.
+
+        The report has one row per tier, so the preview is bounded by the tier list.
+        """
+        count, rows = self.warehouse.preview("customer_scoring_report", n)
+        log.info("customer_scoring_report: %d rows; preview %s", count, [tuple(r) for r in rows])
+        return count, rows

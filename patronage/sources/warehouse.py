@@ -119,7 +119,7 @@ class Warehouse:
         return df
 
     def preview(self, name: str, n: int = 20) -> tuple[int, list]:
-        """Row count and the first ``n`` rows of a stored table, for run reports."""
+        """Row count and at most ``n`` rows of a stored table, for run reports."""
         df = self.read(name)
         return df.count(), df.limit(n).collect()
 
