@@ -93,7 +93,11 @@ class _Upkeep:
         kept = (old.join(touched_buckets, BUCKET, "left_semi")
                 .join(touched.select(F.col(self.key).alias("_k")).distinct(),
                       F.col(self.key).eqNullSafe(F.col("_k")), "left_anti"))
-        merged = _cut(kept.unionByName(fresh.select(*old.columns)))
+        # The shuffle by bucket holds every kept and fresh row before the write
+        # stage starts, and dynamic overwrite swaps bucket folders only at
+        # commit, so the buckets being replaced are never read half-written.
+        # It also leaves one file per bucket.
+        merged = kept.unionByName(fresh.select(*old.columns)).repartition(BUCKET)
         self.warehouse.write(merged, self.output, partition_by=[BUCKET], replace_partitions=True)
 
     def result(self) -> DataFrame:
