@@ -30,6 +30,7 @@ from patronage.sources.schemas import CUSTOMER_DEMOGRAPHICS, RAW_CUSTOMERS, RAW_
 
 BATCH = "batch_id"
 BUCKET = "key_bucket"
+GENERATIONS = "folded_through bigint, generation bigint"
 # Hash buckets of the stored marts: a batch rewrites only the buckets of the
 # keys it touched. Size so that one bucket is a few hundred megabytes.
 DEFAULT_BUCKETS = 64
@@ -51,22 +52,73 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 class _Upkeep:
-    """Shared mechanics: batch partials, touched-key recomputation, bucketed merge."""
+    """Shared mechanics: batch partials, touched-key recomputation, bucketed merge.
+
+    Partials of every batch stay until :meth:`compact` folds them into one
+    partition of a new state generation. The generations table records, per
+    generation, the last batch id folded in; a batch at or below that id is
+    already counted and is skipped, so replays stay harmless after compaction.
+    Compaction writes only new tables and then adds one generation row, so a
+    failure part-way leaves the current generation intact.
+    """
 
     output: str
     key: str
+    # state part -> fold of many batches' partials into one set of partials
+    folds: dict[str, str] = {}
 
     def __init__(self, warehouse: Warehouse, buckets: int = DEFAULT_BUCKETS):
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.buckets = buckets
+        self._generation = 0
 
     def _empty(self, schema) -> DataFrame:
         return self.spark.createDataFrame([], schema)
 
-    def _state(self, part: str) -> str:
+    def _named(self, part: str) -> str:
         return f"{self.output}__{part}"
 
+    def _state(self, part: str) -> str:
+        suffix = f"__g{self._generation}" if self._generation else ""
+        return f"{self.output}__{part}{suffix}"
+
+    # -- generations ---------------------------------------------------------
+    def _current(self) -> tuple[int, int]:
+        """(generation, last folded batch id) of the state in use."""
+        marks = self.warehouse.read(self._named("generations"), GENERATIONS)
+        top = marks.orderBy(F.col("generation").desc()).limit(1).collect()
+        self._generation, through = (top[0].generation, top[0].folded_through) if top else (0, -1)
+        return self._generation, through
+
+    def _already_folded(self, batch_id: int) -> bool:
+        return batch_id <= self._current()[1]
+
+    def _mark(self, generation: int, through: int, replace_all: bool = False) -> None:
+        row = self.spark.createDataFrame([(through, generation)], GENERATIONS)
+        self.warehouse.write(row, self._named("generations"), partition_by=["generation"],
+                             replace_partitions=not replace_all)
+
+    def _fold(self, part: str, rows: DataFrame) -> DataFrame:
+        return getattr(self, self.folds[part])(rows)
+
+    def compact(self) -> int:
+        """Fold every batch's partials into a new generation; returns the last batch id folded."""
+        generation, through = self._current()
+        tops = [self.warehouse.read(self._state(part)).agg(F.max(BATCH)).first()[0] for part in self.folds]
+        last = max([t for t in tops if t is not None], default=None)
+        if last is None or last <= through:
+            return through
+        folded = {part: self._fold(part, self.warehouse.read(self._state(part)).drop(BATCH))
+                  for part in self.folds}
+        self._generation = generation + 1
+        for part, rows in folded.items():
+            self.warehouse.write(rows.withColumn(BATCH, F.lit(last).cast("long")), self._state(part),
+                                 partition_by=[BATCH])
+        self._mark(generation + 1, last)
+        return last
+
+    # -- batch partials ------------------------------------------------------
     def _replace_batch(self, part: str, rows: DataFrame, batch_id: int) -> None:
         self.warehouse.write(rows.withColumn(BATCH, F.lit(batch_id).cast("long")),
                              self._state(part), partition_by=[BATCH], replace_partitions=True)
@@ -76,6 +128,8 @@ class _Upkeep:
         return self.warehouse.read(self._state(part), schema).drop(BATCH)
 
     def _reset_state(self, part: str, schema_of: DataFrame) -> None:
+        self._generation = 0
+        self._mark(0, -1, replace_all=True)
         self.warehouse.write(schema_of.limit(0).withColumn(BATCH, F.lit(0).cast("long")),
                              self._state(part), partition_by=[BATCH])
 
@@ -121,6 +175,18 @@ class OrderSummaryUpkeep(_Upkeep):
 
     output = "order_summary"
     key = "order_date"
+    folds = {"buyers": "_fold_buyers", "measures": "_fold_measures"}
+
+    @staticmethod
+    def _fold_buyers(rows: DataFrame) -> DataFrame:
+        return rows.select("order_date", "customer_id").distinct()
+
+    @staticmethod
+    def _fold_measures(rows: DataFrame) -> DataFrame:
+        counts = [c for c in rows.columns if c not in ("order_date", "revenue")]
+        return rows.groupBy("order_date").agg(
+            F.sum("revenue").cast(MONEY_SUM).alias("revenue"), *[F.sum(c).alias(c) for c in counts]
+        ).select(*rows.columns)
 
     def __init__(self, warehouse: Warehouse, as_of: dt.date | str | None = None,
                  buckets: int = DEFAULT_BUCKETS):
@@ -147,6 +213,8 @@ class OrderSummaryUpkeep(_Upkeep):
         self._reset_output(marts.order_summary(staging.stg_orders_enriched(like, self.as_of)))
 
     def apply(self, raw_orders: DataFrame, batch_id: int) -> None:
+        if self._already_folded(batch_id):
+            return
         buyers, measures = self._parts(raw_orders)
         self._replace_batch("buyers", buyers, batch_id)
         self._replace_batch("measures", measures, batch_id)
@@ -176,6 +244,13 @@ class WebSessionsUpkeep(_Upkeep):
 
     output = "enriched_web_sessions"
     key = "customer_id"
+    folds = {"partials": "_fold_partials"}
+
+    @staticmethod
+    def _fold_partials(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("customer_id").agg(
+            F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+            *[F.sum(c).alias(c) for c in ["event_count", "page_views", "add_to_carts", "purchases"]])
 
     def _partials(self, raw_events: DataFrame) -> DataFrame:
         events = staging.stg_web_events(raw_events)
@@ -188,14 +263,12 @@ class WebSessionsUpkeep(_Upkeep):
         self._reset_output(web.enriched_web_sessions(staging.stg_web_events(like)))
 
     def apply(self, raw_events: DataFrame, batch_id: int) -> None:
+        if self._already_folded(batch_id):
+            return
         partials = self._partials(raw_events)
         self._replace_batch("partials", partials, batch_id)
         touched = _cut(partials.select("customer_id").distinct())
-        combined = (_semi(self._all_batches("partials", partials), touched, "customer_id")
-                    .groupBy("customer_id")
-                    .agg(F.min("session_start").alias("session_start"),
-                         F.max("session_end").alias("session_end"),
-                         *[F.sum(c).alias(c) for c in ["event_count", "page_views", "add_to_carts", "purchases"]]))
+        combined = self._fold_partials(_semi(self._all_batches("partials", partials), touched, "customer_id"))
         fresh = combined.withColumn("converted", F.col("purchases") > 0).select(*web.SESSION_COLUMNS)
         self._merge(fresh, touched)
 
@@ -212,7 +285,7 @@ class _CustomerSnapshot:
     def replace(self, snapshot: DataFrame) -> DataFrame:
         """Store the new snapshot and return the ids whose rows differ from the previous one."""
         wh = self.upkeep.warehouse
-        name = self.upkeep._state(self.part)
+        name = self.upkeep._named(self.part)
         previous = wh.read(name, snapshot.schema)
         changed = _cut(previous.exceptAll(snapshot).unionByName(snapshot.exceptAll(previous))
                        .select(self.key).distinct())
@@ -220,10 +293,10 @@ class _CustomerSnapshot:
         return changed
 
     def read(self, like: DataFrame) -> DataFrame:
-        return self.upkeep.warehouse.read(self.upkeep._state(self.part), like.schema)
+        return self.upkeep.warehouse.read(self.upkeep._named(self.part), like.schema)
 
     def reset(self, like: DataFrame) -> None:
-        self.upkeep.warehouse.write(like.limit(0), self.upkeep._state(self.part))
+        self.upkeep.warehouse.write(like.limit(0), self.upkeep._named(self.part))
 
 
 class CustomerOrdersUpkeep(_Upkeep):
@@ -237,6 +310,15 @@ class CustomerOrdersUpkeep(_Upkeep):
 
     output = "customer_orders"
     key = "customer_id"
+    folds = {"order_partials": "_fold_orders", "customers": "_fold_customers"}
+
+    @staticmethod
+    def _fold_orders(rows: DataFrame) -> DataFrame:
+        return _order_partials_combined(rows)
+
+    @staticmethod
+    def _fold_customers(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*ENRICHED_CUSTOMER_COLUMNS).agg(F.sum("copies").alias("copies"))
 
     def __init__(self, warehouse: Warehouse, as_of: dt.date | str | None = None,
                  buckets: int = DEFAULT_BUCKETS):
@@ -276,6 +358,8 @@ class CustomerOrdersUpkeep(_Upkeep):
               customers_whole: DataFrame | None = None) -> DataFrame:
         """Apply one batch of orders and/or customer records; returns the touched customer ids."""
         touched = self._empty("customer_id bigint")
+        if self._already_folded(batch_id):
+            return touched
         if orders is not None:
             partials = self._partials(orders)
             self._replace_batch("order_partials", partials, batch_id)
@@ -321,6 +405,11 @@ class CustomerLifetimeValueUpkeep(_Upkeep):
 
     output = "customer_lifetime_value"
     key = "customer_id"
+    folds = {"order_partials": "_fold_orders"}
+
+    @staticmethod
+    def _fold_orders(rows: DataFrame) -> DataFrame:
+        return _order_partials_combined(rows)
 
     def __init__(self, warehouse: Warehouse, buckets: int = DEFAULT_BUCKETS):
         super().__init__(warehouse, buckets)
@@ -355,6 +444,8 @@ class CustomerLifetimeValueUpkeep(_Upkeep):
 
     def apply(self, orders: DataFrame, customers: DataFrame, demographics: DataFrame,
               batch_id: int) -> DataFrame:
+        if self._already_folded(batch_id):
+            return self._empty("customer_id bigint")
         partials = self._partials(orders)
         self._replace_batch("order_partials", partials, batch_id)
         tuples_now, records_now = self._tuples(customers), self._records(demographics)

@@ -40,6 +40,9 @@ from patronage.sources import Warehouse, read_source, read_source_stream
 from patronage.sources.schemas import RAW_CUSTOMERS, RAW_ORDERS, WEB_EVENTS
 
 DEFAULT_DATABASE = "analytics"
+# Long-running streams fold their per-epoch partials once every this many epochs
+# (hourly at one-minute triggers), so state reads stay bounded.
+COMPACT_EVERY = 60
 
 
 def _trigger(writer, processing_time: str | None):
@@ -133,9 +136,17 @@ def stream_web_events_ingest(spark: SparkSession, source_dir: str, *, database:
 
 def _start_upkeep(spark: SparkSession, source_dir: str, input_name: str,
                   apply: Callable[[DataFrame, int], None], checkpoint_location: str,
-                  processing_time: str | None, name: str) -> StreamingQuery:
+                  processing_time: str | None, name: str,
+                  compact: Callable[[], int] | None = None, compact_every: int | None = None) -> StreamingQuery:
+    """Run ``apply`` on every micro-batch with the epoch id; fold state every ``compact_every`` epochs."""
     stream = read_source_stream(spark, source_dir, input_name)
-    writer = (stream.writeStream.foreachBatch(lambda df, epoch: apply(df, int(epoch)))
+
+    def on_batch(df: DataFrame, epoch: int) -> None:
+        apply(df, int(epoch))
+        if compact is not None and compact_every and (int(epoch) + 1) % compact_every == 0:
+            compact()
+
+    writer = (stream.writeStream.foreachBatch(on_batch)
               .option("checkpointLocation", checkpoint_location)
               .queryName(f"{name}_{uuid.uuid4().hex[:8]}"))
     return _trigger(writer, processing_time).start()
@@ -153,10 +164,11 @@ def _upkeep_job(spark: SparkSession, name: str, checkpoint_location: str | None,
 
 def start_order_summary(spark: SparkSession, source_dir: str, checkpoint_location: str, *,
                         database: str = DEFAULT_DATABASE, as_of: dt.date | str | None = REPORTING_DATE,
-                        processing_time: str | None = "1 minute") -> StreamingQuery:
+                        processing_time: str | None = "1 minute",
+                        compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     upkeep = OrderSummaryUpkeep(Warehouse(spark, database), as_of=as_of)
     return _start_upkeep(spark, source_dir, "raw_orders", upkeep.apply, checkpoint_location,
-                         processing_time, "order_summary")
+                         processing_time, "order_summary", upkeep.compact, compact_every)
 
 
 def stream_order_summary(spark: SparkSession, source_dir: str, *, database: str = DEFAULT_DATABASE,
@@ -173,10 +185,11 @@ def stream_order_summary(spark: SparkSession, source_dir: str, *, database: str
 
 def start_web_sessions(spark: SparkSession, source_dir: str, checkpoint_location: str, *,
                        database: str = DEFAULT_DATABASE,
-                       processing_time: str | None = "1 minute") -> StreamingQuery:
+                       processing_time: str | None = "1 minute",
+                       compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     upkeep = WebSessionsUpkeep(Warehouse(spark, database))
     return _start_upkeep(spark, source_dir, "web_events", upkeep.apply, checkpoint_location,
-                         processing_time, "web_sessions")
+                         processing_time, "web_sessions", upkeep.compact, compact_every)
 
 
 def stream_web_sessions(spark: SparkSession, source_dir: str, *, database: str = DEFAULT_DATABASE,
@@ -198,10 +211,11 @@ def _customer_orders_apply(spark: SparkSession, source_dir: str, upkeep: Custome
 
 def start_customer_orders(spark: SparkSession, source_dir: str, checkpoint_location: str, *,
                           database: str = DEFAULT_DATABASE, as_of: dt.date | str | None = REPORTING_DATE,
-                          processing_time: str | None = "1 minute") -> StreamingQuery:
+                          processing_time: str | None = "1 minute",
+                          compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     upkeep = CustomerOrdersUpkeep(Warehouse(spark, database), as_of=as_of)
     return _start_upkeep(spark, source_dir, "raw_orders", _customer_orders_apply(spark, source_dir, upkeep),
-                         checkpoint_location, processing_time, "customer_orders")
+                         checkpoint_location, processing_time, "customer_orders", upkeep.compact, compact_every)
 
 
 def stream_customer_orders(spark: SparkSession, source_dir: str, *, database: str = DEFAULT_DATABASE,
@@ -242,10 +256,12 @@ def _clv_apply(spark: SparkSession, source_dir: str, upkeep: CustomerLifetimeVal
 
 def start_customer_lifetime_value(spark: SparkSession, source_dir: str, checkpoint_location: str, *,
                                   database: str = DEFAULT_DATABASE,
-                                  processing_time: str | None = "1 minute") -> StreamingQuery:
+                                  processing_time: str | None = "1 minute",
+                                  compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     upkeep = CustomerLifetimeValueUpkeep(Warehouse(spark, database))
     return _start_upkeep(spark, source_dir, "raw_orders", _clv_apply(spark, source_dir, upkeep),
-                         checkpoint_location, processing_time, "customer_lifetime_value")
+                         checkpoint_location, processing_time, "customer_lifetime_value", upkeep.compact,
+                         compact_every)
 
 
 def stream_customer_lifetime_value(spark: SparkSession, source_dir: str, *, database: str = DEFAULT_DATABASE,

@@ -98,3 +98,36 @@ def test_lifetime_value_upkeep(spark, odd_dir):
                staging.stg_customer_demographics(demographics))
     expected = scoring.customer_lifetime_value(scoring.int_customer_scoring(scoring.int_order_patterns(c, o, d)))
     assert same(upkeep.result(), expected)
+
+
+def test_compaction_keeps_results_and_skips_folded_replays(spark, odd_dir):
+    orders = read_source(spark, odd_dir, "raw_orders")
+    upkeep = OrderSummaryUpkeep(Warehouse(spark, "inc_test"), as_of=AS_OF, buckets=8)
+    upkeep.reset()
+    parts = batches(orders, "order_id")
+    upkeep.apply(parts[0], 0)
+    upkeep.apply(parts[1], 1)
+    assert upkeep.compact() == 1
+    upkeep.apply(parts[1], 1)          # folded already: skipped
+    upkeep.apply(parts[2], 2)
+    upkeep.apply(parts[2], 2)          # replay after compaction
+    assert same(upkeep.result(), marts.order_summary(staging.stg_orders_enriched(orders, AS_OF)))
+    assert upkeep.compact() == 2
+    assert same(upkeep.result(), marts.order_summary(staging.stg_orders_enriched(orders, AS_OF)))
+
+
+def test_lifetime_value_compaction(spark, odd_dir):
+    orders = read_source(spark, odd_dir, "raw_orders")
+    customers = read_source(spark, odd_dir, "raw_customers")
+    demographics = read_source(spark, odd_dir, "customer_demographics")
+    upkeep = CustomerLifetimeValueUpkeep(Warehouse(spark, "inc_test"), buckets=8)
+    upkeep.reset()
+    parts = batches(orders, "order_id")
+    upkeep.apply(parts[0], customers, demographics, 0)
+    upkeep.compact()
+    upkeep.apply(parts[1], customers, demographics, 1)
+    upkeep.apply(parts[2], customers, demographics, 2)
+    c, o, d = (staging.stg_customers(customers), staging.stg_orders(orders),
+               staging.stg_customer_demographics(demographics))
+    expected = scoring.customer_lifetime_value(scoring.int_customer_scoring(scoring.int_order_patterns(c, o, d)))
+    assert same(upkeep.result(), expected)
