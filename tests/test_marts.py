@@ -110,3 +110,51 @@ def test_key_audit_law(spark, odd_dir):
         on_repeated = counts.where("n > 1").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
         assert r.distinct_keys + (on_repeated - r.repeated_keys) + r.null_keys == r.row_count
         assert r.repeated_rows == r.row_count - df.distinct().count()
+
+
+def test_customer_orders_agree_with_patterns_when_keys_are_unique(sample):
+    """With unique customer and demographic keys, the two marts report the same buyer revenue."""
+    from patronage.operators import scoring
+    orders_mart = {r.customer_id: r for r in marts.customer_orders(
+        staging.stg_customers_enriched(sample["raw_customers"], AS_OF),
+        staging.stg_orders(sample["raw_orders"])).collect()}
+    patterns = scoring.int_order_patterns(staging.stg_customers(sample["raw_customers"]),
+                                          staging.stg_orders(sample["raw_orders"]),
+                                          staging.stg_customer_demographics(sample["customer_demographics"]))
+    for r in patterns.collect():
+        assert orders_mart[r.customer_id].total_revenue == r.total_spent
+        assert orders_mart[r.customer_id].total_orders == r.order_count
+
+
+def test_hot_customer_under_sort_merge_join(spark):
+    """One made-up account holds a third of all orders; results are exact with skew splitting on."""
+    from patronage.operators import scoring
+    customers = spark.range(1, 301).selectExpr(
+        "id AS customer_id", "'n' AS first_name", "'m' AS last_name", "concat('c', id, '@x.org') AS email",
+        "DATE'2024-01-01' AS created_at")
+    orders = spark.range(0, 30000).selectExpr(
+        "id AS order_id", "CASE WHEN id % 3 = 0 THEN 1 ELSE 1 + id % 300 END AS customer_id",
+        "date_add(DATE'2024-01-01', CAST(id % 365 AS INT)) AS order_date",
+        "CAST(id % 500 AS DECIMAL(18,3)) AS amount", "'completed' AS status")
+    demographics = spark.range(1, 301).selectExpr(
+        "id AS customer_id", "'US' AS country", "'CA' AS region", "'25-34' AS age_group", "'F' AS gender",
+        "1000 AS household_income")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB"}
+    previous = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        c, o, d = (staging.stg_customers(customers), staging.stg_orders(orders),
+                   staging.stg_customer_demographics(demographics))
+        details = scoring.int_customer_order_details(c, o, d)
+        assert details.count() == 30000
+        fast = scoring.int_order_patterns(c, o, d)
+        slow = scoring.order_patterns_from_details(details)
+        assert fast.exceptAll(slow).isEmpty() and slow.exceptAll(fast).isEmpty()
+        hot = fast.where("customer_id = 1").first()
+        assert hot.order_count == 10000
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
