@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.operators import audit, catalog, marts, scoring, staging, web
+from patronage.operators import audit, catalog, marts, staging, web
 from patronage.plans.pipeline import (
     ALL_INPUTS,
     EXTERNAL_SOURCES,
