@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions import mean_as_double
@@ -36,10 +36,6 @@ GENERATIONS = "folded_through bigint, generation bigint"
 DEFAULT_BUCKETS = 64
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, key: str) -> Column:
-    return left[key].eqNullSafe(right[key])
-
-
 def _semi(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is in ``keys`` (NULL matches NULL)."""
     k = keys.select(F.col(key).alias("_k")).distinct()
@@ -282,15 +278,16 @@ class _CustomerSnapshot:
     def __init__(self, upkeep: _Upkeep, part: str, key: str = "customer_id"):
         self.upkeep, self.part, self.key = upkeep, part, key
 
-    def replace(self, snapshot: DataFrame) -> DataFrame:
-        """Store the new snapshot and return the ids whose rows differ from the previous one."""
-        wh = self.upkeep.warehouse
-        name = self.upkeep._named(self.part)
-        previous = wh.read(name, snapshot.schema)
-        changed = _cut(previous.exceptAll(snapshot).unionByName(snapshot.exceptAll(previous))
-                       .select(self.key).distinct())
-        wh.write(_cut(snapshot), name)
-        return changed
+    def changes(self, snapshot: DataFrame) -> DataFrame:
+        """Ids whose rows differ between the stored snapshot and ``snapshot`` (materialised)."""
+        previous = self.upkeep.warehouse.read(self.upkeep._named(self.part), snapshot.schema)
+        return _cut(previous.exceptAll(snapshot).unionByName(snapshot.exceptAll(previous))
+                    .select(self.key).distinct())
+
+    def store(self, snapshot: DataFrame) -> None:
+        """Keep ``snapshot`` for the next update. Called only after the merge, so a
+        failure in between replays the same changes."""
+        self.upkeep.warehouse.write(snapshot, self.upkeep._named(self.part))
 
     def read(self, like: DataFrame) -> DataFrame:
         return self.upkeep.warehouse.read(self.upkeep._named(self.part), like.schema)
@@ -344,11 +341,11 @@ class CustomerOrdersUpkeep(_Upkeep):
     def _rows(self, tuples: DataFrame, partials: DataFrame) -> DataFrame:
         return marts.customer_orders_from_partials(tuples, partials).select(*marts.CUSTOMER_ORDERS_COLUMNS)
 
-    def _touched_rows(self, touched: DataFrame) -> DataFrame:
+    def _touched_rows(self, touched: DataFrame, whole: DataFrame | None) -> DataFrame:
         tuples_like = self._tuples(self._empty(RAW_CUSTOMERS))
+        register = whole if whole is not None else self.snapshot.read(tuples_like)
         per_batch = self._all_batches("customers", tuples_like)
-        tuples = (_semi(per_batch.unionByName(self.snapshot.read(tuples_like)), touched, "customer_id")
-                  .groupBy(*ENRICHED_CUSTOMER_COLUMNS).agg(F.sum("copies").alias("copies")))
+        tuples = self._fold_customers(_semi(per_batch.unionByName(register), touched, "customer_id"))
         partials_like = self._partials(self._empty(RAW_ORDERS))
         partials = _order_partials_combined(
             _semi(self._all_batches("order_partials", partials_like), touched, "customer_id"))
@@ -368,10 +365,13 @@ class CustomerOrdersUpkeep(_Upkeep):
             tuples = self._tuples(customers)
             self._replace_batch("customers", tuples, batch_id)
             touched = touched.unionByName(tuples.select("customer_id"))
-        if customers_whole is not None:
-            touched = touched.unionByName(self.snapshot.replace(self._tuples(customers_whole)))
+        whole = self._tuples(customers_whole) if customers_whole is not None else None
+        if whole is not None:
+            touched = touched.unionByName(self.snapshot.changes(whole))
         touched = _cut(touched.where(F.col("customer_id").isNotNull()).distinct())
-        self._merge(self._touched_rows(touched), touched)
+        self._merge(self._touched_rows(touched, whole), touched)
+        if whole is not None:
+            self.snapshot.store(whole)
         return touched
 
 
@@ -450,14 +450,16 @@ class CustomerLifetimeValueUpkeep(_Upkeep):
         self._replace_batch("order_partials", partials, batch_id)
         tuples_now, records_now = self._tuples(customers), self._records(demographics)
         touched = _cut(partials.select("customer_id")
-                       .unionByName(self.customers.replace(tuples_now))
-                       .unionByName(self.demographics.replace(records_now))
+                       .unionByName(self.customers.changes(tuples_now))
+                       .unionByName(self.demographics.changes(records_now))
                        .where(F.col("customer_id").isNotNull()).distinct())
         combined = _order_partials_combined(_semi(self._all_batches("order_partials", partials),
                                                   touched, "customer_id"))
-        fresh = self._rows(_semi(self.customers.read(tuples_now), touched, "customer_id"), combined,
-                           _semi(self.demographics.read(records_now), touched, "customer_id"))
+        fresh = self._rows(_semi(tuples_now, touched, "customer_id"), combined,
+                           _semi(records_now, touched, "customer_id"))
         self._merge(fresh, touched)
+        self.customers.store(tuples_now)
+        self.demographics.store(records_now)
         return touched
 
 
