@@ -365,7 +365,7 @@ class CustomerOrdersUpkeep(_Upkeep):
             tuples = self._tuples(customers)
             self._replace_batch("customers", tuples, batch_id)
             touched = touched.unionByName(tuples.select("customer_id"))
-        whole = self._tuples(customers_whole) if customers_whole is not None else None
+        whole = _cut(self._tuples(customers_whole)) if customers_whole is not None else None
         if whole is not None:
             touched = touched.unionByName(self.snapshot.changes(whole))
         touched = _cut(touched.where(F.col("customer_id").isNotNull()).distinct())
@@ -448,7 +448,7 @@ class CustomerLifetimeValueUpkeep(_Upkeep):
             return self._empty("customer_id bigint")
         partials = self._partials(orders)
         self._replace_batch("order_partials", partials, batch_id)
-        tuples_now, records_now = self._tuples(customers), self._records(demographics)
+        tuples_now, records_now = _cut(self._tuples(customers)), _cut(self._records(demographics))
         touched = _cut(partials.select("customer_id")
                        .unionByName(self.customers.changes(tuples_now))
                        .unionByName(self.demographics.changes(records_now))

@@ -104,6 +104,24 @@ def start_enriched_orders(spark: SparkSession, source_dir: str, checkpoint_locat
                          checkpoint_location, processing_time)
 
 
+def start_enriched_customers(spark: SparkSession, source_dir: str, checkpoint_location: str, *,
+                             database: str = DEFAULT_DATABASE, as_of: dt.date | str | None = REPORTING_DATE,
+                             processing_time: str | None = "2 minutes") -> StreamingQuery:
+    """Append enriched customer records as register files land."""
+    stream = staging.stg_customers_enriched(read_source_stream(spark, source_dir, "raw_customers"), as_of)
+    return _start_append(spark, Warehouse(spark, database), stream, "stg_customers_enriched",
+                         checkpoint_location, processing_time)
+
+
+def start_web_events_ingest(spark: SparkSession, source_dir: str, checkpoint_location: str, *,
+                            database: str = DEFAULT_DATABASE,
+                            processing_time: str | None = "1 minute") -> StreamingQuery:
+    """Append typed tracking events as event files land."""
+    stream = staging.stg_web_events(read_source_stream(spark, source_dir, "web_events"))
+    return _start_append(spark, Warehouse(spark, database), stream, "stg_web_events",
+                         checkpoint_location, processing_time)
+
+
 def stream_enriched_orders(spark: SparkSession, source_dir: str, *, database: str = DEFAULT_DATABASE,
                            as_of: dt.date | str | None = REPORTING_DATE,
                            checkpoint_location: str | None = None,
