@@ -150,6 +150,22 @@ class _Upkeep:
         merged = kept.unionByName(fresh.select(*old.columns)).repartition(BUCKET)
         self.warehouse.write(merged, self.output, partition_by=[BUCKET], replace_partitions=True)
 
+    def _state_keys(self) -> DataFrame:
+        """Every key the partial state knows (for a full recompute)."""
+        raise NotImplementedError
+
+    def _recompute(self, touched: DataFrame) -> None:
+        raise NotImplementedError
+
+    def rebuild(self) -> None:
+        """Recompute every key of the stored mart from the partial state.
+
+        A repair path: after an interrupted merge commit the partials are
+        intact, and this rewrites all buckets from them.
+        """
+        self._current()
+        self._recompute(_cut(self._state_keys()))
+
     def result(self) -> DataFrame:
         return self.warehouse.read(self.output).drop(BUCKET)
 
@@ -214,9 +230,16 @@ class OrderSummaryUpkeep(_Upkeep):
         buyers, measures = self._parts(raw_orders)
         self._replace_batch("buyers", buyers, batch_id)
         self._replace_batch("measures", measures, batch_id)
-        touched = _cut(measures.select("order_date").distinct())
-        all_measures = _semi(self._all_batches("measures", measures), touched, "order_date")
-        all_buyers = _semi(self._all_batches("buyers", buyers), touched, "order_date")
+        self._recompute(_cut(measures.select("order_date").distinct()))
+
+    def _state_keys(self) -> DataFrame:
+        like = self._parts(self._empty(RAW_ORDERS))[1]
+        return self._all_batches("measures", like).select("order_date").distinct()
+
+    def _recompute(self, touched: DataFrame) -> None:
+        buyers_like, measures_like = self._parts(self._empty(RAW_ORDERS))
+        all_measures = _semi(self._all_batches("measures", measures_like), touched, "order_date")
+        all_buyers = _semi(self._all_batches("buyers", buyers_like), touched, "order_date")
         counts = [f"{s}_orders" for s in marts.SUMMARY_STATUSES + marts.SUMMARY_SIZES]
         revenue = F.sum("revenue").cast(MONEY_SUM)
         day = all_measures.groupBy("order_date").agg(
@@ -227,7 +250,8 @@ class OrderSummaryUpkeep(_Upkeep):
         unique = (all_buyers.distinct().groupBy("order_date")
                   .agg(F.count(F.lit(1)).alias("unique_customers")))
         fresh = (day.join(unique, day["order_date"].eqNullSafe(unique["order_date"]), "left")
-                 .select(day["order_date"], F.coalesce("unique_customers", F.lit(0)).cast("long").alias("unique_customers"),
+                 .select(day["order_date"],
+                         F.coalesce("unique_customers", F.lit(0)).cast("long").alias("unique_customers"),
                          "total_orders", "daily_revenue", "avg_order_value", *counts))
         self._merge(fresh.select(*marts.ORDER_SUMMARY_COLUMNS), touched)
 
@@ -263,8 +287,14 @@ class WebSessionsUpkeep(_Upkeep):
             return
         partials = self._partials(raw_events)
         self._replace_batch("partials", partials, batch_id)
-        touched = _cut(partials.select("customer_id").distinct())
-        combined = self._fold_partials(_semi(self._all_batches("partials", partials), touched, "customer_id"))
+        self._recompute(_cut(partials.select("customer_id").distinct()))
+
+    def _state_keys(self) -> DataFrame:
+        return self._all_batches("partials", self._partials(self._empty(WEB_EVENTS))).select("customer_id").distinct()
+
+    def _recompute(self, touched: DataFrame) -> None:
+        like = self._partials(self._empty(WEB_EVENTS))
+        combined = self._fold_partials(_semi(self._all_batches("partials", like), touched, "customer_id"))
         fresh = combined.withColumn("converted", F.col("purchases") > 0).select(*web.SESSION_COLUMNS)
         self._merge(fresh, touched)
 
@@ -341,6 +371,17 @@ class CustomerOrdersUpkeep(_Upkeep):
     def _rows(self, tuples: DataFrame, partials: DataFrame) -> DataFrame:
         return marts.customer_orders_from_partials(tuples, partials).select(*marts.CUSTOMER_ORDERS_COLUMNS)
 
+    def _state_keys(self) -> DataFrame:
+        tuples_like = self._tuples(self._empty(RAW_CUSTOMERS))
+        partials_like = self._partials(self._empty(RAW_ORDERS))
+        return (self._all_batches("customers", tuples_like).select("customer_id")
+                .unionByName(self.snapshot.read(tuples_like).select("customer_id"))
+                .unionByName(self._all_batches("order_partials", partials_like).select("customer_id"))
+                .where(F.col("customer_id").isNotNull()).distinct())
+
+    def _recompute(self, touched: DataFrame) -> None:
+        self._merge(self._touched_rows(touched, None), touched)
+
     def _touched_rows(self, touched: DataFrame, whole: DataFrame | None) -> DataFrame:
         tuples_like = self._tuples(self._empty(RAW_CUSTOMERS))
         register = whole if whole is not None else self.snapshot.read(tuples_like)
@@ -442,6 +483,18 @@ class CustomerLifetimeValueUpkeep(_Upkeep):
         self.demographics.reset(records)
         self._reset_output(self._rows(tuples, partials, records))
 
+    def _state_keys(self) -> DataFrame:
+        like = self._partials(self._empty(RAW_ORDERS))
+        return self._all_batches("order_partials", like).select("customer_id").distinct()
+
+    def _recompute(self, touched: DataFrame) -> None:
+        like = self._partials(self._empty(RAW_ORDERS))
+        combined = _order_partials_combined(_semi(self._all_batches("order_partials", like), touched, "customer_id"))
+        tuples = self.customers.read(self._tuples(self._empty(RAW_CUSTOMERS)))
+        records = self.demographics.read(self._records(self._empty(CUSTOMER_DEMOGRAPHICS)))
+        self._merge(self._rows(_semi(tuples, touched, "customer_id"), combined,
+                               _semi(records, touched, "customer_id")), touched)
+
     def apply(self, orders: DataFrame, customers: DataFrame, demographics: DataFrame,
               batch_id: int) -> DataFrame:
         if self._already_folded(batch_id):

@@ -131,3 +131,17 @@ def test_lifetime_value_compaction(spark, odd_dir):
                staging.stg_customer_demographics(demographics))
     expected = scoring.customer_lifetime_value(scoring.int_customer_scoring(scoring.int_order_patterns(c, o, d)))
     assert same(upkeep.result(), expected)
+
+
+def test_rebuild_repairs_a_damaged_mart(spark, odd_dir):
+    events = read_source(spark, odd_dir, "web_events")
+    upkeep = WebSessionsUpkeep(Warehouse(spark, "inc_test"), buckets=8)
+    upkeep.reset()
+    for i, part in enumerate(batches(events, "event_id")):
+        upkeep.apply(part, i)
+    # simulate a lost bucket: keep only some of the stored rows
+    damaged = upkeep.warehouse.read(upkeep.output).where("key_bucket <> 3")
+    upkeep.warehouse.write(damaged.checkpoint(), upkeep.output,
+                           partition_by=["key_bucket"])
+    upkeep.rebuild()
+    assert same(upkeep.result(), web.enriched_web_sessions(staging.stg_web_events(events)))
