@@ -68,6 +68,7 @@ class _Upkeep:
         self.spark = warehouse.spark
         self.buckets = buckets
         self._generation = 0
+        self._marker: tuple[int, int] | None = None
 
     def _empty(self, schema) -> DataFrame:
         return self.spark.createDataFrame([], schema)
@@ -81,11 +82,17 @@ class _Upkeep:
 
     # -- generations ---------------------------------------------------------
     def _current(self) -> tuple[int, int]:
-        """(generation, last folded batch id) of the state in use."""
-        marks = self.warehouse.read(self._named("generations"), GENERATIONS)
-        top = marks.orderBy(F.col("generation").desc()).limit(1).collect()
-        self._generation, through = (top[0].generation, top[0].folded_through) if top else (0, -1)
-        return self._generation, through
+        """(generation, last folded batch id) of the state in use.
+
+        Read from the generations table once; after that this object is the
+        writer of the state and keeps the pair itself.
+        """
+        if self._marker is None:
+            marks = self.warehouse.read(self._named("generations"), GENERATIONS)
+            top = marks.orderBy(F.col("generation").desc()).limit(1).collect()
+            self._marker = (top[0].generation, top[0].folded_through) if top else (0, -1)
+        self._generation = self._marker[0]
+        return self._marker
 
     def _already_folded(self, batch_id: int) -> bool:
         return batch_id <= self._current()[1]
@@ -94,6 +101,8 @@ class _Upkeep:
         row = self.spark.createDataFrame([(through, generation)], GENERATIONS)
         self.warehouse.write(row, self._named("generations"), partition_by=["generation"],
                              replace_partitions=not replace_all)
+        self._marker = (generation, through)
+        self._generation = generation
 
     def _fold(self, part: str, rows: DataFrame) -> DataFrame:
         return getattr(self, self.folds[part])(rows)
@@ -125,7 +134,6 @@ class _Upkeep:
 
     def _reset_state(self, part: str, schema_of: DataFrame) -> None:
         self._generation = 0
-        self._mark(0, -1, replace_all=True)
         self.warehouse.write(schema_of.limit(0).withColumn(BATCH, F.lit(0).cast("long")),
                              self._state(part), partition_by=[BATCH])
 
@@ -133,6 +141,7 @@ class _Upkeep:
         return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)))
 
     def _reset_output(self, schema_of: DataFrame) -> None:
+        self._mark(0, -1, replace_all=True)
         self.warehouse.write(self._bucketed(schema_of.limit(0)), self.output, partition_by=[BUCKET])
 
     def _merge(self, fresh: DataFrame, touched: DataFrame) -> None:
