@@ -16,6 +16,7 @@ recomputation reads a fraction of what a full rebuild would.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -312,27 +313,57 @@ class WebSessionsUpkeep(_Upkeep):
 
 
 class _CustomerSnapshot:
-    """A stored copy of a table read whole at each update, to find the ids that changed."""
+    """A stored copy of a table read whole at each update, to find the ids that changed.
+
+    Data files are immutable, so when the same query reads exactly the same
+    files as last time nothing changed and the full comparison is skipped; the
+    update then costs only the new batch. Tables without files (built in
+    memory) are always compared.
+    """
 
     def __init__(self, upkeep: _Upkeep, part: str, key: str = "customer_id"):
         self.upkeep, self.part, self.key = upkeep, part, key
 
-    def changes(self, snapshot: DataFrame) -> DataFrame:
+    @staticmethod
+    def fingerprint(source: DataFrame) -> str:
+        """The files read and the shape of the query over them; '' when nothing is read from files."""
+        files = sorted(source.inputFiles())
+        if not files:
+            return ""
+        return hashlib.sha256("\n".join([str(source.semanticHash()), *files]).encode()).hexdigest()
+
+    def _stored_fingerprint(self) -> str:
+        rows = self.upkeep.warehouse.read(self.upkeep._named(f"{self.part}_files"), "fingerprint string").collect()
+        return rows[0].fingerprint if rows else ""
+
+    def changes(self, snapshot: DataFrame, source: DataFrame) -> DataFrame:
         """Ids whose rows differ between the stored snapshot and ``snapshot`` (materialised)."""
+        current = self.fingerprint(source)
+        if current and current == self._stored_fingerprint():
+            return self.upkeep._empty(f"{self.key} bigint")
         previous = self.upkeep.warehouse.read(self.upkeep._named(self.part), snapshot.schema)
         return _cut(previous.exceptAll(snapshot).unionByName(snapshot.exceptAll(previous))
                     .select(self.key).distinct())
 
-    def store(self, snapshot: DataFrame) -> None:
+    def store(self, snapshot: DataFrame, source: DataFrame) -> None:
         """Keep ``snapshot`` for the next update. Called only after the merge, so a
         failure in between replays the same changes."""
-        self.upkeep.warehouse.write(snapshot, self.upkeep._named(self.part))
+        current = self.fingerprint(source)
+        if current and current == self._stored_fingerprint():
+            return
+        wh = self.upkeep.warehouse
+        wh.write(snapshot, self.upkeep._named(self.part))
+        wh.write(self.upkeep.spark.createDataFrame([(current,)], "fingerprint string"),
+                 self.upkeep._named(f"{self.part}_files"))
 
     def read(self, like: DataFrame) -> DataFrame:
         return self.upkeep.warehouse.read(self.upkeep._named(self.part), like.schema)
 
     def reset(self, like: DataFrame) -> None:
-        self.upkeep.warehouse.write(like.limit(0), self.upkeep._named(self.part))
+        wh = self.upkeep.warehouse
+        wh.write(like.limit(0), self.upkeep._named(self.part))
+        wh.write(self.upkeep.spark.createDataFrame([("",)], "fingerprint string"),
+                 self.upkeep._named(f"{self.part}_files"))
 
 
 class CustomerOrdersUpkeep(_Upkeep):
@@ -417,11 +448,11 @@ class CustomerOrdersUpkeep(_Upkeep):
             touched = touched.unionByName(tuples.select("customer_id"))
         whole = _cut(self._tuples(customers_whole)) if customers_whole is not None else None
         if whole is not None:
-            touched = touched.unionByName(self.snapshot.changes(whole))
+            touched = touched.unionByName(self.snapshot.changes(whole, customers_whole))
         touched = _cut(touched.where(F.col("customer_id").isNotNull()).distinct())
         self._merge(self._touched_rows(touched, whole), touched)
         if whole is not None:
-            self.snapshot.store(whole)
+            self.snapshot.store(whole, customers_whole)
         return touched
 
 
@@ -512,16 +543,16 @@ class CustomerLifetimeValueUpkeep(_Upkeep):
         self._replace_batch("order_partials", partials, batch_id)
         tuples_now, records_now = _cut(self._tuples(customers)), _cut(self._records(demographics))
         touched = _cut(partials.select("customer_id")
-                       .unionByName(self.customers.changes(tuples_now))
-                       .unionByName(self.demographics.changes(records_now))
+                       .unionByName(self.customers.changes(tuples_now, customers))
+                       .unionByName(self.demographics.changes(records_now, demographics))
                        .where(F.col("customer_id").isNotNull()).distinct())
         combined = _order_partials_combined(_semi(self._all_batches("order_partials", partials),
                                                   touched, "customer_id"))
         fresh = self._rows(_semi(tuples_now, touched, "customer_id"), combined,
                            _semi(records_now, touched, "customer_id"))
         self._merge(fresh, touched)
-        self.customers.store(tuples_now)
-        self.demographics.store(records_now)
+        self.customers.store(tuples_now, customers)
+        self.demographics.store(records_now, demographics)
         return touched
 
 

@@ -98,7 +98,7 @@ class Warehouse:
         """Whether the table is registered in the catalog."""
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A fresh scan of the stored table's current files (partition columns included).
 
         The schema comes from ``schema`` or the catalog entry, so a table

@@ -145,3 +145,14 @@ def test_rebuild_repairs_a_damaged_mart(spark, odd_dir):
                            partition_by=["key_bucket"])
     upkeep.rebuild()
     assert same(upkeep.result(), web.enriched_web_sessions(staging.stg_web_events(events)))
+
+
+def test_unchanged_register_files_skip_the_comparison(spark, odd_dir):
+    customers = read_source(spark, odd_dir, "raw_customers")
+    upkeep = CustomerOrdersUpkeep(Warehouse(spark, "inc_test"), as_of=AS_OF, buckets=8)
+    upkeep.reset()
+    upkeep.apply(0, customers_whole=customers)
+    tuples = upkeep._tuples(customers)
+    assert upkeep.snapshot.changes(tuples, read_source(spark, odd_dir, "raw_customers")).isEmpty()
+    filtered = customers.where("customer_id % 2 = 0")
+    assert not upkeep.snapshot.changes(upkeep._tuples(filtered), filtered).isEmpty()
