@@ -323,6 +323,7 @@ class _CustomerSnapshot:
 
     def __init__(self, upkeep: _Upkeep, part: str, key: str = "customer_id"):
         self.upkeep, self.part, self.key = upkeep, part, key
+        self._known: str | None = None
 
     @staticmethod
     def fingerprint(source: DataFrame) -> str:
@@ -333,8 +334,11 @@ class _CustomerSnapshot:
         return hashlib.sha256("\n".join([str(source.semanticHash()), *files]).encode()).hexdigest()
 
     def _stored_fingerprint(self) -> str:
-        rows = self.upkeep.warehouse.read(self.upkeep._named(f"{self.part}_files"), "fingerprint string").collect()
-        return rows[0].fingerprint if rows else ""
+        if self._known is None:
+            rows = self.upkeep.warehouse.read(self.upkeep._named(f"{self.part}_files"),
+                                              "fingerprint string").collect()
+            self._known = rows[0].fingerprint if rows else ""
+        return self._known
 
     def changes(self, snapshot: DataFrame, source: DataFrame) -> DataFrame:
         """Ids whose rows differ between the stored snapshot and ``snapshot`` (materialised)."""
@@ -355,6 +359,7 @@ class _CustomerSnapshot:
         wh.write(snapshot, self.upkeep._named(self.part))
         wh.write(self.upkeep.spark.createDataFrame([(current,)], "fingerprint string"),
                  self.upkeep._named(f"{self.part}_files"))
+        self._known = current
 
     def read(self, like: DataFrame) -> DataFrame:
         return self.upkeep.warehouse.read(self.upkeep._named(self.part), like.schema)
@@ -364,6 +369,7 @@ class _CustomerSnapshot:
         wh.write(like.limit(0), self.upkeep._named(self.part))
         wh.write(self.upkeep.spark.createDataFrame([("",)], "fingerprint string"),
                  self.upkeep._named(f"{self.part}_files"))
+        self._known = ""
 
 
 class CustomerOrdersUpkeep(_Upkeep):
