@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -31,7 +31,7 @@ def distinct_edges(edges: DataFrame) -> DataFrame:
     return edges.select("dataset_id", "parent_id").distinct()
 
 
-def epoch_micros(ts) -> object:
+def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp column."""
     return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), ts)
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.operators import audit, catalog, marts, staging, web
 from patronage.plans.pipeline import (
     ALL_INPUTS,
+    CUSTOMER_INPUTS,
     EXTERNAL_SOURCES,
     REPORTING_DATE,
     AnalyticsPipeline,
@@ -179,7 +180,7 @@ def clv_full_lineage(spark: SparkSession, source_dir: str, *,
                      database: str = DEFAULT_DATABASE) -> DataFrame:
     """Store the customer, order and demographic inputs, then rebuild the lifetime-value mart."""
     p = _pipeline(spark, source_dir, database)
-    for name in ["raw_customers", "raw_orders", "customer_demographics"]:
+    for name in CUSTOMER_INPUTS:
         p.store_input(name)
     p.build_customer_lifetime_value()
     return p.stored("customer_lifetime_value")

@@ -24,6 +24,7 @@ log = logging.getLogger("patronage.pipeline")
 # today's date instead.
 REPORTING_DATE = dt.date(2025, 1, 1)
 
+# Inputs of the lifetime-value lineage, of the external-source load, and of the whole graph.
 CUSTOMER_INPUTS = ["raw_customers", "raw_orders", "customer_demographics"]
 EXTERNAL_SOURCES = ["product_catalog", "web_events", "customer_demographics"]
 ALL_INPUTS = ["raw_customers", "raw_orders", "customer_demographics", "product_catalog", "web_events"]
