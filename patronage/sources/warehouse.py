@@ -32,6 +32,7 @@ class Warehouse:
             location = f"{root}/{database}.db"
         self.location = location.rstrip("/")
         self._ensured = False
+        self._registered: dict[str, tuple[tuple[str, ...], tuple[str, ...]]] = {}
 
     # -- namespace -------------------------------------------------------
     def ensure_namespace(self) -> None:
@@ -70,6 +71,14 @@ class Warehouse:
     def _register(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
         table = self.qualified(name)
         catalog = self.spark.catalog
+        layout = (tuple(df.columns), tuple(partition_by))
+        if self._registered.get(name) == layout:
+            # registered by this store with the same layout: only refresh
+            catalog.refreshTable(table)
+            if partition_by:
+                catalog.recoverPartitions(table)
+            return
+        self._registered[name] = layout
         if catalog.tableExists(f"{self.database}.{name}"):
             registered = catalog.listColumns(f"{self.database}.{name}")
             same_columns = [c.name for c in registered] == (
