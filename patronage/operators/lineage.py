@@ -208,8 +208,8 @@ def dependency_cycles(edges: DataFrame, lineage: DataFrame | None = None) -> Dat
     A node is on a cycle when it is its own ancestor. An edge lies inside a
     component when its parent also reaches its child; components are then
     the connected parts of those inner edges, found by propagating the
-    smallest id (binary string order) until no label changes. No pairs of
-    component members are ever formed.
+    smallest id (binary string order), with pointer jumping, until no label
+    changes. No pairs of component members are ever formed.
     """
     lineage = lineage if lineage is not None else upstream_lineage(edges)
     on_cycle = _cut(lineage.where(F.col("dataset_id") == F.col("ancestor_id"))
@@ -223,19 +223,25 @@ def dependency_cycles(edges: DataFrame, lineage: DataFrame | None = None) -> Dat
     links = _cut(inner.select(F.col("dataset_id").alias("a"), F.col("parent_id").alias("b"))
                  .unionByName(inner.select(F.col("parent_id").alias("a"), F.col("dataset_id").alias("b")))
                  .distinct())
-    labels = _cut(on_cycle.select("dataset_id", F.col("dataset_id").alias("label")))
+    labels = _cut(on_cycle.select("dataset_id", F.col("dataset_id").alias("label"),
+                                  F.col("dataset_id").alias("label_was")))
     while True:
         offered = (links.join(labels.select(F.col("dataset_id").alias("b"), F.col("label").alias("offer")), "b")
                    .groupBy(F.col("a").alias("dataset_id")).agg(F.min("offer").alias("offer")))
-        updated = (labels.join(offered, "dataset_id", "left")
-                   .select("dataset_id",
-                           F.when(F.col("offer") < F.col("label"), F.col("offer"))
-                           .otherwise(F.col("label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("changed")))
-        updated = _cut(updated)
+        stepped = labels.join(offered, "dataset_id", "left").select(
+            "dataset_id", F.least("label", F.coalesce("offer", "label")).alias("label"), "label_was")
+        # pointer jumping: also take the label of the label, which lies in the
+        # same component, so long cycles settle in a logarithmic number of rounds
+        jumped = (stepped.alias("s")
+                  .join(stepped.select(F.col("dataset_id").alias("_node"), F.col("label").alias("_via")),
+                        F.col("s.label") == F.col("_node"), "left")
+                  .select("dataset_id", F.least("label", F.coalesce("_via", "label")).alias("label"),
+                          "label_was"))
+        updated = _cut(jumped.select("dataset_id", "label",
+                                     (F.col("label") != F.col("label_was")).alias("changed")))
         if updated.where(F.col("changed")).isEmpty():
             break
-        labels = updated.select("dataset_id", "label")
+        labels = updated.select("dataset_id", "label", F.col("label").alias("label_was"))
     labels = updated.select("dataset_id", "label")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(

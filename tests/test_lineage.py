@@ -151,3 +151,13 @@ def test_cadence_gaps_match_plain_window(spark):
     assert got["b"][4] == 30 * 3600 and got["b"][5] == 0
     assert got["c"] == (60, 0, None, None, None, 0)
     assert "z" not in got
+
+
+def test_long_cycle_groups_into_one_component(spark):
+    ring = [(f"n{i:03d}", f"n{(i + 1) % 60:03d}") for i in range(60)]
+    ring += [("tail", "n000"), ("n010", "side"), ("side", "n010")]
+    edges = from_rows(spark, ring, EDGES)
+    got = {r.dataset_id: (r.cycle_group, r.group_size) for r in lineage.dependency_cycles(edges).collect()}
+    expected = {f"n{i:03d}": ("n000", 61) for i in range(60)}
+    expected["side"] = ("n000", 61)
+    assert got == expected
