@@ -40,11 +40,20 @@ from patronage.sources import Warehouse, read_source, read_source_stream
 from patronage.sources.schemas import RAW_CUSTOMERS, RAW_ORDERS, WEB_EVENTS
 
 DEFAULT_DATABASE = "analytics"
+# Files per micro-batch: a backlog (or a first run over years of files) is
+# taken in bounded epochs instead of one huge batch; draining with
+# availableNow honours it too.
+MAX_FILES_PER_TRIGGER = 1000
 # Long-running streams fold their per-epoch partials once every this many epochs
 # (hourly at one-minute triggers), so state reads stay bounded.
 COMPACT_EVERY = 60
 
 
+def _stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """New files of one input as a stream, at most ``MAX_FILES_PER_TRIGGER`` per micro-batch."""
+    return read_source_stream(spark, source_dir, table, max_files_per_trigger=MAX_FILES_PER_TRIGGER)
+
+
 def _trigger(writer, processing_time: str | None):
     if processing_time:
         return writer.trigger(processingTime=processing_time)
@@ -90,7 +99,7 @@ def _append_job(spark: SparkSession, source_dir: str, table: str, build: Callabl
     if new:
         # a new stream writes a new table
         warehouse.write(build(spark.createDataFrame([], input_schema)), table)
-    stream = read_source_stream(spark, source_dir, input_name)
+    stream = _stream(spark, source_dir, input_name)
     _drain(_start_append(spark, warehouse, build(stream), table, location, None))
     return warehouse.read(table)
 
@@ -99,7 +108,7 @@ def start_enriched_orders(spark: SparkSession, source_dir: str, checkpoint_locat
                           database: str = DEFAULT_DATABASE, as_of: dt.date | str | None = REPORTING_DATE,
                           processing_time: str | None = "2 minutes") -> StreamingQuery:
     """Append enriched orders as order files land (replaces the two-minute rebuild)."""
-    stream = staging.stg_orders_enriched(read_source_stream(spark, source_dir, "raw_orders"), as_of)
+    stream = staging.stg_orders_enriched(_stream(spark, source_dir, "raw_orders"), as_of)
     return _start_append(spark, Warehouse(spark, database), stream, "stg_orders_enriched",
                          checkpoint_location, processing_time)
 
@@ -108,7 +117,7 @@ def start_enriched_customers(spark: SparkSession, source_dir: str, checkpoint_lo
                              database: str = DEFAULT_DATABASE, as_of: dt.date | str | None = REPORTING_DATE,
                              processing_time: str | None = "2 minutes") -> StreamingQuery:
     """Append enriched customer records as register files land."""
-    stream = staging.stg_customers_enriched(read_source_stream(spark, source_dir, "raw_customers"), as_of)
+    stream = staging.stg_customers_enriched(_stream(spark, source_dir, "raw_customers"), as_of)
     return _start_append(spark, Warehouse(spark, database), stream, "stg_customers_enriched",
                          checkpoint_location, processing_time)
 
@@ -117,7 +126,7 @@ def start_web_events_ingest(spark: SparkSession, source_dir: str, checkpoint_loc
                             database: str = DEFAULT_DATABASE,
                             processing_time: str | None = "1 minute") -> StreamingQuery:
     """Append typed tracking events as event files land."""
-    stream = staging.stg_web_events(read_source_stream(spark, source_dir, "web_events"))
+    stream = staging.stg_web_events(_stream(spark, source_dir, "web_events"))
     return _start_append(spark, Warehouse(spark, database), stream, "stg_web_events",
                          checkpoint_location, processing_time)
 
@@ -157,7 +166,7 @@ def _start_upkeep(spark: SparkSession, source_dir: str, input_name: str,
                   processing_time: str | None, name: str,
                   compact: Callable[[], int] | None = None, compact_every: int | None = None) -> StreamingQuery:
     """Run ``apply`` on every micro-batch with the epoch id; fold state every ``compact_every`` epochs."""
-    stream = read_source_stream(spark, source_dir, input_name)
+    stream = _stream(spark, source_dir, input_name)
 
     def on_batch(df: DataFrame, epoch: int) -> None:
         apply(df, int(epoch))

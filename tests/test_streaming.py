@@ -62,3 +62,11 @@ def test_web_sessions_stream(spark, tmp_path, odd_dir):
     land_rest()
     out = streams.stream_web_sessions(spark, folder, database="stream_test")
     assert same(out, web.enriched_web_sessions(staging.stg_web_events(events)))
+
+
+def test_backlog_drains_in_bounded_epochs(spark, tmp_path, odd_dir, monkeypatch):
+    monkeypatch.setattr(streams, "MAX_FILES_PER_TRIGGER", 1)
+    folder, land_rest, orders = landing(spark, tmp_path, odd_dir, "raw_orders", "order_id")
+    land_rest()
+    out = streams.stream_order_summary(spark, folder, database="stream_test")
+    assert same(out, marts.order_summary(staging.stg_orders_enriched(orders, AS_OF)))
