@@ -129,6 +129,11 @@ class _Upkeep:
         self.warehouse.write(rows.withColumn(BATCH, F.lit(batch_id).cast("long")),
                              self._state(part), partition_by=[BATCH], replace_partitions=True)
 
+    def _batch_keys(self, part: str, batch_id: int, key: str) -> DataFrame:
+        """Keys present in one batch's stored partials (a partition-pruned read, no recompute)."""
+        return (self.warehouse.read(self._state(part))
+                .where(F.col(BATCH) == F.lit(batch_id)).select(key).distinct())
+
     def _all_batches(self, part: str, schema_of: DataFrame) -> DataFrame:
         schema = schema_of.withColumn(BATCH, F.lit(0).cast("long")).schema
         return self.warehouse.read(self._state(part), schema).drop(BATCH)
@@ -240,7 +245,7 @@ class OrderSummaryUpkeep(_Upkeep):
         buyers, measures = self._parts(raw_orders)
         self._replace_batch("buyers", buyers, batch_id)
         self._replace_batch("measures", measures, batch_id)
-        self._recompute(_cut(measures.select("order_date").distinct()))
+        self._recompute(self._batch_keys("measures", batch_id, "order_date"))
 
     def _state_keys(self) -> DataFrame:
         like = self._parts(self._empty(RAW_ORDERS))[1]
@@ -297,7 +302,7 @@ class WebSessionsUpkeep(_Upkeep):
             return
         partials = self._partials(raw_events)
         self._replace_batch("partials", partials, batch_id)
-        self._recompute(_cut(partials.select("customer_id").distinct()))
+        self._recompute(self._batch_keys("partials", batch_id, "customer_id"))
 
     def _state_keys(self) -> DataFrame:
         return self._all_batches("partials", self._partials(self._empty(WEB_EVENTS))).select("customer_id").distinct()
