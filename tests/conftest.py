@@ -55,7 +55,8 @@ def d(s: str) -> dt.date:
     return dt.date.fromisoformat(s)
 
 
-# Small sample tables with hand-worked expected values (five customers, eight orders, ten events).
+# Small sample tables with hand-worked expected values (five customers, eight orders, ten events);
+# the people, emails and events are made up for the tests.
 SAMPLE_CUSTOMERS = [
     (1, "John", "Doe", "john.doe@example.com", d("2024-01-15")),
     (2, "Jane", "Smith", "jane.smith@example.com", d("2024-02-20")),

@@ -24,6 +24,7 @@ def test_customer_orders_keeps_non_buyers_and_matches_join(spark, odd_dir):
 
 
 def test_customer_orders_edge_rows(spark):
+    # made-up customers and orders covering repeats, a missing "@" and refunds
     customers = from_rows(spark, [
         (1, "A", "B", "a@b.c", dt.date(2024, 12, 31)),
         (1, "A", "B", "a@b.c", dt.date(2024, 12, 31)),   # repeated record counts orders twice
