@@ -44,13 +44,22 @@ def daily_web_funnel(web_events: DataFrame) -> DataFrame:
     the zone-less event time (NULL times form one NULL day). Visitors and
     converting customers are exact distinct counts of known customer ids;
     anonymous events are counted apart.
+
+    Two aggregations replace the distinct counts: first per (day, customer),
+    combined map-side so the anonymous group and very active accounts fold per
+    partition, then per day over those few rows. No row is expanded.
     """
     purchase = F.col("event_type") == F.lit("purchase")
-    counts = [F.count_if(F.col("event_type") == F.lit(label)).alias(name) for name, label in FUNNEL_EVENTS]
-    return web_events.groupBy(F.to_date("event_timestamp").alias("event_date")).agg(
+    per_customer = web_events.groupBy(F.to_date("event_timestamp").alias("event_date"), "customer_id").agg(
         F.count(F.lit(1)).alias("events"),
-        *counts,
-        F.count_if(F.col("customer_id").isNull()).alias("anonymous_events"),
-        F.count_distinct("customer_id").alias("visitors"),
-        F.count_distinct(F.when(purchase, F.col("customer_id"))).alias("converting_customers"),
+        *[F.count_if(F.col("event_type") == F.lit(label)).alias(name) for name, label in FUNNEL_EVENTS],
+        F.count_if(purchase).alias("_purchases"),
+    )
+    known = F.col("customer_id").isNotNull()
+    return per_customer.groupBy("event_date").agg(
+        F.sum("events").alias("events"),
+        *[F.sum(name).alias(name) for name, _ in FUNNEL_EVENTS],
+        F.coalesce(F.sum(F.when(~known, F.col("events"))), F.lit(0)).alias("anonymous_events"),
+        F.count_if(known).alias("visitors"),
+        F.count_if(known & (F.col("_purchases") > 0)).alias("converting_customers"),
     )
