@@ -46,3 +46,16 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_order_feed_is_combined_before_its_shuffle(spark, sf001):
     text = plan_text(jobs.int_order_patterns(spark, sf001))
     assert "partial_sum" in text and "partial_count" in text
+
+
+@pytest.mark.parametrize("job", [jobs.daily_web_funnel, jobs.approx_daily_unique_customers],
+                         ids=lambda f: f.__name__)
+def test_distinct_counts_do_not_expand_rows(spark, sf001, job):
+    assert "Expand" not in plan_text(job(spark, sf001))
+
+
+def test_order_summary_distinct_count_does_not_expand_rows(spark, sf001):
+    from patronage.operators import marts, staging
+    from patronage.sources import read_source
+    summary = marts.order_summary(staging.stg_orders_enriched(read_source(spark, sf001, "raw_orders"), "2025-01-01"))
+    assert "Expand" not in plan_text(summary)
