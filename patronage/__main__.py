@@ -22,8 +22,10 @@ def available_jobs() -> dict:
     found = {}
     for module in (jobs, lineage, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "source_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            takes_folder = [p.name for p in params[:2]] == ["spark", "source_dir"]
+            rest_optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if fn.__module__ == module.__name__ and not name.startswith("_") and takes_folder and rest_optional:
                 found[name] = fn
     return found
 
