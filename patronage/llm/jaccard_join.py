@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -164,14 +165,14 @@ def _count_blocks(id_field: pa.Field):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, owners, frequent = [], [], []
         for batch in batches:
-            plain = pa.compute.is_null(batch["keys"])
+            plain = pc.is_null(batch["keys"])
             passing = batch.filter(plain)
             levels = [None if x is None else bytes([FREQUENT_LEVEL]) * (len(x) // 6)
                       for x in passing["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [passing[id_field.name], passing["key"], passing["size"], passing["ids"],
                  pa.array(levels, pa.binary())], schema=schema)
-            packed = batch.filter(pa.compute.invert(plain))
+            packed = batch.filter(pc.invert(plain))
             for x, keys, counts in zip(packed["ids"].to_pylist(), packed["keys"].to_pylist(),
                                        packed["counts"].to_pylist(), strict=True):
                 if counts is None:

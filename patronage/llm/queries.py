@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from patronage.llm import decontamination, jaccard_join, quality_rules
+from patronage.llm import bpe, decontamination, jaccard_join, quality_rules, token_counts
 from patronage.llm.texts import read_table
+from patronage.llm.tokenizer_files import tokenizer_path
 
 
 def rule_quality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -23,3 +25,18 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shingle count and near-duplicate group of every document."""
     return jaccard_join.near_duplicate_groups(read_table(spark, source_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bytes and tokens of every document under the byte-level tokenizer."""
+    return token_counts.count_tokens(read_table(spark, source_dir, "documents"),
+                                     tokenizer_path("byte_bpe_50k.json"))
+
+
+def document_token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    coded = bpe.encode_texts(read_table(spark, source_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+    return coded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
