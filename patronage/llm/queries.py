@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import bpe, decontamination, jaccard_join, quality_rules, token_counts
-from patronage.llm.texts import read_table
+from patronage.llm import (
+    bpe,
+    compression_quality,
+    decontamination,
+    jaccard_join,
+    language_id,
+    quality_rules,
+    token_counts,
+)
+from patronage.llm.texts import held_out, read_table
 from patronage.llm.tokenizer_files import tokenizer_path
 
 
@@ -40,3 +48,16 @@ def document_token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def compression_quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of documents not held out."""
+    docs, labels = (read_table(spark, source_dir, name) for name in ("documents", "labels"))
+    return (compression_quality.score_quality(docs, labels)
+            .select("doc_id", held_out().alias("held_out"), "score", "predicted"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language, certainty and language spans of every document."""
+    return (language_id.identify_languages(read_table(spark, source_dir, "documents"))
+            .select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "spans"))

@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 #: Bytes of text handed to a function at once; a longer text comes alone.
 SLICE_BYTES = 4_000_000
@@ -42,6 +44,8 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable[[list], dict]], schem
     picked = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = picked.schema["id"].dataType.simpleString()
 
+    types = to_arrow_schema(StructType.fromDDL(schema))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns_of = make()
         for batch in batches:
@@ -51,8 +55,8 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable[[list], dict]], schem
             for start, end in slices(texts):
                 columns = columns_of(texts[start:end].to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    [ids[start:end], *(pa.array(values) for values in columns.values())],
-                    names=[id_col, *columns])
+                    [ids[start:end], *(pa.array(columns[field.name], field.type) for field in types)],
+                    names=[id_col, *types.names])
 
     return picked.mapInArrow(run, f"`{id_col}` {id_type}, {schema}")
 
