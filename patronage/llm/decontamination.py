@@ -9,7 +9,7 @@ patterns that end in these three words are compared word for word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -115,24 +115,15 @@ def _item_sets(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[l
         yield held
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
-                            text_col: str = "text", item_col: str = "item_id",
-                            item_text_col: str = "text", window: int = WINDOW) -> DataFrame:
-    """What each document shares with the benchmark.
+def benchmark_search(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text",
+                     window: int = WINDOW) -> Callable[[list[bytes | None]], dict[str, list]]:
+    """The function that searches a list of texts for the passages of a benchmark.
 
-    Words are runs of ASCII letters and digits and of anything beyond ASCII,
-    with A-Z lower-cased. An item of fewer words than ``window`` counts as one
-    window. Returns, a row per row of ``docs``: ``n_words``, ``n_hit`` (words
-    inside an occurrence of any window), ``items`` (sorted ids of the items found,
-    as strings; an item without an id marks words but is not listed). Documents
-    without words, and all documents if the benchmark is empty, have no hits.
-
-    The benchmark is a query set held by every task, in sets of bounded size
-    that are searched one after another.
+    The benchmark is a query set held by every task, in sets of bounded size that
+    are searched one after another.
     """
-    context = docs.sparkSession.sparkContext
-    parts = [context.broadcast(build_patterns(items, window))
-             for items in _item_sets(benchmark, item_col, item_text_col)]
+    context = benchmark.sparkSession.sparkContext
+    parts = [context.broadcast(build_patterns(items, window)) for items in _item_sets(benchmark, item_col, text_col)]
 
     def search(texts: list[bytes | None]) -> dict[str, list]:
         words = Words(texts, ALPHANUMERIC)
@@ -153,6 +144,22 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
                 "n_hit": hits[words.bounds[1:]] - hits[words.bounds[:-1]],
                 "items": [sorted(names) for names in found]}
 
+    return search
+
+
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
+                            text_col: str = "text", item_col: str = "item_id",
+                            item_text_col: str = "text", window: int = WINDOW) -> DataFrame:
+    """What each document shares with the benchmark.
+
+    Words are runs of ASCII letters and digits and of anything beyond ASCII,
+    with A-Z lower-cased. An item of fewer words than ``window`` counts as one
+    window. Returns, a row per row of ``docs``: ``n_words``, ``n_hit`` (words
+    inside an occurrence of any window), ``items`` (sorted ids of the items found,
+    as strings; an item without an id marks words but is not listed). Documents
+    without words, and all documents if the benchmark is empty, have no hits.
+    """
+    search = benchmark_search(benchmark, item_col, item_text_col, window)
     return map_texts(docs, lambda: search, "n_words long, n_hit long, items array<string>",
                      id_col, text_col, binary=True)
 

@@ -9,8 +9,11 @@ from patronage.llm import (
     bpe,
     compression_quality,
     decontamination,
+    html_extraction,
     jaccard_join,
     language_id,
+    license_scan,
+    pii,
     quality_rules,
     token_counts,
 )
@@ -61,3 +64,26 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Language, certainty and language spans of every document."""
     return (language_id.identify_languages(read_table(spark, source_dir, "documents"))
             .select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "spans"))
+
+
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return license_scan.scan_licenses(read_table(spark, source_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and where it stands."""
+    found = pii.find_personal_data(read_table(spark, source_dir, "documents"))
+    kinds = F.transform("settled", lambda span: F.substring_index(span, ":", 1))
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in pii.KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(F.array_join("settled", ",").cast("binary"), 256).alias("base_sha256"),
+        F.array_join("spans", ",").alias("spans"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = read_table(spark, source_dir, "pages")
+    return html_extraction.extract_main_text(pages, keep=["url"]).withColumn(
+        "n_chars", F.char_length("text").cast("long"))

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -61,6 +62,15 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable[[list], dict]], schem
     return picked.mapInArrow(run, f"`{id_col}` {id_type}, {schema}")
 
 
+def text_test(test: Callable[[list[str | None]], list[bool]], text: Column) -> Column:
+    """Whether each text passes ``test``, as a column: rows can be filtered without a join."""
+    @F.pandas_udf("boolean")
+    def passes(texts: pd.Series) -> pd.Series:
+        return pd.Series(test([None if pd.isna(value) else value for value in texts]), dtype=bool)
+
+    return passes(text.cast("string"))
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A table of the source folder: one Parquet file or a folder of them."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
