@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm import bpe, decontamination, jaccard_join, language_id, pii
+from patronage.llm.id_filter import may_hold
 from patronage.llm.texts import read_table, text_test
 from patronage.llm.tokenizer_files import tokenizer_path
 from patronage.session import checkpoint_dir
@@ -39,11 +40,14 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
     Of rows that repeat an id one stays; rows without an id belong to no group
     that could name them and all stay.
     """
-    groups = jaccard_join.near_duplicate_groups(docs)
-    chosen = groups.where("doc_id = component_id").select(F.col("doc_id").alias("chosen")).distinct()
-    named = docs.where("doc_id is not null")
-    kept = named.join(chosen, named["doc_id"] == chosen["chosen"], "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null"))
+    groups = jaccard_join.near_duplicate_groups(docs).where("doc_id is not null")
+    marked = (groups.groupBy("doc_id")
+              .agg(F.count("*").alias("rows"), F.max(F.expr("doc_id != component_id")).alias("surplus"))
+              .where("surplus or rows > 1").checkpoint())
+    uncertain = may_hold(marked, "doc_id")(F.col("doc_id"))  # most texts need not be shuffled for the join
+    checked = (docs.where(uncertain).join(marked.where("surplus"), "doc_id", "left_anti")
+               .dropDuplicates(["doc_id"]).select(docs.columns))
+    return docs.where(~uncertain).union(checked)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
