@@ -32,8 +32,15 @@ def distinct_edges(edges: DataFrame) -> DataFrame:
 
 
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp column."""
-    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), ts)
+    """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp column.
+
+    Counted in days and seconds of the day, so that no session time zone (nor an
+    hour that it skips) takes part.
+    """
+    days = F.datediff(ts.cast("date"), F.lit(EPOCH).cast("timestamp_ntz").cast("date")).cast("long")
+    seconds = F.hour(ts) * 3600 + F.minute(ts) * 60
+    micros = (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    return (days * 86_400 + seconds) * 1_000_000 + micros
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:

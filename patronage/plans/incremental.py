@@ -5,9 +5,9 @@ batch id. Applying a batch replaces that batch's partition (dynamic partition
 overwrite), so replaying a batch after a failure, or a streaming epoch after
 a restart, rewrites the same partition and changes nothing. The rows of the
 keys the batch touched are then recomputed from the partials of every batch
-and merged into the stored table, which is partitioned by a hash bucket of the
-key: only the buckets holding touched keys are rewritten, and rows of
-untouched keys keep their values.
+and merged into the stored table as a new version of it, in which rows of
+untouched keys keep their values. A full rebuild may replace the table at any
+time: the next batch goes on from its rows.
 
 Partials are tiny next to the raw rows (one row per key and batch), so the
 recomputation reads a fraction of what a full rebuild would.
@@ -16,7 +16,6 @@ recomputation reads a fraction of what a full rebuild would.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +29,7 @@ from patronage.sources import Warehouse
 from patronage.sources.schemas import CUSTOMER_DEMOGRAPHICS, RAW_CUSTOMERS, RAW_ORDERS, WEB_EVENTS
 
 BATCH = "batch_id"
-BUCKET = "key_bucket"
 GENERATIONS = "folded_through bigint, generation bigint"
-# Hash buckets of the stored marts: a batch rewrites only the buckets of the
-# keys it touched. Size so that one bucket is a few hundred megabytes.
-DEFAULT_BUCKETS = 64
 
 
 def _semi(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
@@ -64,10 +59,9 @@ class _Upkeep:
     # state part -> fold of many batches' partials into one set of partials
     folds: dict[str, str] = {}
 
-    def __init__(self, warehouse: Warehouse, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.spark = warehouse.spark
-        self.buckets = buckets
         self._generation = 0
         self._marker: tuple[int, int] | None = None
 
@@ -143,27 +137,20 @@ class _Upkeep:
         self.warehouse.write(schema_of.limit(0).withColumn(BATCH, F.lit(0).cast("long")),
                              self._state(part), partition_by=[BATCH])
 
-    def _bucketed(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)))
-
     def _reset_output(self, schema_of: DataFrame) -> None:
         self._mark(0, -1, replace_all=True)
-        self.warehouse.write(self._bucketed(schema_of.limit(0)), self.output, partition_by=[BUCKET])
+        self.warehouse.write(schema_of.limit(0), self.output)
 
     def _merge(self, fresh: DataFrame, touched: DataFrame) -> None:
-        """Replace the rows of the touched keys by ``fresh`` in the stored table."""
-        fresh = self._bucketed(fresh)
-        old = self.warehouse.read(self.output, fresh.schema)
-        touched_buckets = self._bucketed(touched.select(self.key)).select(BUCKET).distinct()
-        kept = (old.join(touched_buckets, BUCKET, "left_semi")
-                .join(touched.select(F.col(self.key).alias("_k")).distinct(),
-                      F.col(self.key).eqNullSafe(F.col("_k")), "left_anti"))
-        # The shuffle by bucket holds every kept and fresh row before the write
-        # stage starts, and dynamic overwrite swaps bucket folders only at
-        # commit, so the buckets being replaced are never read half-written.
-        # It also leaves one file per bucket.
-        merged = kept.unionByName(fresh.select(*old.columns)).repartition(BUCKET)
-        self.warehouse.write(merged, self.output, partition_by=[BUCKET], replace_partitions=True)
+        """Replace the rows of the touched keys by ``fresh`` in the stored table.
+
+        Writes a new version of the table, which becomes current in one step: a
+        failure before that leaves the old one in place for the replay.
+        """
+        old = self.warehouse.read(self.output, fresh.schema).select(*fresh.columns)
+        keys = touched.select(F.col(self.key).alias("_k")).distinct()
+        kept = old.join(keys, F.col(self.key).eqNullSafe(F.col("_k")), "left_anti")
+        self.warehouse.write(kept.unionByName(fresh), self.output)
 
     def _state_keys(self) -> DataFrame:
         """Every key the partial state knows (for a full recompute)."""
@@ -175,14 +162,13 @@ class _Upkeep:
     def rebuild(self) -> None:
         """Recompute every key of the stored mart from the partial state.
 
-        A repair path: after an interrupted merge commit the partials are
-        intact, and this rewrites all buckets from them.
+        For use after the stored table was lost or changed by hand.
         """
         self._current()
         self._recompute(_cut(self._state_keys()))
 
     def result(self) -> DataFrame:
-        return self.warehouse.read(self.output).drop(BUCKET)
+        return self.warehouse.read(self.output)
 
 
 def _order_partials_combined(partials: DataFrame) -> DataFrame:
@@ -215,9 +201,8 @@ class OrderSummaryUpkeep(_Upkeep):
             F.sum("revenue").cast(MONEY_SUM).alias("revenue"), *[F.sum(c).alias(c) for c in counts]
         ).select(*rows.columns)
 
-    def __init__(self, warehouse: Warehouse, as_of: dt.date | str | None = None,
-                 buckets: int = DEFAULT_BUCKETS):
-        super().__init__(warehouse, buckets)
+    def __init__(self, warehouse: Warehouse, as_of: dt.date | str | None = None):
+        super().__init__(warehouse)
         self.as_of = as_of
 
     def _parts(self, raw_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -318,63 +303,28 @@ class WebSessionsUpkeep(_Upkeep):
 
 
 class _CustomerSnapshot:
-    """A stored copy of a table read whole at each update, to find the ids that changed.
-
-    Data files are immutable, so when the same query reads exactly the same
-    files as last time nothing changed and the full comparison is skipped; the
-    update then costs only the new batch. Tables without files (built in
-    memory) are always compared.
-    """
+    """A stored copy of a table read whole at each update, to find the ids that changed."""
 
     def __init__(self, upkeep: _Upkeep, part: str, key: str = "customer_id"):
         self.upkeep, self.part, self.key = upkeep, part, key
-        self._known: str | None = None
 
-    @staticmethod
-    def fingerprint(source: DataFrame) -> str:
-        """The files read and the shape of the query over them; '' when nothing is read from files."""
-        files = sorted(source.inputFiles())
-        if not files:
-            return ""
-        return hashlib.sha256("\n".join([str(source.semanticHash()), *files]).encode()).hexdigest()
-
-    def _stored_fingerprint(self) -> str:
-        if self._known is None:
-            rows = self.upkeep.warehouse.read(self.upkeep._named(f"{self.part}_files"),
-                                              "fingerprint string").collect()
-            self._known = rows[0].fingerprint if rows else ""
-        return self._known
-
-    def changes(self, snapshot: DataFrame, source: DataFrame) -> DataFrame:
+    def changes(self, snapshot: DataFrame) -> DataFrame:
         """Ids whose rows differ between the stored snapshot and ``snapshot`` (materialised)."""
-        current = self.fingerprint(source)
-        if current and current == self._stored_fingerprint():
-            return self.upkeep._empty(f"{self.key} bigint")
         previous = self.upkeep.warehouse.read(self.upkeep._named(self.part), snapshot.schema)
-        return _cut(previous.exceptAll(snapshot).unionByName(snapshot.exceptAll(previous))
-                    .select(self.key).distinct())
+        balance = (previous.withColumn("_n", F.lit(-1)).unionByName(snapshot.withColumn("_n", F.lit(1)))
+                   .groupBy(*snapshot.columns).agg(F.sum("_n").alias("_n")))
+        return _cut(balance.where("_n != 0").select(self.key).distinct())
 
-    def store(self, snapshot: DataFrame, source: DataFrame) -> None:
-        """Keep ``snapshot`` for the next update. Called only after the merge, so a
+    def store(self, snapshot: DataFrame) -> None:
+        """Keep ``snapshot`` for the next update. Called only after every merge, so a
         failure in between replays the same changes."""
-        current = self.fingerprint(source)
-        if current and current == self._stored_fingerprint():
-            return
-        wh = self.upkeep.warehouse
-        wh.write(snapshot, self.upkeep._named(self.part))
-        wh.write(self.upkeep.spark.createDataFrame([(current,)], "fingerprint string"),
-                 self.upkeep._named(f"{self.part}_files"))
-        self._known = current
+        self.upkeep.warehouse.write(snapshot, self.upkeep._named(self.part))
 
     def read(self, like: DataFrame) -> DataFrame:
         return self.upkeep.warehouse.read(self.upkeep._named(self.part), like.schema)
 
     def reset(self, like: DataFrame) -> None:
-        wh = self.upkeep.warehouse
-        wh.write(like.limit(0), self.upkeep._named(self.part))
-        wh.write(self.upkeep.spark.createDataFrame([("",)], "fingerprint string"),
-                 self.upkeep._named(f"{self.part}_files"))
-        self._known = ""
+        self.upkeep.warehouse.write(like.limit(0), self.upkeep._named(self.part))
 
 
 class CustomerOrdersUpkeep(_Upkeep):
@@ -398,9 +348,8 @@ class CustomerOrdersUpkeep(_Upkeep):
     def _fold_customers(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*ENRICHED_CUSTOMER_COLUMNS).agg(F.sum("copies").alias("copies"))
 
-    def __init__(self, warehouse: Warehouse, as_of: dt.date | str | None = None,
-                 buckets: int = DEFAULT_BUCKETS):
-        super().__init__(warehouse, buckets)
+    def __init__(self, warehouse: Warehouse, as_of: dt.date | str | None = None):
+        super().__init__(warehouse)
         self.as_of = as_of
         self.snapshot = _CustomerSnapshot(self, "customer_snapshot")
 
@@ -459,26 +408,27 @@ class CustomerOrdersUpkeep(_Upkeep):
             touched = touched.unionByName(tuples.select("customer_id"))
         whole = _cut(self._tuples(customers_whole)) if customers_whole is not None else None
         if whole is not None:
-            touched = touched.unionByName(self.snapshot.changes(whole, customers_whole))
+            touched = touched.unionByName(self.snapshot.changes(whole))
         touched = _cut(touched.where(F.col("customer_id").isNotNull()).distinct())
         self._merge(self._touched_rows(touched, whole), touched)
+        self._merge_derived(touched)
         if whole is not None:
-            self.snapshot.store(whole, customers_whole)
+            self.snapshot.store(whole)
         return touched
 
+    def _merge_derived(self, touched: DataFrame) -> None:
+        """Bring tables derived from this mart up to date, before the update counts as done."""
+
 
 class CustomerSegmentsUpkeep(CustomerOrdersUpkeep):
     """Keeps ``customer_orders`` and the ``customer_segments`` derived from it current."""
 
-    def apply(self, batch_id: int, orders: DataFrame | None = None, customers: DataFrame | None = None,
-              customers_whole: DataFrame | None = None) -> DataFrame:
-        touched = super().apply(batch_id, orders=orders, customers=customers, customers_whole=customers_whole)
+    def _merge_derived(self, touched: DataFrame) -> None:
         fresh = marts.customer_segments(_semi(super().result(), touched, "customer_id"))
         self._segments()._merge(fresh, touched)
-        return touched
 
     def _segments(self) -> _Upkeep:
-        table = _Upkeep(self.warehouse, self.buckets)
+        table = _Upkeep(self.warehouse)
         table.output, table.key = "customer_segments", "customer_id"
         return table
 
@@ -503,8 +453,8 @@ class CustomerLifetimeValueUpkeep(_Upkeep):
     def _fold_orders(rows: DataFrame) -> DataFrame:
         return _order_partials_combined(rows)
 
-    def __init__(self, warehouse: Warehouse, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(warehouse, buckets)
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
         self.customers = _CustomerSnapshot(self, "customer_snapshot")
         self.demographics = _CustomerSnapshot(self, "demographic_snapshot")
 
@@ -554,16 +504,16 @@ class CustomerLifetimeValueUpkeep(_Upkeep):
         self._replace_batch("order_partials", partials, batch_id)
         tuples_now, records_now = _cut(self._tuples(customers)), _cut(self._records(demographics))
         touched = _cut(partials.select("customer_id")
-                       .unionByName(self.customers.changes(tuples_now, customers))
-                       .unionByName(self.demographics.changes(records_now, demographics))
+                       .unionByName(self.customers.changes(tuples_now))
+                       .unionByName(self.demographics.changes(records_now))
                        .where(F.col("customer_id").isNotNull()).distinct())
         combined = _order_partials_combined(_semi(self._all_batches("order_partials", partials),
                                                   touched, "customer_id"))
         fresh = self._rows(_semi(tuples_now, touched, "customer_id"), combined,
                            _semi(records_now, touched, "customer_id"))
         self._merge(fresh, touched)
-        self.customers.store(tuples_now, customers)
-        self.demographics.store(records_now, demographics)
+        self.customers.store(tuples_now)
+        self.demographics.store(records_now)
         return touched
 
 

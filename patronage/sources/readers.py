@@ -63,12 +63,12 @@ def read_source_stream(spark: SparkSession, source_dir: str, table: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one input table as an append-only stream of new files.
 
-    New files for the table are picked up as they land in ``source_dir``
-    (``<table>.parquet`` or ``<table>*.parquet``); every file is read once.
+    The table is ``<table>.parquet``, one file or a folder in which new files
+    land; every file is read once. Tables with similar names are left alone.
     """
     schema = schema or INPUT_SCHEMAS[table]
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    # As a pattern, the path may come into being after the stream has started.
+    return reader.parquet(source_path(source_dir, f"[{table[0]}]{table[1:]}"))

@@ -1,20 +1,22 @@
 """The table store: a database of Parquet tables, registered in the session catalog.
 
-Tables live at ``<location>/<name>`` and are registered as external tables of
-one database, so they survive a metastore-less session and SQL users can query
-them by name. Every write replaces the whole table (or, for partitioned state,
-only the partitions present in the new rows) and reports the rows written,
-counted while writing rather than by a second scan.
-
-Writes are not atomic: a reader racing a replacement may fail and must re-read.
-``read`` therefore always returns a fresh scan of the current files.
+Every write of a table goes to a new folder ``<location>/<name>/<version>`` and
+counts once its last file, the success marker, is there: readers take the newest
+complete version. A result that still reads an older version stays readable, and
+writers of one table never touch each other's files. Writes report the rows
+written, counted while writing rather than by a second scan.
+
+Tables are registered as external tables of one database, so that SQL users can
+query them by name. Without ``spark.sql.warehouse.dir`` Spark puts the database
+under the working directory; on a cluster the setting must name shared storage.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,7 +34,7 @@ class Warehouse:
             location = f"{root}/{database}.db"
         self.location = location.rstrip("/")
         self._ensured = False
-        self._registered: dict[str, tuple[tuple[str, ...], tuple[str, ...]]] = {}
+        self._written: dict[str, list[str]] = {}
 
     # -- namespace -------------------------------------------------------
     def ensure_namespace(self) -> None:
@@ -42,8 +44,22 @@ class Warehouse:
                 f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}'")
             self._ensured = True
 
-    def path(self, name: str) -> str:
-        return f"{self.location}/{name}"
+    def _folder(self, path: str):
+        """(file system, Hadoop path) of a location."""
+        context = self.spark.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        return folder.getFileSystem(context._jsc.hadoopConfiguration()), folder
+
+    def path(self, name: str) -> str | None:
+        """The folder of the newest complete version of a table; ``None`` if there is none."""
+        files, folder = self._folder(f"{self.location}/{name}")
+        if not files.exists(folder):
+            return None
+        for version in sorted((entry.getPath().getName() for entry in files.listStatus(folder)), reverse=True):
+            path = f"{self.location}/{name}/{version}"
+            if files.exists(self._folder(f"{path}/_SUCCESS")[1]):
+                return path
+        return None
 
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
@@ -54,7 +70,8 @@ class Warehouse:
         """Store ``df`` as table ``name`` and return the number of rows written.
 
         With ``replace_partitions`` only the partitions that occur in ``df`` are
-        replaced (dynamic partition overwrite); the others keep their files.
+        replaced, inside the current version (dynamic partition overwrite); the
+        others keep their files.
         """
         self.ensure_namespace()
         observation = Observation(f"rows_{name}")
@@ -62,45 +79,42 @@ class Warehouse:
                   .write.mode("overwrite").format("parquet"))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        if replace_partitions:
+        path = self.path(name) if replace_partitions else None
+        if path:
             writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path(name))
+        else:
+            path = f"{self.location}/{name}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+            self._written.setdefault(name, []).append(path)
+        writer.save(path)
         self._register(name, df, partition_by)
         return int(observation.get.get("rows", 0))
 
+    def remove_superseded(self, name: str) -> int:
+        """Delete the versions of a table that this object wrote and has since replaced.
+
+        Call it when no earlier result of the table is still in use.
+        """
+        current = self.path(name)
+        old = [path for path in self._written.get(name, []) if path != current]
+        for path in old:
+            files, folder = self._folder(path)
+            files.delete(folder, True)
+            self._written[name].remove(path)
+        return len(old)
+
     def _register(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
+        """Point the catalog entry at the newest version."""
         table = self.qualified(name)
-        catalog = self.spark.catalog
-        layout = (tuple(df.columns), tuple(partition_by))
-        if self._registered.get(name) == layout:
-            # registered by this store with the same layout: only refresh
-            catalog.refreshTable(table)
-            if partition_by:
-                catalog.recoverPartitions(table)
-            return
-        self._registered[name] = layout
-        if catalog.tableExists(f"{self.database}.{name}"):
-            registered = catalog.listColumns(f"{self.database}.{name}")
-            same_columns = [c.name for c in registered] == (
-                [c for c in df.columns if c not in partition_by] + list(partition_by))
-            same_partitions = [c.name for c in registered if c.isPartition] == list(partition_by)
-            if same_columns and same_partitions:
-                catalog.refreshTable(table)
-                if partition_by:
-                    catalog.recoverPartitions(table)
-                return
-            # The table changed shape: drop only the catalog entry (an external
-            # table's files stay), then register the new layout.
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         fields = {f.name: f for f in df.schema.fields}
         ordered = [c for c in df.columns if c not in partition_by] + list(partition_by)
         columns = ", ".join(f"`{c}` {fields[c].dataType.simpleString()}" for c in ordered)
         partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")  # an external table's files stay
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet{partitioned} "
             f"LOCATION '{self.path(name)}'")
         if partition_by:
-            catalog.recoverPartitions(table)
+            self.spark.catalog.recoverPartitions(table)
 
     # -- reads -----------------------------------------------------------
     def exists(self, name: str) -> bool:
@@ -108,19 +122,21 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """A fresh scan of the stored table's current files (partition columns included).
+        """A scan of the stored table's newest version (partition columns included).
 
         The schema comes from ``schema`` or the catalog entry, so a table
         written empty reads as no rows instead of failing schema inference.
         """
+        path = self.path(name)
         if schema is None and self.exists(name):
             schema = self.spark.table(self.qualified(name)).schema
-        if schema is None:
-            return self.spark.read.parquet(self.path(name))
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException:
+        if path is None:
+            if schema is None:
+                raise ValueError(f"table {self.database}.{name} was never written")
             return self.spark.createDataFrame([], schema)
+        if schema is None:
+            return self.spark.read.parquet(path)
+        return self.spark.read.schema(schema).parquet(path)
 
     def publish_view(self, df: DataFrame, name: str) -> DataFrame:
         """Name a query without storing rows (a session temporary view)."""
@@ -131,8 +147,3 @@ class Warehouse:
         """Row count and at most ``n`` rows of a stored table, for run reports."""
         df = self.read(name)
         return df.count(), df.limit(n).collect()
-
-
-def rows_written_report(spark: SparkSession, counts: Sequence[tuple[str, int]]) -> DataFrame:
-    """One row per written table: ``table_name``, ``row_count``."""
-    return spark.createDataFrame(list(counts), "table_name string, row_count bigint")

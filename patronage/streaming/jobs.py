@@ -83,7 +83,8 @@ def _drain(query: StreamingQuery) -> None:
 
 def _start_append(spark: SparkSession, warehouse: Warehouse, source: DataFrame, table: str,
                   checkpoint_location: str, processing_time: str | None) -> StreamingQuery:
-    warehouse.ensure_namespace()
+    if warehouse.path(table) is None:
+        warehouse.write(spark.createDataFrame([], source.schema), table)
     writer = (source.writeStream.format("parquet").outputMode("append")
               .option("path", warehouse.path(table))
               .option("checkpointLocation", checkpoint_location)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from patronage.operators import marts, scoring, staging, web
@@ -32,7 +33,7 @@ def same(a, b):
 
 def test_order_summary_upkeep(spark, odd_dir):
     orders = read_source(spark, odd_dir, "raw_orders")
-    upkeep = OrderSummaryUpkeep(Warehouse(spark, "inc_test"), as_of=AS_OF, buckets=8)
+    upkeep = OrderSummaryUpkeep(Warehouse(spark, "inc_test"), as_of=AS_OF)
     upkeep.reset()
     parts = batches(orders, "order_id")
     for i, part in enumerate(parts):
@@ -47,7 +48,7 @@ def test_order_summary_upkeep(spark, odd_dir):
 
 def test_web_sessions_upkeep(spark, odd_dir):
     events = read_source(spark, odd_dir, "web_events")
-    upkeep = WebSessionsUpkeep(Warehouse(spark, "inc_test"), buckets=8)
+    upkeep = WebSessionsUpkeep(Warehouse(spark, "inc_test"))
     upkeep.reset()
     parts = batches(events, "event_timestamp")
     for i, part in enumerate(parts):
@@ -59,7 +60,7 @@ def test_web_sessions_upkeep(spark, odd_dir):
 def test_customer_orders_and_segments_upkeep(spark, odd_dir):
     orders = read_source(spark, odd_dir, "raw_orders")
     customers = read_source(spark, odd_dir, "raw_customers")
-    upkeep = CustomerSegmentsUpkeep(Warehouse(spark, "inc_test"), as_of=AS_OF, buckets=8)
+    upkeep = CustomerSegmentsUpkeep(Warehouse(spark, "inc_test"), as_of=AS_OF)
     upkeep.reset()
     order_parts, customer_parts = batches(orders, "order_id"), batches(customers, "email")
     for i in range(PARTS):
@@ -73,7 +74,7 @@ def test_customer_orders_and_segments_upkeep(spark, odd_dir):
 def test_customer_orders_with_whole_register(spark, odd_dir):
     orders = read_source(spark, odd_dir, "raw_orders")
     customers = read_source(spark, odd_dir, "raw_customers")
-    upkeep = CustomerOrdersUpkeep(Warehouse(spark, "inc_test"), as_of=AS_OF, buckets=8)
+    upkeep = CustomerOrdersUpkeep(Warehouse(spark, "inc_test"), as_of=AS_OF)
     upkeep.reset()
     first, rest = customers.where("customer_id % 2 = 0"), customers
     order_parts = batches(orders, "order_id")
@@ -88,7 +89,7 @@ def test_lifetime_value_upkeep(spark, odd_dir):
     orders = read_source(spark, odd_dir, "raw_orders")
     customers = read_source(spark, odd_dir, "raw_customers")
     demographics = read_source(spark, odd_dir, "customer_demographics")
-    upkeep = CustomerLifetimeValueUpkeep(Warehouse(spark, "inc_test"), buckets=8)
+    upkeep = CustomerLifetimeValueUpkeep(Warehouse(spark, "inc_test"))
     upkeep.reset()
     parts = batches(orders, "order_date")
     for i, part in enumerate(parts):
@@ -102,7 +103,7 @@ def test_lifetime_value_upkeep(spark, odd_dir):
 
 def test_compaction_keeps_results_and_skips_folded_replays(spark, odd_dir):
     orders = read_source(spark, odd_dir, "raw_orders")
-    upkeep = OrderSummaryUpkeep(Warehouse(spark, "inc_test"), as_of=AS_OF, buckets=8)
+    upkeep = OrderSummaryUpkeep(Warehouse(spark, "inc_test"), as_of=AS_OF)
     upkeep.reset()
     parts = batches(orders, "order_id")
     upkeep.apply(parts[0], 0)
@@ -120,7 +121,7 @@ def test_lifetime_value_compaction(spark, odd_dir):
     orders = read_source(spark, odd_dir, "raw_orders")
     customers = read_source(spark, odd_dir, "raw_customers")
     demographics = read_source(spark, odd_dir, "customer_demographics")
-    upkeep = CustomerLifetimeValueUpkeep(Warehouse(spark, "inc_test"), buckets=8)
+    upkeep = CustomerLifetimeValueUpkeep(Warehouse(spark, "inc_test"))
     upkeep.reset()
     parts = batches(orders, "order_id")
     upkeep.apply(parts[0], customers, demographics, 0)
@@ -135,24 +136,46 @@ def test_lifetime_value_compaction(spark, odd_dir):
 
 def test_rebuild_repairs_a_damaged_mart(spark, odd_dir):
     events = read_source(spark, odd_dir, "web_events")
-    upkeep = WebSessionsUpkeep(Warehouse(spark, "inc_test"), buckets=8)
+    upkeep = WebSessionsUpkeep(Warehouse(spark, "inc_test"))
     upkeep.reset()
     for i, part in enumerate(batches(events, "event_id")):
         upkeep.apply(part, i)
-    # simulate a lost bucket: keep only some of the stored rows
-    damaged = upkeep.warehouse.read(upkeep.output).where("key_bucket <> 3")
-    upkeep.warehouse.write(damaged.checkpoint(), upkeep.output,
-                           partition_by=["key_bucket"])
+    damaged = upkeep.warehouse.read(upkeep.output).where("customer_id % 3 <> 0")
+    upkeep.warehouse.write(damaged, upkeep.output)
     upkeep.rebuild()
     assert same(upkeep.result(), web.enriched_web_sessions(staging.stg_web_events(events)))
 
 
-def test_unchanged_register_files_skip_the_comparison(spark, odd_dir):
-    customers = read_source(spark, odd_dir, "raw_customers")
-    upkeep = CustomerOrdersUpkeep(Warehouse(spark, "inc_test"), as_of=AS_OF, buckets=8)
+def test_a_register_replaced_in_place_is_noticed(spark, odd_dir):
+    register = read_source(spark, odd_dir, "raw_customers")
+    upkeep = CustomerOrdersUpkeep(Warehouse(spark, "inc_test"), as_of=AS_OF)
+    upkeep.reset()
+    half = register.where("customer_id % 2 = 0")
+    upkeep.apply(0, customers_whole=half)
+    assert upkeep.result().count() == half.select("customer_id").distinct().count()
+    upkeep.apply(1, customers_whole=register)
+    assert upkeep.result().count() == register.select("customer_id").distinct().count()
+    assert upkeep.snapshot.changes(upkeep._tuples(register)).isEmpty()
+
+
+def test_a_rebuild_between_batches_loses_no_rows(spark, odd_dir):
+    events = read_source(spark, odd_dir, "web_events")
+    store = Warehouse(spark, "inc_test")
+    upkeep = WebSessionsUpkeep(store)
+    upkeep.reset()
+    upkeep.apply(events.where("event_id % 2 = 0"), 0)
+    store.write(upkeep.result(), "enriched_web_sessions")  # as a batch job replaces the table
+    upkeep.apply(events.where("event_id % 2 = 1"), 1)
+    assert upkeep.result().count() == events.select("customer_id").distinct().count()
+
+
+def test_a_stop_between_two_merges_is_made_good_by_the_replay(spark, odd_dir, monkeypatch):
+    register = read_source(spark, odd_dir, "raw_customers")
+    upkeep = CustomerSegmentsUpkeep(Warehouse(spark, "inc_test"), as_of=AS_OF)
     upkeep.reset()
-    upkeep.apply(0, customers_whole=customers)
-    tuples = upkeep._tuples(customers)
-    assert upkeep.snapshot.changes(tuples, read_source(spark, odd_dir, "raw_customers")).isEmpty()
-    filtered = customers.where("customer_id % 2 = 0")
-    assert not upkeep.snapshot.changes(upkeep._tuples(filtered), filtered).isEmpty()
+    with monkeypatch.context() as patch:
+        patch.setattr(upkeep, "_merge_derived", lambda touched: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            upkeep.apply(0, customers_whole=register)
+    upkeep.apply(0, customers_whole=register)
+    assert upkeep.segments().count() == upkeep.result().count() > 0

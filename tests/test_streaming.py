@@ -19,7 +19,8 @@ def same(a, b):
 def landing(spark, tmp_path, odd_dir, table, key):
     """A landing folder with the first half of a table; returns a callable landing the second half."""
     folder = tmp_path / "landing"
-    folder.mkdir(exist_ok=True)
+    table_folder = folder / f"{table}.parquet"
+    table_folder.mkdir(parents=True, exist_ok=True)
     df = read_source(spark, odd_dir, table)
     staged = tmp_path / f"{table}_halves"
     df.where(f"{key} % 2 = 0").coalesce(1).write.parquet(str(staged / "a"))
@@ -27,9 +28,11 @@ def landing(spark, tmp_path, odd_dir, table, key):
 
     def land(half: str, n: int) -> None:
         part = next((staged / half).glob("part-*.parquet"))
-        shutil.copy(part, folder / f"{table}_{n}.parquet")
+        shutil.copy(part, table_folder / f"part-{n}.parquet")
 
     land("a", 1)
+    other = folder / f"{table}_old.parquet"  # a table with a similar name
+    df.limit(3).write.mode("overwrite").parquet(str(other))
     return str(folder), (lambda: land("b", 2)), df
 
 
@@ -70,3 +73,8 @@ def test_backlog_drains_in_bounded_epochs(spark, tmp_path, odd_dir, monkeypatch)
     land_rest()
     out = streams.stream_order_summary(spark, folder, database="stream_test")
     assert same(out, marts.order_summary(staging.stg_orders_enriched(orders, AS_OF)))
+
+
+def test_a_table_in_a_single_file_streams_like_a_folder(spark, odd_dir):
+    out = streams.stream_enriched_orders(spark, odd_dir, database="stream_test")
+    assert same(out, staging.stg_orders_enriched(read_source(spark, odd_dir, "raw_orders"), AS_OF))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pytest
@@ -61,3 +62,20 @@ def test_declared_schema_is_enforced(spark, tmp_path, sample):
 def test_from_rows_builds_typed_table(spark):
     df = from_rows(spark, [(1, 2, dt.date(2024, 1, 1), Decimal("1.5"), None)], RAW_ORDERS)
     assert df.schema == RAW_ORDERS and df.first().status is None
+
+
+def test_a_held_result_outlives_a_second_write(spark):
+    wh = Warehouse(spark, "store_test")
+    wh.write(spark.range(5), "held")
+    held = wh.read("held")
+    wh.write(spark.range(7), "held")
+    assert (held.count(), wh.read("held").count()) == (5, 7)
+    assert wh.remove_superseded("held") == 1 and wh.read("held").count() == 7
+
+
+def test_two_writers_of_one_table_both_succeed(spark):
+    stores = [Warehouse(spark.newSession(), "store_test") for _ in range(2)]
+    with ThreadPoolExecutor(2) as pool:
+        rows = list(pool.map(lambda k: stores[k].write(stores[k].spark.range(10 + k), "shared"), range(2)))
+    assert rows == [10, 11]
+    assert stores[0].read("shared").count() in rows
