@@ -152,9 +152,9 @@ def test_a_register_replaced_in_place_is_noticed(spark, odd_dir):
     upkeep.reset()
     half = register.where("customer_id % 2 = 0")
     upkeep.apply(0, customers_whole=half)
-    assert upkeep.result().count() == half.select("customer_id").distinct().count()
+    assert upkeep.result().count() == upkeep._tuples(half).count()
     upkeep.apply(1, customers_whole=register)
-    assert upkeep.result().count() == register.select("customer_id").distinct().count()
+    assert upkeep.result().count() == upkeep._tuples(register).count()
     assert upkeep.snapshot.changes(upkeep._tuples(register)).isEmpty()
 
 
