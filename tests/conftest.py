@@ -55,43 +55,40 @@ def d(s: str) -> dt.date:
     return dt.date.fromisoformat(s)
 
 
-# Small sample tables with hand-worked expected values (five customers, eight orders, ten events);
-# the people, emails and events are made up for the tests.
+# Small tables whose expected results are worked out by hand: five people (one never
+# buys), eight orders and nine web events, all made up for the tests.
 SAMPLE_CUSTOMERS = [
-    (1, "John", "Doe", "john.doe@example.com", d("2024-01-15")),
-    (2, "Jane", "Smith", "jane.smith@example.com", d("2024-02-20")),
-    (3, "Bob", "Wilson", "bob.wilson@example.com", d("2024-03-10")),
-    (4, "Alice", "Brown", "alice.brown@example.com", d("2024-04-05")),
-    (5, "Charlie", "Davis", "charlie.davis@example.com", d("2024-05-12")),
+    (11, "Ivo", "Tamm", "ivo.tamm@mail.example", d("2023-11-30")),
+    (12, "Nadia", "Okoro", "nadia@shop.example", d("2024-01-08")),
+    (13, "Per", "Lind", "per.lind@mail.example", d("2024-02-29")),
+    (14, "Rosa", "Quist", "rosa.q@work.example", d("2024-05-17")),
+    (15, "Wen", "Abara", "wen@work.example", d("2024-06-30")),
 ]
 SAMPLE_ORDERS = [
-    (101, 1, d("2024-06-01"), Decimal("150.00"), "completed"),
-    (102, 2, d("2024-06-02"), Decimal("200.50"), "completed"),
-    (103, 1, d("2024-06-05"), Decimal("75.25"), "completed"),
-    (104, 3, d("2024-06-10"), Decimal("320.00"), "pending"),
-    (105, 4, d("2024-06-15"), Decimal("89.99"), "completed"),
-    (106, 2, d("2024-06-20"), Decimal("450.00"), "shipped"),
-    (107, 5, d("2024-06-25"), Decimal("125.75"), "completed"),
-    (108, 1, d("2024-07-01"), Decimal("99.00"), "completed"),
+    (901, 11, d("2024-03-04"), Decimal("310.00"), "completed"),
+    (902, 11, d("2024-03-14"), Decimal("15.50"), "completed"),
+    (903, 12, d("2024-04-01"), Decimal("400.00"), "pending"),
+    (904, 12, d("2024-04-21"), Decimal("260.25"), "completed"),
+    (905, 13, d("2024-05-05"), Decimal("340.00"), "cancelled"),
+    (906, 14, d("2024-06-01"), Decimal("101.00"), "completed"),
+    (907, 14, d("2024-06-01"), Decimal("110.00"), "completed"),
+    (908, 14, d("2024-06-11"), Decimal("119.00"), "completed"),
 ]
 SAMPLE_DEMOGRAPHICS = [
-    (1, "US", "CA", "25-34", "male", 85000),
-    (2, "US", "NY", "35-44", "female", 120000),
-    (3, "UK", "London", "25-34", "male", 65000),
-    (4, "US", "TX", "18-24", "female", 45000),
-    (5, "CA", "ON", "45-54", "male", 95000),
+    (11, "EE", "Tartu", "45-54", "male", 31000),
+    (12, "NG", "Lagos", "25-34", "female", 22000),
+    (14, "SE", "Skåne", "65+", "female", None),
 ]
 SAMPLE_EVENTS = [
-    (1, 1, "page_view", "/products", "2024-06-01 10:00:00"),
-    (2, 1, "add_to_cart", "/products/1", "2024-06-01 10:05:00"),
-    (3, 2, "page_view", "/products", "2024-06-02 14:00:00"),
-    (4, 2, "purchase", "/checkout", "2024-06-02 14:30:00"),
-    (5, 3, "page_view", "/home", "2024-06-10 09:00:00"),
-    (6, 4, "page_view", "/products", "2024-06-15 11:00:00"),
-    (7, 4, "add_to_cart", "/products/5", "2024-06-15 11:10:00"),
-    (8, 5, "page_view", "/home", "2024-06-25 16:00:00"),
-    (9, 5, "purchase", "/checkout", "2024-06-25 16:45:00"),
-    (10, 1, "purchase", "/checkout", "2024-07-01 12:00:00"),
+    (1, 11, "search", "/search?q=lamp", "2024-03-01 08:00:00"),
+    (2, 11, "page_view", "/products/31", "2024-03-01 08:02:00"),
+    (3, 11, "purchase", "/checkout", "2024-03-04 19:30:00"),
+    (4, 12, "page_view", "/products/7", "2024-04-01 12:00:00"),
+    (5, 12, "add_to_cart", "/products/7", "2024-04-01 12:01:30"),
+    (6, 13, "page_view", "/", "2024-05-05 07:45:00"),
+    (7, 14, "add_to_cart", "/products/8", "2024-06-01 21:00:00"),
+    (8, 14, "purchase", "/checkout", "2024-06-01 21:10:00"),
+    (9, 14, "purchase", "/checkout", "2024-06-11 09:00:00"),
 ]
 
 

@@ -63,11 +63,11 @@ def test_order_summary_laws_and_order(spark, odd_dir):
 
 def test_sample_order_summary(sample):
     rows = marts.order_summary(staging.stg_orders_enriched(sample["raw_orders"], AS_OF)).collect()
-    assert len(rows) == 8 and rows[0].order_date == dt.date(2024, 7, 1)
-    assert sum(r.daily_revenue for r in rows) == Decimal("1510.49")
+    assert len(rows) == 7 and rows[0].order_date == dt.date(2024, 6, 11)
+    assert sum(r.daily_revenue for r in rows) == Decimal("1655.75")
     assert [sum(getattr(r, c) for r in rows) for c in
             ["completed_orders", "pending_orders", "shipped_orders", "large_orders", "medium_orders",
-             "small_orders"]] == [6, 1, 1, 2, 3, 3]
+             "small_orders"]] == [6, 1, 0, 3, 4, 1]
 
 
 def test_approx_unique_customers_within_five_percent(spark, sf001):
@@ -85,9 +85,9 @@ def test_sample_web_sessions(sample):
     rows = {r.customer_id: r for r in web.enriched_web_sessions(
         staging.stg_web_events(sample["web_events"])).collect()}
     assert [(rows[k].event_count, rows[k].page_views, rows[k].add_to_carts, rows[k].purchases, rows[k].converted)
-            for k in range(1, 6)] == [(3, 1, 1, 1, True), (2, 1, 0, 1, True), (1, 1, 0, 0, False),
-                                      (2, 1, 1, 0, False), (2, 1, 0, 1, True)]
-    assert rows[1].session_end == dt.datetime(2024, 7, 1, 12, 0)
+            for k in range(11, 15)] == [(3, 1, 0, 1, True), (2, 1, 1, 0, False), (1, 1, 0, 0, False),
+                                        (3, 0, 1, 2, True)]
+    assert rows[11].session_end == dt.datetime(2024, 3, 4, 19, 30)
 
 
 def test_web_sessions_case_sensitive_and_anonymous(spark):

@@ -27,11 +27,10 @@ def test_sample_lifetime_value(sample):
                r.monetary_score, r.reliability_score, r.completion_rate, r.clv_score, r.clv_tier)
            for k, r in rows.items()}
     assert got == {
-        1: (3, Decimal("324.25"), 30, Decimal("324.25"), 4, 4, 5, 1.0, Decimal("4.20"), "platinum"),
-        2: (2, Decimal("650.50"), 18, Decimal("200.50"), 3, 5, 3, 0.5, Decimal("3.90"), "gold"),
-        3: (1, Decimal("320.00"), 0, Decimal("0.00"), 2, 4, 1, 0.0, Decimal("2.70"), "silver"),
-        4: (1, Decimal("89.99"), 0, Decimal("89.99"), 2, 2, 5, 1.0, Decimal("2.60"), "silver"),
-        5: (1, Decimal("125.75"), 0, Decimal("125.75"), 2, 2, 5, 1.0, Decimal("2.60"), "silver"),
+        11: (2, Decimal("325.50"), 10, Decimal("325.50"), 3, 4, 5, 1.0, Decimal("3.85"), "gold"),
+        12: (2, Decimal("660.25"), 20, Decimal("260.25"), 3, 5, 3, 0.5, Decimal("3.90"), "gold"),
+        13: (1, Decimal("340.00"), 0, Decimal("0.00"), 2, 4, 1, 0.0, Decimal("2.70"), "silver"),
+        14: (3, Decimal("330.00"), 10, Decimal("330.00"), 4, 4, 5, 1.0, Decimal("4.20"), "platinum"),
     }
 
 
@@ -39,9 +38,9 @@ def test_sample_scoring_report(sample):
     c, o, d = staged(sample)
     report = scoring.customer_scoring_report(scoring.int_customer_scoring(scoring.int_order_patterns(c, o, d)))
     assert [tuple(r) for r in report.collect()] == [
-        ("gold", 1, 3.0, 5.0, 3.0, 650.5, Decimal("650.50")),
-        ("silver", 3, 2.0, 2.67, 3.67, 178.58, Decimal("535.74")),
-        ("platinum", 1, 4.0, 4.0, 5.0, 324.25, Decimal("324.25")),
+        ("gold", 2, 3.0, 4.5, 4.0, 492.88, Decimal("985.75")),
+        ("silver", 1, 2.0, 4.0, 1.0, 340.0, Decimal("340.00")),
+        ("platinum", 1, 4.0, 4.0, 5.0, 330.0, Decimal("330.00")),
     ]
 
 
