@@ -24,30 +24,20 @@ AUDIT_COLUMNS = ["table_name", "key_column", "row_count", "null_keys", "distinct
 def key_audit(df: DataFrame, table_name: str, key_column: str) -> DataFrame:
     """One audit row for one table and key.
 
-    The rows are shuffled once, grouped by the whole row (map-side combine
-    folds exact repeats). The per-key counts are then taken from those
-    distinct rows weighted by their copies, so the second shuffle moves only
-    distinct rows. Both summaries are single rows stacked and folded into
-    one with ``max``.
+    Rows are first grouped whole, which folds exact repeats before the only
+    shuffle of whole rows; the groups are then added up by key, and the keys into
+    one row.
     """
-    key = F.col(key_column)
+    key, n = F.col(key_column), F.col("n")
     per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-    row_stats = per_row.agg(
+    per_key = per_row.groupBy(key_column).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct_rows"))
+    return per_key.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.coalesce(F.sum(F.when(key.isNull(), F.col("n"))), F.lit(0)).alias("null_keys"))
-    key_stats = (per_row.where(key.isNotNull()).groupBy(key_column)
-                 .agg(F.sum("n").alias("n"))
-                 .agg(F.count(F.lit(1)).alias("distinct_keys"),
-                      F.count_if(F.col("n") > 1).alias("repeated_keys")))
-    stacked = row_stats.unionByName(key_stats, allowMissingColumns=True)
-    folded = stacked.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c)
-                           for c in ["row_count", "distinct_rows", "null_keys",
-                                     "distinct_keys", "repeated_keys"]])
-    return folded.select(
-        F.lit(table_name).alias("table_name"), F.lit(key_column).alias("key_column"),
-        "row_count", "null_keys", "distinct_keys", "repeated_keys",
-        (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows"))
+        F.coalesce(F.sum(F.when(key.isNull(), n)), F.lit(0)).alias("null_keys"),
+        F.count(key).alias("distinct_keys"),
+        F.count_if(key.isNotNull() & (n > 1)).alias("repeated_keys"),
+        F.coalesce(F.sum(n - F.col("distinct_rows")), F.lit(0)).alias("repeated_rows"),
+    ).select(F.lit(table_name).alias("table_name"), F.lit(key_column).alias("key_column"), *AUDIT_COLUMNS[2:])
 
 
 def source_key_audit(tables: dict[str, DataFrame],

@@ -165,6 +165,33 @@ def freshness_report(datasets: DataFrame, edges: DataFrame, refresh_log: DataFra
                          "fresh_deps", status.alias("status"))
 
 
+def stale_dependency_chains(datasets: DataFrame, edges: DataFrame, refresh_log: DataFrame,
+                            as_of: dt.datetime) -> DataFrame:
+    """For each table that waits at ``as_of``, the stored dependencies that hold it back.
+
+    A dependency holds a table back until it is refreshed in the table's current
+    period. ``seconds_behind`` tells how long before the start of that period its last
+    refresh was; it is NULL without a refresh or without a period.
+    """
+    micros = F.lit(1_000_000)
+    waiting = freshness_report(datasets, edges, refresh_log, as_of).where("status = 'waiting'").select("dataset_id")
+    as_of_seconds = F.lit((as_of - EPOCH) // dt.timedelta(seconds=1))
+    periods = datasets.join(waiting, "dataset_id", "left_semi").select(
+        "dataset_id", (as_of_seconds - F.pmod(as_of_seconds, "period_seconds")).alias("start"))
+    latest = (refresh_log.where(F.col("finished_at") <= F.lit(as_of).cast("timestamp_ntz"))
+              .groupBy(F.col("dataset_id").alias("dependency_id"))
+              .agg(F.max("finished_at").alias("last_refreshed_at")))
+    behind = F.col("start") * micros - epoch_micros(F.col("last_refreshed_at"))
+    no_time = F.lit(0)
+    return (stored_dependencies(edges, datasets).join(periods, "dataset_id")
+            .join(latest, "dependency_id", "left")
+            .withColumn("behind", behind).where("behind is null or behind > 0")
+            .select("dataset_id", "dependency_id",
+                    (F.lit(EPOCH).cast("timestamp_ntz")
+                     + F.make_dt_interval(no_time, no_time, no_time, F.col("start"))).alias("period_start"),
+                    "last_refreshed_at", F.floor(F.col("behind") / micros).cast("long").alias("seconds_behind")))
+
+
 def graph_nodes(edges: DataFrame, datasets: DataFrame | None = None) -> DataFrame:
     parts = [edges.select("dataset_id"), edges.select(F.col("parent_id").alias("dataset_id"))]
     if datasets is not None:
@@ -209,50 +236,82 @@ def refresh_waves(edges: DataFrame, datasets: DataFrame) -> DataFrame:
     return nodes.join(placed, "dataset_id", "left").select("dataset_id", F.col("wave").cast("int"))
 
 
-def dependency_cycles(edges: DataFrame, lineage: DataFrame | None = None) -> DataFrame:
-    """Datasets on dependency cycles, grouped by strongly connected component.
+def _without_dead_ends(edges: DataFrame) -> DataFrame:
+    """Drop edges at datasets without parents or without dependents until none is left.
 
-    A node is on a cycle when it is its own ancestor. An edge lies inside a
-    component when its parent also reaches its child; components are then
-    the connected parts of those inner edges, found by propagating the
-    smallest id (binary string order), with pointer jumping, until no label
-    changes. No pairs of component members are ever formed.
+    Such datasets lie on no cycle. A graph without cycles is empty after half as
+    many passes as its longest chain has edges.
     """
-    lineage = lineage if lineage is not None else upstream_lineage(edges)
-    on_cycle = _cut(lineage.where(F.col("dataset_id") == F.col("ancestor_id"))
-                    .select("dataset_id").distinct())
-    e = distinct_edges(edges)
-    inner = (e.alias("e")
-             .join(lineage.alias("l"),
-                   (F.col("e.parent_id") == F.col("l.dataset_id"))
-                   & (F.col("e.dataset_id") == F.col("l.ancestor_id")), "left_semi")
-             .where(F.col("dataset_id") != F.col("parent_id")))
-    links = _cut(inner.select(F.col("dataset_id").alias("a"), F.col("parent_id").alias("b"))
-                 .unionByName(inner.select(F.col("parent_id").alias("a"), F.col("dataset_id").alias("b")))
-                 .distinct())
-    labels = _cut(on_cycle.select("dataset_id", F.col("dataset_id").alias("label"),
-                                  F.col("dataset_id").alias("label_was")))
-    while True:
-        offered = (links.join(labels.select(F.col("dataset_id").alias("b"), F.col("label").alias("offer")), "b")
-                   .groupBy(F.col("a").alias("dataset_id")).agg(F.min("offer").alias("offer")))
-        stepped = labels.join(offered, "dataset_id", "left").select(
-            "dataset_id", F.least("label", F.coalesce("offer", "label")).alias("label"), "label_was")
-        # pointer jumping: also take the label of the label, which lies in the
-        # same component, so long cycles settle in a logarithmic number of rounds
-        jumped = (stepped.alias("s")
-                  .join(stepped.select(F.col("dataset_id").alias("_node"), F.col("label").alias("_via")),
-                        F.col("s.label") == F.col("_node"), "left")
-                  .select("dataset_id", F.least("label", F.coalesce("_via", "label")).alias("label"),
-                          "label_was"))
-        updated = _cut(jumped.select("dataset_id", "label",
-                                     (F.col("label") != F.col("label_was")).alias("changed")))
-        if updated.where(F.col("changed")).isEmpty():
+    edges = _cut(edges)
+    left = edges.count()
+    while left:
+        kept = _cut(edges
+                    .join(edges.select(F.col("dataset_id").alias("parent_id")), "parent_id", "left_semi")
+                    .join(edges.select(F.col("parent_id").alias("dataset_id")), "dataset_id", "left_semi"))
+        was, left, edges = left, kept.count(), kept
+        if left == was:
             break
-        labels = updated.select("dataset_id", "label", F.col("label").alias("label_was"))
-    labels = updated.select("dataset_id", "label")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        "dataset_id", F.col("label").alias("cycle_group"), F.col("group_size").cast("long"))
+    return edges
+
+
+def _first_reached(edges: DataFrame, start: str, end: str) -> DataFrame:
+    """The first ``(node, label)`` that each node reaches from ``start`` to ``end``, itself included.
+
+    First is meant by the hash of the ids, which keeps labels from creeping along a
+    long cycle one step a round. Each round also takes the label of the label, since
+    what that node reaches is reached as well.
+    """
+    own = F.struct(F.xxhash64("node").alias("hash"), F.col("node").alias("id"))
+    labels = _cut(edges.select(F.col(start).alias("node")).union(edges.select(end)).distinct()
+                  .withColumn("label", own))
+    while True:
+        offers = (edges.join(labels.select(F.col("node").alias(end), "label"), end)
+                  .groupBy(F.col(start).alias("node")).agg(F.min("label").alias("offer")))
+        stepped = (labels.join(offers, "node", "left")
+                   .select("node", F.col("label").alias("was"), F.least("label", "offer").alias("label")))
+        further = labels.select(F.col("node").alias("via"), F.col("label").alias("beyond"))
+        moved = _cut(stepped.join(further, F.col("label.id") == F.col("via"))
+                     .select("node", "was", F.least("label", "beyond").alias("label")))
+        labels = moved.select("node", "label")
+        if moved.where("label != was").isEmpty():
+            return labels
+
+
+def dependency_cycles(edges: DataFrame) -> DataFrame:
+    """Datasets on dependency cycles, grouped by cycle (strongly connected component).
+
+    After dropping dead ends, every dataset is labelled with the first one that it
+    reaches through parents, and, among those of one label, with the first one that
+    reaches it. Where both agree, the dataset and its label reach each other, which
+    makes a group. The rest goes round again. No pairs of ancestors are formed.
+    """
+    edges = distinct_edges(edges)
+    loops = _cut(edges.where("dataset_id = parent_id").select("dataset_id"))
+    rest = _without_dead_ends(edges.where("dataset_id != parent_id"))
+    groups = []
+    while not rest.isEmpty():
+        reached = _first_reached(rest, "dataset_id", "parent_id")
+        alike = _cut(_within(rest, reached))
+        reaching = _first_reached(alike, "parent_id", "dataset_id")
+        both = _cut(reached.join(reaching.withColumnRenamed("label", "back"), "node"))
+        sizes = (both.where("label = back").groupBy("label")
+                 .agg(F.min("node").alias("cycle_group"), F.count(F.lit(1)).alias("group_size"))
+                 .where("group_size > 1"))
+        groups.append(_cut(both.where("label = back").join(sizes, "label")
+                           .select(F.col("node").alias("dataset_id"), "cycle_group", "group_size")))
+        open_nodes = both.where("label != back").select("node", F.struct("label", "back").alias("label"))
+        rest = _without_dead_ends(_within(alike, open_nodes))
+    for group in groups:
+        loops = loops.join(group, "dataset_id", "left_anti")
+    alone = loops.select("dataset_id", F.col("dataset_id").alias("cycle_group"), F.lit(1).cast("long").alias("group_size"))
+    return _union_all([alone, *groups])
+
+
+def _within(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The edges whose two ends have the same label."""
+    return (edges.join(labels.select(F.col("node").alias("dataset_id"), F.col("label").alias("one")), "dataset_id")
+            .join(labels.select(F.col("node").alias("parent_id"), F.col("label").alias("other")), "parent_id")
+            .where("one = other").select("dataset_id", "parent_id"))
 
 
 def refresh_cadence_report(datasets: DataFrame, refresh_log: DataFrame,

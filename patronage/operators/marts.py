@@ -73,6 +73,25 @@ def customer_segments(customer_orders_df: DataFrame) -> DataFrame:
     )
 
 
+def customer_360(customer_orders_df: DataFrame, lifetime_value: DataFrame, web_sessions: DataFrame) -> DataFrame:
+    """Order totals, segment, lifetime-value tier and web activity of every customer, side by side.
+
+    Takes the three marts. Customers without orders have no score or tier, those
+    without web events have zeros. Web activity belongs to the id, so records that
+    share an id show the same figures.
+    """
+    scores = lifetime_value.select(*[F.col(k).alias(f"_{k}") for k in CUSTOMER_KEY], "clv_score", "clv_tier")
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in CUSTOMER_KEY]
+    activity = web_sessions.select("customer_id", "event_count", "page_views", "add_to_carts", "purchases", "converted")
+    return (customer_orders_df.join(scores, same, "left").join(activity, "customer_id", "left")
+            .select(*CUSTOMER_KEY, "total_orders", "total_revenue",
+                    segment("total_revenue").alias("customer_segment"),
+                    purchase_frequency("total_orders").alias("purchase_frequency"), "clv_score", "clv_tier",
+                    *[F.coalesce(c, F.lit(0)).alias(c)
+                      for c in ["event_count", "page_views", "add_to_carts", "purchases"]],
+                    F.coalesce("converted", F.lit(False)).alias("converted")))
+
+
 def _summary_measures() -> list:
     total = F.sum("order_amount")
     measures = [

@@ -39,6 +39,22 @@ PATTERN_COLUMNS = CUSTOMER_KEY + [
 
 COMPLETED = "completed"
 
+#: An account with more than one in this many orders is split into parts of about that size.
+LARGEST_SHARE = 1000
+
+
+def busy_accounts(orders: DataFrame) -> DataFrame:
+    """Accounts that hold a large share of all orders, and into how many parts to split each.
+
+    At most ``LARGEST_SHARE`` accounts can exceed that share, so the result is always
+    small. The counts come from a frequent-items sketch; they only balance the work.
+    """
+    counted = orders.where(F.col("customer_id").isNotNull()).agg(
+        F.expr(f"approx_top_k(customer_id, {LARGEST_SHARE})").alias("top"), F.count(F.lit(1)).alias("orders"))
+    parts = F.ceil(F.col("count") * LARGEST_SHARE / F.col("orders")).cast("int")
+    return (counted.select("orders", F.inline("top"))
+            .select(F.col("item").alias("customer_id"), parts.alias("parts")).where("parts > 1"))
+
 
 def int_customer_order_details(customers: DataFrame, orders: DataFrame,
                                demographics: DataFrame) -> DataFrame:
@@ -47,10 +63,19 @@ def int_customer_order_details(customers: DataFrame, orders: DataFrame,
     ``customers``, ``orders`` and ``demographics`` are the staged tables.
     Customers without orders and orders without a known customer are absent;
     a missing demographic record leaves its four columns NULL.
+
+    Orders of busy accounts are dealt over several parts, and the customer rows of
+    those accounts repeated for each part, so no task gets all orders of one account.
     """
-    c, o, d = customers.alias("c"), orders.alias("o"), demographics.alias("d")
-    joined = (c.join(o, F.col("c.customer_id") == F.col("o.customer_id"), "inner")
-              .join(d, F.col("c.customer_id") == F.col("d.customer_id"), "left"))
+    busy = F.broadcast(busy_accounts(orders))
+    parts = F.coalesce("parts", F.lit(1))
+    o = (orders.join(busy, "customer_id", "left")
+         .withColumn("part", F.pmod(F.monotonically_increasing_id(), parts).cast("int")).alias("o"))
+    c = (customers.join(busy, "customer_id", "left")
+         .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).alias("c"))
+    d = demographics.alias("d")
+    joined = (c.join(d, F.col("c.customer_id") == F.col("d.customer_id"), "left")
+              .join(o, (F.col("c.customer_id") == F.col("o.customer_id")) & (F.col("c.part") == F.col("o.part"))))
     return joined.select(
         *[F.col(f"c.{k}") for k in CUSTOMER_KEY],
         F.col("d.country"), F.col("d.region"), F.col("d.age_group"), F.col("d.household_income"),

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 # Event types counted by the funnel roll-up (exact, case-sensitive):
 # output column and event_type label.
 FUNNEL_EVENTS = [("page_views", "page_view"), ("add_to_carts", "add_to_cart"), ("purchases", "purchase")]
 
+#: A visit ends when its customer does nothing for longer than this many minutes.
+VISIT_GAP_MINUTES = 30
+
 SESSION_COLUMNS = ["customer_id", "session_start", "session_end", "event_count",
                    "page_views", "add_to_carts", "purchases", "converted"]
 
@@ -63,3 +67,50 @@ def daily_web_funnel(web_events: DataFrame) -> DataFrame:
         F.count_if(known).alias("visitors"),
         F.count_if(known & (F.col("_purchases") > 0)).alias("converting_customers"),
     )
+
+
+def web_visit_sessions(web_events: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> DataFrame:
+    """Each customer's events split into visits wherever more than ``gap_minutes`` pass without one.
+
+    ``web_events`` is the staged event table; events without a customer or a time are
+    left out. Events of one clock slot as long as the gap always belong to one visit,
+    so they are added up first: a very active account then has one row a slot to put in
+    order, however many events it sends.
+    """
+    gap = gap_minutes * 60
+    at = F.col("event_timestamp")
+    slot = F.struct(at.cast("date").alias("day"),
+                    F.floor((F.hour(at) * 3600 + F.minute(at) * 60 + F.second(at)) / gap).alias("number"))
+    slots = (web_events.where(F.col("customer_id").isNotNull() & at.isNotNull())
+             .groupBy("customer_id", slot.alias("slot"))
+             .agg(F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("events"),
+                  *[F.count_if(F.col("event_type") == F.lit(label)).alias(name) for name, label in FUNNEL_EVENTS]))
+    in_order = Window.partitionBy("customer_id").orderBy("first")
+    pause = F.col("first") - F.lag("last").over(in_order)
+    begins = (pause > F.make_dt_interval(mins=F.lit(gap_minutes))).cast("int")
+    visits = (slots.withColumn("begins", F.coalesce(begins, F.lit(0)))
+              .withColumn("visit", F.sum("begins").over(in_order))
+              .groupBy("customer_id", "visit")
+              .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+                   F.sum("events").alias("event_count"), *[F.sum(name).alias(name) for name, _ in FUNNEL_EVENTS]))
+    return visits.select(*SESSION_COLUMNS[:-1], (F.col("purchases") > 0).alias("converted"))
+
+
+def product_web_demand(products: DataFrame, web_events: DataFrame) -> DataFrame:
+    """Page views, cart additions and distinct visitors of each product's page.
+
+    ``products`` and ``web_events`` are staged tables. The page of product 12 is
+    ``/products/12``, with or without a query string. Products without events have
+    zeros. Of a product's listings, the first by name and category gives both.
+    """
+    page = F.regexp_extract("page_url", r"(?s)^/products/(0|[1-9][0-9]*)(?:\?.*)?\z", 1)
+    counted = [(name, label) for name, label in FUNNEL_EVENTS if name != "purchases"]
+    visitors = (web_events.withColumn("page", page).where("page != ''").groupBy("page", "customer_id")
+                .agg(*[F.count_if(F.col("event_type") == F.lit(label)).alias(name) for name, label in counted]))
+    demand = visitors.groupBy("page").agg(*[F.sum(name).alias(name) for name, _ in counted],
+                                          F.count("customer_id").alias("visitors"))
+    listed = (products.groupBy("product_id").agg(F.min(F.struct("product_name", "category")).alias("listing"))
+              .withColumn("page", F.col("product_id").cast("string")))
+    return listed.join(demand, "page", "left").select(
+        "product_id", "listing.product_name", "listing.category",
+        *[F.coalesce(name, F.lit(0)).alias(name) for name in ["page_views", "add_to_carts", "visitors"]])

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.operators import audit, catalog, marts, staging, web
+from patronage.operators import audit, buyers, catalog, marts, scoring, staging, web
 from patronage.plans.pipeline import (
     ALL_INPUTS,
     CUSTOMER_INPUTS,
@@ -25,6 +25,8 @@ from patronage.sources import Warehouse, read_source
 DEFAULT_DATABASE = "analytics"
 # Namespace of the stored source tables written by the external-source load.
 EXTERNAL_DATABASE = "external"
+# Ends of the two quarters that the tier migration compares unless told otherwise.
+QUARTER_ENDS = (dt.date(2024, 9, 30), dt.date(2024, 12, 31))
 
 
 def _pipeline(spark: SparkSession, source_dir: str, database: str,
@@ -95,6 +97,40 @@ def daily_web_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     return web.daily_web_funnel(stg_web_events(spark, source_dir))
 
 
+def product_web_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Page views, cart additions and visitors per catalog product."""
+    return web.product_web_demand(stg_products(spark, source_dir), stg_web_events(spark, source_dir))
+
+
+def clv_tier_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers per lifetime-value tier by demographic country and age group."""
+    mart = scoring.customer_lifetime_value(int_customer_scoring(spark, source_dir))
+    return buyers.clv_tier_by_country(mart, stg_customer_demographics(spark, source_dir))
+
+
+def clv_tier_migration(spark: SparkSession, source_dir: str, *, from_date: dt.date = QUARTER_ENDS[0],
+                       to_date: dt.date = QUARTER_ENDS[1]) -> DataFrame:
+    """Buyers who moved between lifetime-value tiers from one date to another, and their spending."""
+    return buyers.clv_tier_migration(stg_customers(spark, source_dir), stg_orders(spark, source_dir),
+                                     stg_customer_demographics(spark, source_dir), from_date, to_date)
+
+
+def clv_revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and money lost, counted once or counted repeatedly by the lifetime-value mart."""
+    return buyers.clv_revenue_reconciliation(stg_customers(spark, source_dir), stg_orders(spark, source_dir),
+                                             stg_customer_demographics(spark, source_dir))
+
+
+def repeat_purchase_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median and longest days between a buyer's consecutive order dates."""
+    return buyers.repeat_purchase_intervals(stg_customers(spark, source_dir), stg_orders(spark, source_dir))
+
+
+def signup_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each signup month's customers who order in each later (or earlier) month."""
+    return buyers.signup_cohort_retention(stg_customers(spark, source_dir), stg_orders(spark, source_dir))
+
+
 # -- stored tables -----------------------------------------------------------------
 
 def stg_customers_enriched(spark: SparkSession, source_dir: str, *, database: str = DEFAULT_DATABASE,
@@ -174,6 +210,26 @@ def stg_customer_web_activity(spark: SparkSession, source_dir: str, *,
     return p.warehouse.publish_view(view, "stg_customer_web_activity")
 
 
+def web_visit_sessions(spark: SparkSession, source_dir: str, *,
+                       database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Store the web visits: each customer's events split at 30 minutes of inactivity."""
+    p = _pipeline(spark, source_dir, database)
+    p.build_web_visit_sessions()
+    return p.stored("web_visit_sessions")
+
+
+def customer_360(spark: SparkSession, source_dir: str, *, database: str = DEFAULT_DATABASE,
+                 as_of: dt.date | str | None = REPORTING_DATE) -> DataFrame:
+    """Store the customer profile: orders, segment, lifetime-value tier and web activity."""
+    p = _pipeline(spark, source_dir, database, as_of)
+    p.build_stg_customers_enriched()
+    p.build_customer_orders()
+    p.build_customer_lifetime_value()
+    p.build_enriched_web_sessions()
+    p.build_customer_360()
+    return p.stored("customer_360")
+
+
 # -- scheduled jobs -------------------------------------------------------------
 
 def clv_full_lineage(spark: SparkSession, source_dir: str, *,

@@ -37,6 +37,14 @@ def freshness_report(spark: SparkSession, source_dir: str, *,
                                     read_source(spark, source_dir, "refresh_log"), as_of)
 
 
+def stale_dependency_chains(spark: SparkSession, source_dir: str, *,
+                            as_of: dt.datetime = FRESHNESS_AS_OF) -> DataFrame:
+    """The dependencies that hold back each waiting table, and how far behind they are."""
+    return lineage.stale_dependency_chains(read_source(spark, source_dir, "datasets"),
+                                           read_source(spark, source_dir, "edges"),
+                                           read_source(spark, source_dir, "refresh_log"), as_of)
+
+
 def refresh_waves(spark: SparkSession, source_dir: str) -> DataFrame:
     """A refresh wave per dataset so that every dataset follows all its ancestors."""
     return lineage.refresh_waves(read_source(spark, source_dir, "edges"),

@@ -140,6 +140,15 @@ class AnalyticsPipeline:
     def build_enriched_web_sessions(self) -> int:
         return self._write(web.enriched_web_sessions(self.stg_web_events()), "enriched_web_sessions")
 
+    def build_web_visit_sessions(self) -> int:
+        return self._write(web.web_visit_sessions(self.stg_web_events()), "web_visit_sessions")
+
+    def build_customer_360(self) -> int:
+        """The customer profile, from the three marts that it puts side by side."""
+        profile = marts.customer_360(*[self.warehouse.read(name) for name in
+                                       ["customer_orders", "customer_lifetime_value", "enriched_web_sessions"]])
+        return self._write(profile, "customer_360")
+
     # -- results ---------------------------------------------------------------
     def stored(self, name: str) -> DataFrame:
         df = self.warehouse.read(name)

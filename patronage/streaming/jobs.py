@@ -259,6 +259,15 @@ def stream_customer_orders(spark: SparkSession, source_dir: str, *, database: st
         upkeep.result)
 
 
+def start_customer_segments(spark: SparkSession, source_dir: str, checkpoint_location: str, *,
+                            database: str = DEFAULT_DATABASE, as_of: dt.date | str | None = REPORTING_DATE,
+                            processing_time: str | None = "1 minute",
+                            compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
+    upkeep = CustomerSegmentsUpkeep(Warehouse(spark, database), as_of=as_of)
+    return _start_upkeep(spark, source_dir, "raw_orders", _customer_orders_apply(spark, source_dir, upkeep),
+                         checkpoint_location, processing_time, "customer_segments", upkeep.compact, compact_every)
+
+
 def stream_customer_segments(spark: SparkSession, source_dir: str, *, database: str = DEFAULT_DATABASE,
                              as_of: dt.date | str | None = REPORTING_DATE,
                              checkpoint_location: str | None = None,
@@ -304,6 +313,21 @@ def stream_customer_lifetime_value(spark: SparkSession, source_dir: str, *, data
         upkeep.result)
 
 
+def _rebuild_report(warehouse: Warehouse, upkeep: CustomerLifetimeValueUpkeep) -> None:
+    warehouse.write(scoring_report_from_mart(upkeep.result()), "customer_scoring_report")
+
+
+def start_scoring_report(spark: SparkSession, source_dir: str, checkpoint_location: str, *,
+                         database: str = DEFAULT_DATABASE,
+                         processing_time: str | None = "1 minute",
+                         compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
+    warehouse = Warehouse(spark, database)
+    upkeep = CustomerLifetimeValueUpkeep(warehouse)
+    apply = _clv_apply(spark, source_dir, upkeep, lambda: _rebuild_report(warehouse, upkeep))
+    return _start_upkeep(spark, source_dir, "raw_orders", apply, checkpoint_location, processing_time,
+                         "scoring_report", upkeep.compact, compact_every)
+
+
 def stream_scoring_report(spark: SparkSession, source_dir: str, *, database: str = DEFAULT_DATABASE,
                           checkpoint_location: str | None = None,
                           new_stream: bool | None = None) -> DataFrame:
@@ -311,14 +335,11 @@ def stream_scoring_report(spark: SparkSession, source_dir: str, *, database: str
     warehouse = Warehouse(spark, database)
     upkeep = CustomerLifetimeValueUpkeep(warehouse)
 
-    def rebuild_report() -> None:
-        warehouse.write(scoring_report_from_mart(upkeep.result()), "customer_scoring_report")
-
-    apply = _clv_apply(spark, source_dir, upkeep, rebuild_report)
+    apply = _clv_apply(spark, source_dir, upkeep, lambda: _rebuild_report(warehouse, upkeep))
 
     def reset() -> None:
         upkeep.reset()
-        rebuild_report()
+        _rebuild_report(warehouse, upkeep)
 
     def result() -> DataFrame:
         return marts_sorted_report(warehouse.read("customer_scoring_report"))
