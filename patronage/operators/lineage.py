@@ -11,6 +11,7 @@ rounds. A round that finds nothing ends the walk, so cycles terminate.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,18 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _store(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    For loops of many joins: unlike a checkpoint, a file carries over none of the
+    conditions that Spark has inferred, which would double from round to round, and it
+    tells its size, so that small graphs join without a shuffle.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/graph-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def distinct_edges(edges: DataFrame) -> DataFrame:
     return edges.select("dataset_id", "parent_id").distinct()
 
@@ -242,10 +255,10 @@ def _without_dead_ends(edges: DataFrame) -> DataFrame:
     Such datasets lie on no cycle. A graph without cycles is empty after half as
     many passes as its longest chain has edges.
     """
-    edges = _cut(edges)
+    edges = _store(edges)
     left = edges.count()
     while left:
-        kept = _cut(edges
+        kept = _store(edges
                     .join(edges.select(F.col("dataset_id").alias("parent_id")), "parent_id", "left_semi")
                     .join(edges.select(F.col("parent_id").alias("dataset_id")), "dataset_id", "left_semi"))
         was, left, edges = left, kept.count(), kept
@@ -262,7 +275,7 @@ def _first_reached(edges: DataFrame, start: str, end: str) -> DataFrame:
     what that node reaches is reached as well.
     """
     own = F.struct(F.xxhash64("node").alias("hash"), F.col("node").alias("id"))
-    labels = _cut(edges.select(F.col(start).alias("node")).union(edges.select(end)).distinct()
+    labels = _store(edges.select(F.col(start).alias("node")).union(edges.select(end)).distinct()
                   .withColumn("label", own))
     while True:
         offers = (edges.join(labels.select(F.col("node").alias(end), "label"), end)
@@ -270,7 +283,7 @@ def _first_reached(edges: DataFrame, start: str, end: str) -> DataFrame:
         stepped = (labels.join(offers, "node", "left")
                    .select("node", F.col("label").alias("was"), F.least("label", "offer").alias("label")))
         further = labels.select(F.col("node").alias("via"), F.col("label").alias("beyond"))
-        moved = _cut(stepped.join(further, F.col("label.id") == F.col("via"))
+        moved = _store(stepped.join(further, F.col("label.id") == F.col("via"))
                      .select("node", "was", F.least("label", "beyond").alias("label")))
         labels = moved.select("node", "label")
         if moved.where("label != was").isEmpty():
@@ -286,18 +299,18 @@ def dependency_cycles(edges: DataFrame) -> DataFrame:
     makes a group. The rest goes round again. No pairs of ancestors are formed.
     """
     edges = distinct_edges(edges)
-    loops = _cut(edges.where("dataset_id = parent_id").select("dataset_id"))
+    loops = _store(edges.where("dataset_id = parent_id").select("dataset_id"))
     rest = _without_dead_ends(edges.where("dataset_id != parent_id"))
     groups = []
     while not rest.isEmpty():
         reached = _first_reached(rest, "dataset_id", "parent_id")
-        alike = _cut(_within(rest, reached))
+        alike = _store(_within(rest, reached))
         reaching = _first_reached(alike, "parent_id", "dataset_id")
-        both = _cut(reached.join(reaching.withColumnRenamed("label", "back"), "node"))
+        both = _store(reached.join(reaching.withColumnRenamed("label", "back"), "node"))
         sizes = (both.where("label = back").groupBy("label")
                  .agg(F.min("node").alias("cycle_group"), F.count(F.lit(1)).alias("group_size"))
                  .where("group_size > 1"))
-        groups.append(_cut(both.where("label = back").join(sizes, "label")
+        groups.append(_store(both.where("label = back").join(sizes, "label")
                            .select(F.col("node").alias("dataset_id"), "cycle_group", "group_size")))
         open_nodes = both.where("label != back").select("node", F.struct("label", "back").alias("label"))
         rest = _without_dead_ends(_within(alike, open_nodes))
