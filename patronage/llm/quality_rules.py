@@ -3,8 +3,9 @@
 Each rule looks at one statistic of a text and votes "good", "bad" or abstains.
 Expectation-maximisation over the votes of all documents estimates how often
 each rule votes which way on good and on bad text, without any labels; the
-votes of a document then give the posterior probability that it is good. A
-single failed rule thus no longer removes a document that all others favour.
+votes of a document then give the posterior probability that it is good. A rule
+that good text often fails too (verses and lists repeat themselves) thus no longer
+removes a document that all others favour; markup symbols still do.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ GOOD, BAD, ABSTAIN = 1, 2, 0
 #: expectation weighs against the votes seen, as a share of the documents.
 PRIOR_OBJECTIONS = np.array([0.002, 0.25])
 PRIOR_WEIGHT = 2.0
+#: The same for rules that good text fails more often.
+LENIENT_OBJECTIONS = {"repeats": np.array([0.05, 0.25]), "duplicate_lines": np.array([0.05, 0.25])}
 
 
 def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -97,18 +100,25 @@ RULES: dict[str, Callable[[], Column]] = {
 }
 
 
-def fit_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
+def expected_objections() -> np.ndarray:
+    """How often each of ``RULES`` is expected to object to good and to bad text."""
+    return np.array([LENIENT_OBJECTIONS.get(name, PRIOR_OBJECTIONS) for name in RULES])
+
+
+def fit_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 200,
+              expected: np.ndarray = PRIOR_OBJECTIONS) -> np.ndarray:
     """Posterior probability of "good" for each distinct row of votes.
 
     ``votes`` (patterns x rules) with how many documents cast each. The model
     takes the rules as independent given the quality, and an abstention as no
     evidence. Its only parameters are how often each rule objects to good and to
-    bad text; ``PRIOR_OBJECTIONS``, weighted as a share of all documents, keeps
-    "good" and "bad" from swapping their meaning while these rates are fitted.
+    bad text; the ``expected`` rates (a pair, or one per rule), weighted as a share of
+    all documents, keep "good" and "bad" from swapping their meaning while these
+    rates are fitted.
     """
     votes, counts = np.atleast_2d(votes), counts.astype(float)
     objects, agrees = votes == BAD, votes == GOOD
-    rates = np.tile(PRIOR_OBJECTIONS, (votes.shape[1], 1))
+    rates = expected = np.broadcast_to(expected, (votes.shape[1], 2))
     strength, share_good = PRIOR_WEIGHT * counts.sum(), 0.8
     posterior = np.zeros(len(votes))
     for _ in range(rounds):
@@ -120,7 +130,7 @@ def fit_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.nd
         weights = np.stack([posterior, 1 - posterior]) * counts
         share_good = (weights[0].sum() + 0.8 * strength) / (counts.sum() + strength)
         against, cast = weights @ objects, weights @ (objects | agrees)
-        rates = ((against + strength * PRIOR_OBJECTIONS[:, None]) / (cast + strength)).T
+        rates = ((against + strength * expected.T) / (cast + strength)).T
     return posterior
 
 
@@ -140,7 +150,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     patterns = measured.groupBy("votes").count().collect()  # at most 3 ** rules rows
     if patterns:
         posterior = fit_votes(np.array([[int(v) for v in row[0]] for row in patterns]),
-                              np.array([row[1] for row in patterns]))
+                              np.array([row[1] for row in patterns]), expected=expected_objections())
         known = [(row[0], float(p)) for row, p in zip(patterns, posterior, strict=True)]
     else:
         known = []

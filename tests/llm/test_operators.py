@@ -59,6 +59,19 @@ def test_votes_separate_good_from_bad():
     assert good[0] > 0.9 > good[3] > 0.5 > good[1] > good[2]
 
 
+def test_four_approvals_outvote_repetition_but_not_symbols(spark):
+    rng = random.Random(5)
+    # Invented texts: plain ones, one with a refrain, one full of markup.
+    plain = [" ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(80)) for _ in range(60)]
+    refrain = " ".join([plain[0], *plain[1].split()[:12], *plain[1].split()[:12]])
+    texts = [*plain, refrain, plain[2] + " " + "#" * 12]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: (row.votes, row.kept) for row in quality_rules.judge_quality(docs).collect()}
+    assert found[60] == ("11211", True)
+    assert found[61] == ("21111", False)
+    assert all(found[k] == ("11111", True) for k in range(60))
+
+
 @pytest.mark.parametrize("tile", [20_000, 2])
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, tile):
     monkeypatch.setattr(jaccard_join, "TILE_SETS", tile)
