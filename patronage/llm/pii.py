@@ -87,10 +87,9 @@ def loose_spans(text: str, settled: list[tuple[int, int, int]]) -> list[tuple[in
     """(kind, start, end) of look-alikes that overlap no settled span nor each other."""
     found = [(0, *match.span()) for match in _spelled.finditer(text)] if "at)" in text or "at]" in text else []
     for match in _digits.finditer(text):
-        if match.end() - match.start() >= 10:
-            if 13 <= len(_digits_of(match.group())) <= 19:
-                found.append((2, *match.span()))
-            found += [(3, *near.span()) for near in _local_phone.finditer(text, max(0, match.start() - 7), match.end() + 1)]
+        if match.end() - match.start() >= 13 and 13 <= len(_digits_of(match.group())) <= 19:
+            found.append((2, *match.span()))
+    found += [(3, *match.span()) for match in _local_phone.finditer(text)]
     taken = sorted((start, end) for _, start, end in settled)
     kept = []
     for kind, start, end in sorted(found, key=lambda span: (span[1], -span[2])):

@@ -186,6 +186,17 @@ def test_personal_data_is_found_and_redacted(spark):
     assert pii.SpanClassifier({}).redact(text).count("[") == 4
 
 
+def test_phone_numbers_without_country_code(spark):
+    # Invented numbers.
+    texts = ["please call (555) 010-0123 today", "please call 555.010.0123 today", "please call 555-010-0123 today"]
+    for text in texts:
+        found = pii.loose_spans(text, pii.settled_spans(text))
+        assert [(kind, text[start:end]) for kind, start, end in found] == [(3, text[12:-6])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    redacted = docs.select(pii.redacted(pii.fit_span_classifier(docs), F.col("text"))).collect()
+    assert {row[0] for row in redacted} == {"please call [phone] today"}
+
+
 def test_main_text_of_pages(spark):
     page = ('<head><title>T</title></head><nav><ul><li><a href="/">Home</a></li><li><a href="/b">More</a></li></ul></nav>'
             '<article><h1>A title</h1><p>Some  text &amp; more\nof it, long enough to matter.<p>Another one, with words.'
