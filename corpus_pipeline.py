@@ -37,17 +37,19 @@ def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 def distinct_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each near-duplicate group, that with the smallest id.
 
-    Of rows that repeat an id one stays; rows without an id belong to no group
-    that could name them and all stay.
+    Rows are told apart by a number of their own, so ids may repeat or be missing:
+    only copies go. A row without an id stays only if no copy of it has one.
     """
-    groups = jaccard_join.near_duplicate_groups(docs).where("doc_id is not null")
-    marked = (groups.groupBy("doc_id")
-              .agg(F.count("*").alias("rows"), F.max(F.expr("doc_id != component_id")).alias("surplus"))
-              .where("surplus or rows > 1").checkpoint())
-    uncertain = may_hold(marked, "doc_id")(F.col("doc_id"))  # most texts need not be shuffled for the join
-    checked = (docs.where(uncertain).join(marked.where("surplus"), "doc_id", "left_anti")
-               .dropDuplicates(["doc_id"]).select(docs.columns))
-    return docs.where(~uncertain).union(checked)
+    path = f"{checkpoint_dir(spark).rstrip('/')}/numbered-{uuid.uuid4().hex}"
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")).write.parquet(path)
+    numbered = spark.read.parquet(path)  # written, so that a row keeps its number whenever it is read
+    place = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
+    groups = jaccard_join.near_duplicate_groups(
+        numbered.select(place.alias("place"), F.col("doc.text").alias("text")), id_col="place")
+    surplus = groups.where("place.row != component_id.row").select("place.row").checkpoint()
+    uncertain = may_hold(surplus, "row")(F.col("row"))  # most texts need not be shuffled for the join
+    checked = numbered.where(uncertain).join(surplus, "row", "left_anti")
+    return numbered.where(~uncertain).select("doc.*").union(checked.select("doc.*"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from patronage.llm.components import connected_components
 from patronage.llm.texts import slices
@@ -323,11 +324,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     checkpoint_dir(spark)
     blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     picked = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    id_type = picked.schema["id"].dataType
+    kind = picked.schema["id"].dataType.simpleString()
+    id_type = StructType.fromDDL(f"id {kind}")["id"].dataType  # of a struct id, all fields may be NULL
     id_field = pa.field("id", to_arrow_type(id_type))
     pack, _ = _incidence(id_field, blocks)
     count, _ = _count_blocks(id_field)
-    kind = id_type.simpleString()
     counted = (picked
                .mapInArrow(pack, f"block int, id {kind}, key long, size long, ids binary, keys binary, counts binary")
                .repartitionById(blocks, F.pmod("block", F.lit(blocks)).cast("int"))
