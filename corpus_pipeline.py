@@ -23,10 +23,15 @@ LEAST_CERTAINTY = 0.2
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents in a recognisable language; texts that are NULL or have no letter go."""
+    """Documents in a recognisable language; texts that are NULL or have no letter go.
+
+    If no document tells its language, there is none to recognise and all texts with letters stay.
+    """
     model = spark.sparkContext.broadcast(language_id.LanguageModel(language_id.language_sample(docs)))
 
     def recognised(texts: list[str | None]) -> list[bool]:
+        if not model.value.names:
+            return [bool(language_id.words_of(text)) for text in texts]
         found = model.value.label(texts)
         return [lang != language_id.UNDETERMINED and score >= LEAST_CERTAINTY
                 for lang, score in zip(found["lang_pred"], found["score"], strict=True)]

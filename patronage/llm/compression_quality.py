@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from patronage.llm.texts import learnable, map_texts
 
-#: Labelled texts learned from, per class, and the longest of them in bytes.
+#: Labelled texts learned from, per class, and the characters read of each.
 SAMPLE_TEXTS = 2000
-SAMPLE_BYTES = 20_000
+SAMPLE_SIZE = 20_000
 DICTIONARY_BYTES = 64_000
 #: Texts are compressed in blocks, so that a dictionary counts for every part of a long text.
 BLOCK_BYTES = 500
@@ -29,8 +29,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                     label_col: str = "quality", texts: int = SAMPLE_TEXTS) -> list[tuple[bytes, int]]:
     """Up to ``texts`` texts of each class (1 good, 0 bad), chosen by a hash of their id.
 
-    Held-out documents, rows without id or label and texts over ``SAMPLE_BYTES``
-    are left out.
+    Held-out documents, rows without id or label and empty texts are left out; of
+    long texts the sample holds the first ``SAMPLE_SIZE`` characters.
     """
     known = labels.where(learnable(id_col)).select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).distinct()
     chosen = None
@@ -38,8 +38,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         part = known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(texts)
         chosen = part if chosen is None else chosen.union(part)
     picked = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    rows = (picked.where(F.octet_length("text").between(1, SAMPLE_BYTES))
-            .join(F.broadcast(chosen), "id").select("id", "text", "label").collect())
+    rows = (picked.where(F.octet_length("text") > 0).join(F.broadcast(chosen), "id")
+            .select(F.substring("text", 1, SAMPLE_SIZE).alias("text"), "label").collect())
     return [(row["text"].encode(), int(row["label"]))
             for row in sorted(rows, key=lambda row: (hash_order(row["text"]), row["label"]))]
 

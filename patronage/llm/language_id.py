@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from patronage.llm.texts import learnable, map_texts
 
-#: Texts learned from, per language (expected number), and the longest of them in bytes.
+#: Texts learned from, per language (expected number), and the characters read of each.
 SAMPLE_TEXTS = 500
-SAMPLE_BYTES = 20_000
+SAMPLE_SIZE = 20_000
 #: Cost of a change of language between two words, in nats.
 SWITCH_PENALTY = 12.0
 #: A language is a candidate for a script that at least this share of its words uses.
@@ -163,16 +163,17 @@ def language_sample(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     texts: int = SAMPLE_TEXTS) -> dict[str, list[str]]:
     """About ``texts`` texts of each language, chosen by a hash of their id.
 
-    Held-out documents, rows without id or language and texts over
-    ``SAMPLE_BYTES`` are left out.
+    Held-out documents and rows without id or language are left out; of long texts
+    the sample holds the first ``SAMPLE_SIZE`` characters from the first letter on.
     """
     known = (docs.where(learnable(id_col) & F.col(lang_col).isNotNull())
              .select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
                      F.col(lang_col).cast("string").alias("lang")))
     shares = known.groupBy("lang").count().select("lang", (F.lit(texts * 1_000_000) / F.col("count")).alias("share"))
+    start = F.substring(F.regexp_replace("text", r"^\P{L}++", ""), 1, SAMPLE_SIZE)
     rows = (known.join(F.broadcast(shares), "lang")
             .where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.col("share"))
-            .where(F.octet_length("text") <= SAMPLE_BYTES).select("lang", "text").collect())
+            .where("text is not null").select("lang", start).collect())
     sample: dict[str, list[str]] = {}
     for lang, text in rows:
         sample.setdefault(lang, []).append(text)

@@ -25,3 +25,9 @@ def test_texts_with_a_common_passage_are_no_copies(spark):
     passage, *texts = invented_texts(301)
     docs = spark.createDataFrame([(5, f"{text} {passage[:60]}") for text in texts], "doc_id long, text string").coalesce(1)
     assert corpus_pipeline.distinct_texts(spark, docs, "").count() == 300
+
+
+def test_texts_with_letters_stay_if_no_language_is_known(spark):
+    texts = [*invented_texts(3), None, "12 !"]
+    docs = spark.createDataFrame([(k, text, None) for k, text in enumerate(texts)], "doc_id long, text string, lang string")
+    assert sorted(row.doc_id for row in corpus_pipeline.known_language(spark, docs, "").collect()) == [0, 1, 2]

@@ -155,6 +155,25 @@ def test_languages_and_spans(spark):
     assert {r.lang_pred for r in language_id.identify_languages(table(spark, ODD).selectExpr("*", "null lang")).collect()} == {"und"}
 
 
+def test_languages_of_long_texts_are_learned(spark):
+    rng = random.Random(6)
+    rows = [(k, "1 " * 15_000 * (lang == "bb") + " ".join(rng.choices(WORDS[lang].split(), k=6000 if lang == "bb" else 40)), lang)
+            for k, lang in enumerate(["aa", "bb"] * 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = language_id.language_sample(docs)
+    assert sample["bb"] and max(map(len, sample["bb"])) == language_id.SAMPLE_SIZE
+    assert {r.doc_id: r.lang_pred for r in language_id.identify_languages(docs).collect()} == {k: lang for k, _, lang in rows}
+
+
+def test_quality_is_learned_from_long_texts(spark):
+    rng = random.Random(7)
+    kinds = ["### buy && now $$$ click ### free".split(), "the river runs slowly past the old stone bridge".split()]
+    docs = spark.createDataFrame([(k, " ".join(rng.choices(kinds[k % 2], k=6000)), k % 2) for k in range(40)],
+                                 "doc_id long, text string, quality int")
+    scored = compression_quality.score_quality(docs.drop("quality"), docs.drop("text")).collect()
+    assert all(r.predicted == r.doc_id % 2 for r in scored)
+
+
 def test_compression_scores_separate_held_out_texts(spark):
     rng = random.Random(3)
     kinds = ["### buy && now $$$ click ### free".split(), "the river runs slowly past the old stone bridge".split()]
