@@ -5,13 +5,17 @@ holds enough of the template's distinct words. The template words are put in ord
 of their frequency over all documents, rarest first. A matching block must then
 hold a word of the template's short prefix, must have enough distinct words, and
 must have its first common word early enough; only blocks that pass these three
-filters are compared word by word, and no match can be lost.
+filters are compared word by word, and no match can be lost. Licenses of one family
+differ in a word or two, so a template can also name runs of words that must stand in
+the block as they are.
 
 Short phrases that settle a license on their own are found as consecutive words.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +25,7 @@ from patronage.llm.words import ALPHANUMERIC, Words, hash_words
 
 #: Phrases that name a license by themselves.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-#: Notices as their licenses word them.
+#: Notices as their licenses word them. Words in brackets must all be there, side by side.
 TEMPLATES = {
     "Permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "Released under the MIT License": "mit",
@@ -29,15 +33,19 @@ TEMPLATES = {
     "Licensed under CC BY NC 4 0": "cc-by-nc",
     "Creative Commons Attribution NonCommercial International License": "cc-by-nc",
     "Creative Commons Attribution ShareAlike International License": "cc-by-sa",
-    "This work is licensed under the GNU General Public License version 3": "gpl-3",
-    "GNU General Public License as published by the Free Software Foundation either version 2": "gpl-2",
-    "GNU Lesser General Public License as published by the Free Software Foundation": "lgpl",
+    "This work is licensed under the [GNU General Public License] [version 3]": "gpl-3",
+    "This work is licensed under the [GNU General Public License] [version 2]": "gpl-2",
+    "[GNU General Public License] as published by the Free Software Foundation either [version 3]": "gpl-3",
+    "[GNU General Public License] as published by the Free Software Foundation either [version 2]": "gpl-2",
+    "GNU [Lesser] General Public License as published by the Free Software Foundation": "lgpl",
+    "GNU [Library] General Public License as published by the Free Software Foundation": "lgpl",
     "Redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "subject to the terms of the Mozilla Public License v 2 0": "mpl-2",
 }
 #: Share of a template's distinct words that a block must hold.
 CONTAINMENT = 0.9
 BLOCK_WORDS = 32
+_bracketed = re.compile(r"\[([^]]*)\]").findall
 
 
 class _Template:
@@ -45,20 +53,27 @@ class _Template:
 
     def __init__(self, text: str, label: str, counts: dict[int, int]):
         hashes = set(hash_words(text.encode().split(), ALPHANUMERIC).tolist())
+        self.required = [hash_words(run.encode().split(), ALPHANUMERIC).tolist() for run in _bracketed(text)]
         self.label = label
         self.words = sorted(hashes, key=lambda word: (counts.get(word, 0), word))
         self.needed = int(np.ceil(CONTAINMENT * len(self.words) - 1e-9))
         self.prefix = self.words[:len(self.words) - self.needed + 1]
 
-    def containment(self, block: set[int]) -> float:
-        """The share of words in the block, or 0 where a bound rules out a match."""
+    def containment(self, block: set[int], words: list[int]) -> float:
+        """The share of words in the block, or 0 if it is no match. ``words``: the block in order."""
         if len(block) < self.needed:
             return 0.0
         first = next((k for k, word in enumerate(self.words) if word in block), len(self.words))
         if len(self.words) - first < self.needed:
             return 0.0
         found = sum(word in block for word in self.words)
-        return found / len(self.words) if found >= self.needed else 0.0
+        if found < self.needed or not all(_holds(words, run) for run in self.required):
+            return 0.0
+        return found / len(self.words)
+
+
+def _holds(words: list[int], run: list[int]) -> bool:
+    return any(words[k:k + len(run)] == run for k in range(len(words) - len(run) + 1))
 
 
 def template_word_counts(docs: DataFrame, templates: dict[str, str], id_col: str = "doc_id",
@@ -86,7 +101,8 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, phra
     places where a phrase stands (how many, the smallest and largest first word,
     the labels); ``labels`` adds those of matching templates; ``score`` is the
     highest containment of a matching template, or 1 where a phrase stands. Labels
-    are distinct, sorted and comma-joined. NULL and empty texts have none.
+    are distinct, sorted and comma-joined. NULL and empty texts have none. See
+    ``TEMPLATES`` for brackets in templates.
     """
     templates, phrases = templates or TEMPLATES, phrases or PHRASES
     counts = template_word_counts(docs, templates, id_col, text_col)
@@ -118,9 +134,10 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, phra
         for text, number in {*zip(owner.tolist(), half.tolist(), strict=True),
                              *zip(owner.tolist(), (half - 1).tolist(), strict=True)}:
             start = int(bounds[text]) + max(0, number) * BLOCK_WORDS
-            block = set(hashes[start:min(start + 2 * BLOCK_WORDS, int(bounds[text + 1]))].tolist())
+            ordered = hashes[start:min(start + 2 * BLOCK_WORDS, int(bounds[text + 1]))].tolist()
+            block = set(ordered)
             for template in wanted:
-                share = template.containment(block)
+                share = template.containment(block, ordered)
                 if share:
                     labels[text].add(template.label)
                     scores[text] = max(scores[text], share)

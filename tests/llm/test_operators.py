@@ -195,6 +195,19 @@ def test_license_phrases_and_notices(spark):
                      (0, None, None, "", "gpl-3"): 1, (0, None, None, "", ""): len(ODD) + 1}
 
 
+def test_notices_of_one_license_family_are_told_apart(spark):
+    notice = ("you can redistribute it under the terms of the GNU {}General Public License as published by the "
+              "Free Software Foundation{} version {} of the License, or (at your option) any later version.")
+    texts = {notice.format("", ", either", 3): "gpl-3", notice.format("", "; either", 2): "gpl-2",
+             notice.format("", ";", 2): "gpl-2", notice.format("Lesser ", "; either", "2.1"): "lgpl",
+             notice.format("Lesser ", ", either", 3): "lgpl", notice.format("Library ", "; either", 2): "lgpl",
+             "This work is licensed under the GNU General Public License, version 2": "gpl-2",
+             "This work is licensed under the GNU General Public License (GPL), version 3": "gpl-3"}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {row.doc_id: row.labels for row in license_scan.scan_licenses(docs).collect()}
+    assert [found[k] for k in range(len(texts))] == list(texts.values())
+
+
 def test_personal_data_is_found_and_redacted(spark):
     # Invented contact data and numbers.
     text = "mail a.b@c.example.com, ip 10.0.0.255 not 10.0.0.256, card 4242 4242 4242 4242, call +1 (555) 555-0100."
