@@ -44,6 +44,7 @@ TEMPLATES = {
 }
 #: Share of a template's distinct words that a block must hold.
 CONTAINMENT = 0.9
+#: Words from one block to the next, at least; a block has twice as many. Longer templates have longer blocks.
 BLOCK_WORDS = 32
 _bracketed = re.compile(r"\[([^]]*)\]").findall
 
@@ -52,7 +53,10 @@ class _Template:
     """A template's distinct words, rarest first, and the bounds that follow from its size."""
 
     def __init__(self, text: str, label: str, counts: dict[int, int]):
-        hashes = set(hash_words(text.encode().split(), ALPHANUMERIC).tolist())
+        ordered = hash_words(text.encode().split(), ALPHANUMERIC).tolist()
+        hashes = set(ordered)
+        # Every occurrence lies whole in a block, even with a tenth of other words in between.
+        self.step = max(BLOCK_WORDS, int(np.ceil(len(ordered) / CONTAINMENT)))
         self.required = [hash_words(run.encode().split(), ALPHANUMERIC).tolist() for run in _bracketed(text)]
         self.label = label
         self.words = sorted(hashes, key=lambda word: (counts.get(word, 0), word))
@@ -107,7 +111,9 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, phra
     templates, phrases = templates or TEMPLATES, phrases or PHRASES
     counts = template_word_counts(docs, templates, id_col, text_col)
     wanted = [_Template(text, label, counts) for text, label in templates.items()]
-    prefix = np.unique(np.array([word for template in wanted for word in template.prefix], dtype=np.uint64))
+    by_step = {template.step: [x for x in wanted if x.step == template.step] for template in wanted}
+    prefixes = {step: np.unique(np.array([word for template in group for word in template.prefix], dtype=np.uint64))
+                for step, group in by_step.items()}
     spoken = [(hash_words(text.encode().split(), ALPHANUMERIC), label) for text, label in phrases.items()]
 
     def scan(texts: list[bytes | None]) -> dict[str, list]:
@@ -127,20 +133,21 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, phra
                 base[text].add(label)
         labels = [set(x) for x in base]
         scores = [1.0 if x else 0.0 for x in base]
-        slot = np.minimum(np.searchsorted(prefix, hashes), len(prefix) - 1)
-        at = np.flatnonzero(prefix[slot] == hashes)
-        owner = np.searchsorted(bounds, at, "right") - 1
-        half = (at - bounds[owner]) // BLOCK_WORDS
-        for text, number in {*zip(owner.tolist(), half.tolist(), strict=True),
-                             *zip(owner.tolist(), (half - 1).tolist(), strict=True)}:
-            start = int(bounds[text]) + max(0, number) * BLOCK_WORDS
-            ordered = hashes[start:min(start + 2 * BLOCK_WORDS, int(bounds[text + 1]))].tolist()
-            block = set(ordered)
-            for template in wanted:
-                share = template.containment(block, ordered)
-                if share:
-                    labels[text].add(template.label)
-                    scores[text] = max(scores[text], share)
+        for step, prefix in prefixes.items():
+            slot = np.minimum(np.searchsorted(prefix, hashes), len(prefix) - 1)
+            at = np.flatnonzero(prefix[slot] == hashes)
+            owner = np.searchsorted(bounds, at, "right") - 1
+            half = (at - bounds[owner]) // step
+            for text, number in {*zip(owner.tolist(), half.tolist(), strict=True),
+                                 *zip(owner.tolist(), (half - 1).tolist(), strict=True)}:
+                start = int(bounds[text]) + max(0, number) * step
+                ordered = hashes[start:min(start + 2 * step, int(bounds[text + 1]))].tolist()
+                block = set(ordered)
+                for template in by_step[step]:
+                    share = template.containment(block, ordered)
+                    if share:
+                        labels[text].add(template.label)
+                        scores[text] = max(scores[text], share)
         return {"n_words": np.diff(bounds), "n_base": [len(x) for x in places],
                 "first_word": [min(x, default=None) for x in places],
                 "last_word": [max(x, default=None) for x in places],

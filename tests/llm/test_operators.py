@@ -208,6 +208,14 @@ def test_notices_of_one_license_family_are_told_apart(spark):
     assert [found[k] for k in range(len(texts))] == list(texts.values())
 
 
+def test_long_license_templates_match_wherever_they_stand(spark):
+    whole, clause = (" ".join(f"{name}{k}" for k in range(size)) for name, size in (("term", 300), ("clause", 50)))
+    docs = spark.createDataFrame([(k, f"{'x ' * k}{whole} y {'x ' * k}{clause} z") for k in range(0, 340, 17)],
+                                 "doc_id int, text string")
+    rows = license_scan.scan_licenses(docs, {whole: "long", clause: "middle"}).collect()
+    assert {(row.labels, row.score) for row in rows} == {("long,middle", 1.0)}
+
+
 def test_personal_data_is_found_and_redacted(spark):
     # Invented contact data and numbers.
     text = "mail a.b@c.example.com, ip 10.0.0.255 not 10.0.0.256, card 4242 4242 4242 4242, call +1 (555) 555-0100."
