@@ -15,6 +15,8 @@ from patronage.llm import (
     license_scan,
     pii,
     quality_rules,
+    source_mixing,
+    token_alignment,
     token_counts,
 )
 from patronage.llm.texts import held_out, read_table
@@ -87,3 +89,14 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     pages = read_table(spark, source_dir, "pages")
     return html_extraction.extract_main_text(pages, keep=["url"]).withColumn(
         "n_chars", F.char_length("text").cast("long"))
+
+
+def token_alignment_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of the byte-level and of the piece tokenizer lie over each other."""
+    return token_alignment.align_tokens(read_table(spark, source_dir, "documents"),
+                                        tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each document enters a mix of sources with target weights."""
+    return source_mixing.mix_sources(read_table(spark, source_dir, "documents"))

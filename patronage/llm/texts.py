@@ -35,12 +35,13 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
 
 
 def map_texts(docs: DataFrame, make: Callable[[], Callable[[list], dict]], schema: str,
-              id_col: str = "doc_id", text_col: str = "text", binary: bool = False) -> DataFrame:
+              id_col: str = "doc_id", text_col: str = "text", binary: bool = False,
+              slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """One row per row of ``docs``: its id and the columns of ``schema``.
 
     ``make()`` runs once in each task and returns the function that turns a
     list of texts (``None`` for NULL; bytes if ``binary``) into a dict of
-    columns of the same length.
+    columns of the same length. It gets about ``slice_bytes`` of text at a time.
     """
     picked = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = picked.schema["id"].dataType.simpleString()
@@ -53,7 +54,7 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable[[list], dict]], schem
             ids, texts = batch.column(0), batch.column(1)
             if binary:
                 texts = texts.cast(pa.binary() if texts.type == pa.string() else pa.large_binary())
-            for start, end in slices(texts):
+            for start, end in slices(texts, slice_bytes):
                 columns = columns_of(texts[start:end].to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [ids[start:end], *(pa.array(columns[field.name], field.type) for field in types)],
@@ -63,10 +64,16 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable[[list], dict]], schem
 
 
 def text_test(test: Callable[[list[str | None]], list[bool]], text: Column) -> Column:
-    """Whether each text passes ``test``, as a column: rows can be filtered without a join."""
+    """Whether each text passes ``test``, as a column: rows can be filtered without a join.
+
+    ``test`` gets the texts slice by slice, so that what it holds for a text adds
+    up over a few megabytes only, however many rows a batch has.
+    """
     @F.pandas_udf("boolean")
     def passes(texts: pd.Series) -> pd.Series:
-        return pd.Series(test([None if pd.isna(value) else value for value in texts]), dtype=bool)
+        held = pa.array(texts, pa.large_string(), from_pandas=True)
+        return pd.Series([passed for start, end in slices(held) for passed in test(held[start:end].to_pylist())],
+                         dtype=bool)
 
     return passes(text.cast("string"))
 
