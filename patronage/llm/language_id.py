@@ -95,19 +95,23 @@ class LanguageModel:
         return np.where(allowed.any(axis=1, keepdims=True), np.maximum(relative, -40.0), 0.0)
 
     def label(self, texts: list[str | None]) -> dict[str, list]:
-        """``lang_pred``, ``score`` and ``spans`` (language, first word, number of words) of each text."""
+        """``lang_pred``, ``score`` and ``spans`` (language, first word, number of words) of each text.
+
+        ``score`` is the share of the main language times ``certainty``, the
+        probability that the words given to it are in that language.
+        """
         index: dict[str, int] = {}
         found = [[index.setdefault(word, len(index)) for word in words_of(text)] for text in texts]
         if not index or not self.names:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": [0.0] * len(texts),
-                    "spans": [[] for _ in texts]}
+                    "certainty": [0.0] * len(texts), "spans": [[] for _ in texts]}
         scores = self.word_scores(list(index))
         sizes = np.fromiter(map(len, index), np.int64, len(index))
         order = sorted(range(len(texts)), key=lambda k: -len(found[k]))
         filled = [k for k in order if found[k]]
         paths = best_paths([np.array(found[k]) for k in filled], scores, SWITCH_PENALTY)
         out = {"lang_pred": [UNDETERMINED] * len(texts), "score": [0.0] * len(texts),
-               "spans": [[] for _ in texts]}
+               "certainty": [0.0] * len(texts), "spans": [[] for _ in texts]}
         for k, path in zip(filled, paths, strict=True):
             words = np.array(found[k])
             letters = np.bincount(path, weights=sizes[words], minlength=len(self.names))
@@ -116,6 +120,7 @@ class LanguageModel:
             certainty = 1 / np.exp(np.clip(total - total[winner], -50, 50)).sum()
             cuts = np.concatenate(([0], np.flatnonzero(np.diff(path)) + 1, [len(path)])).tolist()
             out["lang_pred"][k] = self.names[winner]
+            out["certainty"][k] = float(certainty)
             out["score"][k] = float(letters[winner] / letters.sum() * certainty)
             out["spans"][k] = [{"lang": self.names[path[a]], "first_word": a, "n_words": b - a}
                                for a, b in zip(cuts, cuts[1:])]

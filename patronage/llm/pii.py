@@ -1,8 +1,7 @@
 """Personal data in texts: e-mail and IP addresses, card and phone numbers.
 
-Strings in a settled format are always reported. Looser look-alikes (numbers that
-miss a check digit, phone numbers without a country code, spelled-out addresses)
-are judged by weak supervision: labelers that look at the shape, at gazetteers and
+Strings in a settled format are always reported. Looser look-alikes (phone numbers
+without a country code, spelled-out addresses) are judged by weak supervision: labelers that look at the shape, at gazetteers and
 at the words before a string vote for or against it. Expectation-maximisation over
 the votes on all strings of the corpus estimates how reliable each labeler is; the
 resulting probabilities train a small classifier that decides on each string.
@@ -11,8 +10,10 @@ resulting probabilities train a small classifier that decides on each string.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -84,18 +85,21 @@ def settled_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def loose_spans(text: str, settled: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """(kind, start, end) of look-alikes that overlap no settled span nor each other."""
+    """(kind, start, end) of look-alikes that overlap no settled span nor each other.
+
+    Spelled-out addresses and phone numbers without country code. A card number
+    without a valid check digit is none, so cards have no look-alikes.
+    """
     found = [(0, *match.span()) for match in _spelled.finditer(text)] if "at)" in text or "at]" in text else []
-    for match in _digits.finditer(text):
-        if match.end() - match.start() >= 13 and 13 <= len(_digits_of(match.group())) <= 19:
-            found.append((2, *match.span()))
     found += [(3, *match.span()) for match in _local_phone.finditer(text)]
     taken = sorted((start, end) for _, start, end in settled)
-    kept = []
+    reach = list(accumulate((end for _, end in taken), max))
+    kept, free_from = [], 0
     for kind, start, end in sorted(found, key=lambda span: (span[1], -span[2])):
-        if all(end <= a or b <= start for a, b in taken):
+        before = bisect_left(taken, (end,))  # settled spans that begin before this one ends
+        if start >= free_from and (not before or reach[before - 1] <= start):
             kept.append((kind, start, end))
-            taken.append((start, end))
+            free_from = end
     return kept
 
 
