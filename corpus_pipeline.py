@@ -18,7 +18,7 @@ from patronage.llm.texts import read_table, text_test
 from patronage.llm.tokenizer_files import tokenizer_path
 from patronage.session import checkpoint_dir
 
-#: Texts whose language is less certain than this are rejected.
+#: Texts whose main language is less certain than this are rejected, however small its share.
 LEAST_CERTAINTY = 0.2
 
 
@@ -33,8 +33,8 @@ def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
         if not model.value.names:
             return [bool(language_id.words_of(text)) for text in texts]
         found = model.value.label(texts)
-        return [lang != language_id.UNDETERMINED and score >= LEAST_CERTAINTY
-                for lang, score in zip(found["lang_pred"], found["score"], strict=True)]
+        return [lang != language_id.UNDETERMINED and certainty >= LEAST_CERTAINTY
+                for lang, certainty in zip(found["lang_pred"], found["certainty"], strict=True)]
 
     return docs.where(text_test(recognised, F.col("text")))
 
