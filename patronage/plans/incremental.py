@@ -1,21 +1,21 @@
 """Incremental upkeep of the stored marts from batches of newly arrived rows.
 
-Each mart keeps its additive state as partial aggregates, one partition per
-batch id. Applying a batch replaces that batch's partition (dynamic partition
-overwrite), so replaying a batch after a failure, or a streaming epoch after
-a restart, rewrites the same partition and changes nothing. The rows of the
-keys the batch touched are then recomputed from the partials of every batch
-and merged into the stored table as a new version of it, in which rows of
-untouched keys keep their values. A full rebuild may replace the table at any
-time: the next batch goes on from its rows.
+Each mart keeps its additive state as partial aggregates in tables of their own. A
+batch adds its partials under its name (its number, or the source files that its
+rows came from), and a name counts once: replaying a batch after a failure changes
+nothing, and streams that feed the same mart don't count a file twice. The rows of
+the keys that the batch touched are then recomputed from the partials and stored as
+an update of the mart; rows of other keys are neither read nor written. A full
+rebuild may replace the mart at any time: the next batch goes on from its rows.
 
 Partials are tiny next to the raw rows (one row per key and batch), so the
-recomputation reads a fraction of what a full rebuild would.
+recomputation reads a fraction of what a full rebuild would. ``compact`` folds them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +28,8 @@ from patronage.session import checkpoint_dir
 from patronage.sources import Warehouse
 from patronage.sources.schemas import CUSTOMER_DEMOGRAPHICS, RAW_CUSTOMERS, RAW_ORDERS, WEB_EVENTS
 
-BATCH = "batch_id"
-GENERATIONS = "folded_through bigint, generation bigint"
+#: Column of streamed rows that names the file they came from.
+SOURCE_FILE = "source_file"
 
 
 def _semi(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
@@ -44,15 +44,7 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 class _Upkeep:
-    """Shared mechanics: batch partials, touched-key recomputation, bucketed merge.
-
-    Partials of every batch stay until :meth:`compact` folds them into one
-    partition of a new state generation. The generations table records, per
-    generation, the last batch id folded in; a batch at or below that id is
-    already counted and is skipped, so replays stay harmless after compaction.
-    Compaction writes only new tables and then adds one generation row, so a
-    failure part-way leaves the current generation intact.
-    """
+    """Shared mechanics: partials per batch, recomputation of touched keys, upserts into the mart."""
 
     output: str
     key: str
@@ -62,95 +54,51 @@ class _Upkeep:
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.spark = warehouse.spark
-        self._generation = 0
-        self._marker: tuple[int, int] | None = None
 
     def _empty(self, schema) -> DataFrame:
         return self.spark.createDataFrame([], schema)
 
-    def _named(self, part: str) -> str:
+    def _state(self, part: str) -> str:
         return f"{self.output}__{part}"
 
-    def _state(self, part: str) -> str:
-        suffix = f"__g{self._generation}" if self._generation else ""
-        return f"{self.output}__{part}{suffix}"
+    def _tables(self) -> list[str]:
+        """Further tables of this upkeep that :meth:`compact` folds."""
+        return [self.output]
 
-    # -- generations ---------------------------------------------------------
-    def _current(self) -> tuple[int, int]:
-        """(generation, last folded batch id) of the state in use.
+    def compact(self) -> int:
+        """Fold the partials of all batches and the updates of the mart; returns the last batch number folded.
 
-        Read from the generations table once; after that this object is the
-        writer of the state and keeps the pair itself.
+        Streams without numbered batches get -1.
         """
-        if self._marker is None:
-            marks = self.warehouse.read(self._named("generations"), GENERATIONS)
-            top = marks.orderBy(F.col("generation").desc()).limit(1).collect()
-            self._marker = (top[0].generation, top[0].folded_through) if top else (0, -1)
-        self._generation = self._marker[0]
-        return self._marker
-
-    def _already_folded(self, batch_id: int) -> bool:
-        return batch_id <= self._current()[1]
-
-    def _mark(self, generation: int, through: int, replace_all: bool = False) -> None:
-        row = self.spark.createDataFrame([(through, generation)], GENERATIONS)
-        self.warehouse.write(row, self._named("generations"), partition_by=["generation"],
-                             replace_partitions=not replace_all)
-        self._marker = (generation, through)
-        self._generation = generation
-
-    def _fold(self, part: str, rows: DataFrame) -> DataFrame:
-        return getattr(self, self.folds[part])(rows)
-
-    def compact(self) -> int:
-        """Fold every batch's partials into a new generation; returns the last batch id folded."""
-        generation, through = self._current()
-        tops = [self.warehouse.read(self._state(part)).agg(F.max(BATCH)).first()[0] for part in self.folds]
-        last = max([t for t in tops if t is not None], default=None)
-        if last is None or last <= through:
-            return through
-        folded = {part: self._fold(part, self.warehouse.read(self._state(part)).drop(BATCH))
-                  for part in self.folds}
-        self._generation = generation + 1
-        for part, rows in folded.items():
-            self.warehouse.write(rows.withColumn(BATCH, F.lit(last).cast("long")), self._state(part),
-                                 partition_by=[BATCH])
-        self._mark(generation + 1, last)
+        last = -1
+        for part, fold in self.folds.items():
+            self.warehouse.fold(self._state(part), getattr(self, fold))
+            number = F.regexp_extract("input", r"^batch (\d+)$", 1)
+            top = self.warehouse.inputs(self._state(part)).where(number != "").agg(F.max(number.cast("long"))).first()[0]
+            last = max(last, -1 if top is None else top)
+        for table in self._tables():
+            self.warehouse.fold(table)
         return last
 
     # -- batch partials ------------------------------------------------------
-    def _replace_batch(self, part: str, rows: DataFrame, batch_id: int) -> None:
-        self.warehouse.write(rows.withColumn(BATCH, F.lit(batch_id).cast("long")),
-                             self._state(part), partition_by=[BATCH], replace_partitions=True)
-
-    def _batch_keys(self, part: str, batch_id: int, key: str) -> DataFrame:
-        """Keys present in one batch's stored partials (a partition-pruned read, no recompute)."""
-        return (self.warehouse.read(self._state(part))
-                .where(F.col(BATCH) == F.lit(batch_id)).select(key).distinct())
+    def _add(self, part: str, rows: DataFrame, build: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+        """Store the partials of a batch, unless its source files are in the state already."""
+        if SOURCE_FILE not in rows.columns:
+            rows = rows.withColumn(SOURCE_FILE, F.lit(f"batch {batch_id}"))
+        self.warehouse.append(rows, self._state(part), SOURCE_FILE, build)
 
-    def _all_batches(self, part: str, schema_of: DataFrame) -> DataFrame:
-        schema = schema_of.withColumn(BATCH, F.lit(0).cast("long")).schema
-        return self.warehouse.read(self._state(part), schema).drop(BATCH)
+    def _partials_of(self, part: str) -> DataFrame:
+        return self.warehouse.read(self._state(part))
 
     def _reset_state(self, part: str, schema_of: DataFrame) -> None:
-        self._generation = 0
-        self.warehouse.write(schema_of.limit(0).withColumn(BATCH, F.lit(0).cast("long")),
-                             self._state(part), partition_by=[BATCH])
+        self.warehouse.write(schema_of.limit(0), self._state(part))
 
     def _reset_output(self, schema_of: DataFrame) -> None:
-        self._mark(0, -1, replace_all=True)
         self.warehouse.write(schema_of.limit(0), self.output)
 
     def _merge(self, fresh: DataFrame, touched: DataFrame) -> None:
-        """Replace the rows of the touched keys by ``fresh`` in the stored table.
-
-        Writes a new version of the table, which becomes current in one step: a
-        failure before that leaves the old one in place for the replay.
-        """
-        old = self.warehouse.read(self.output, fresh.schema).select(*fresh.columns)
-        keys = touched.select(F.col(self.key).alias("_k")).distinct()
-        kept = old.join(keys, F.col(self.key).eqNullSafe(F.col("_k")), "left_anti")
-        self.warehouse.write(kept.unionByName(fresh), self.output)
+        """Replace the rows of the touched keys by ``fresh`` in the stored table."""
+        self.warehouse.upsert(fresh, self.output, touched, self.key)
 
     def _state_keys(self) -> DataFrame:
         """Every key the partial state knows (for a full recompute)."""
@@ -164,7 +112,6 @@ class _Upkeep:
 
         For use after the stored table was lost or changed by hand.
         """
-        self._current()
         self._recompute(_cut(self._state_keys()))
 
     def result(self) -> DataFrame:
@@ -183,8 +130,32 @@ def _order_partials_combined(partials: DataFrame) -> DataFrame:
         F.sum("completed_sum").cast(MONEY_SUM).alias("completed_sum"))
 
 
+def buyer_bitmaps(orders: DataFrame) -> DataFrame:
+    """Who bought on each day, as bitmaps of customer ids: one for every 32,768 neighbouring ids.
+
+    ``orders`` has ``order_date`` and ``customer_id``. Bitmaps of different batches
+    can be merged, so distinct buyers stay exact without keeping (day, buyer) pairs.
+    """
+    return (orders.where(F.col("customer_id").isNotNull())
+            .groupBy("order_date", F.bitmap_bucket_number("customer_id").alias("ids"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("customer_id")).alias("buyers")))
+
+
+def merged_bitmaps(bitmaps: DataFrame) -> DataFrame:
+    """One bitmap per day and id range, from those of several batches, in order of days."""
+    return (bitmaps.groupBy("order_date", "ids").agg(F.bitmap_or_agg("buyers").alias("buyers"))
+            .repartitionByRange("order_date").sortWithinPartitions("order_date"))
+
+
+def on_days(df: DataFrame, days: list[dt.date | None]) -> DataFrame:
+    """Rows of some days; the list reaches the scan, which skips row groups of other days."""
+    known = [day for day in days if day is not None]
+    wanted = F.col("order_date").isin(known) if known else F.lit(False)
+    return df.where(wanted | F.col("order_date").isNull() if None in days else wanted)
+
+
 class OrderSummaryUpkeep(_Upkeep):
-    """Keeps ``order_summary`` current: only the dates a batch touches are recomputed."""
+    """Keeps ``order_summary`` current: only the dates a batch touches are read and recomputed."""
 
     output = "order_summary"
     key = "order_date"
@@ -192,7 +163,7 @@ class OrderSummaryUpkeep(_Upkeep):
 
     @staticmethod
     def _fold_buyers(rows: DataFrame) -> DataFrame:
-        return rows.select("order_date", "customer_id").distinct()
+        return merged_bitmaps(rows)
 
     @staticmethod
     def _fold_measures(rows: DataFrame) -> DataFrame:
@@ -205,55 +176,51 @@ class OrderSummaryUpkeep(_Upkeep):
         super().__init__(warehouse)
         self.as_of = as_of
 
-    def _parts(self, raw_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-        enriched = staging.stg_orders_enriched(raw_orders, self.as_of)
-        buyers = enriched.where(F.col("customer_id").isNotNull()).select("order_date", "customer_id").distinct()
-        measures = enriched.groupBy("order_date").agg(
+    def _buyers(self, raw_orders: DataFrame) -> DataFrame:
+        return buyer_bitmaps(staging.stg_orders(raw_orders))
+
+    def _measures(self, raw_orders: DataFrame) -> DataFrame:
+        return staging.stg_orders_enriched(raw_orders, self.as_of).groupBy("order_date").agg(
             F.count("order_id").alias("total_orders"),
             F.sum("order_amount").alias("revenue"),
             F.count("order_amount").alias("amounts"),
             *[F.count_if(F.col("order_status") == F.lit(s)).alias(f"{s}_orders") for s in marts.SUMMARY_STATUSES],
             *[F.count_if(F.col("order_size_category") == F.lit(s)).alias(f"{s}_orders") for s in marts.SUMMARY_SIZES])
-        return buyers, measures
 
     def reset(self) -> None:
         """Start from nothing: empty state and an empty stored table."""
         like = self._empty(RAW_ORDERS)
-        buyers, measures = self._parts(like)
-        self._reset_state("buyers", buyers)
-        self._reset_state("measures", measures)
+        self._reset_state("buyers", self._buyers(like))
+        self._reset_state("measures", self._measures(like))
         self._reset_output(marts.order_summary(staging.stg_orders_enriched(like, self.as_of)))
 
     def apply(self, raw_orders: DataFrame, batch_id: int) -> None:
-        if self._already_folded(batch_id):
-            return
-        buyers, measures = self._parts(raw_orders)
-        self._replace_batch("buyers", buyers, batch_id)
-        self._replace_batch("measures", measures, batch_id)
-        self._recompute(self._batch_keys("measures", batch_id, "order_date"))
+        self._add("buyers", raw_orders, self._buyers, batch_id)
+        self._add("measures", raw_orders, self._measures, batch_id)
+        self._recompute(staging.stg_orders(raw_orders).select("order_date"))
 
     def _state_keys(self) -> DataFrame:
-        like = self._parts(self._empty(RAW_ORDERS))[1]
-        return self._all_batches("measures", like).select("order_date").distinct()
+        return self._partials_of("measures").select("order_date")
 
     def _recompute(self, touched: DataFrame) -> None:
-        buyers_like, measures_like = self._parts(self._empty(RAW_ORDERS))
-        all_measures = _semi(self._all_batches("measures", measures_like), touched, "order_date")
-        all_buyers = _semi(self._all_batches("buyers", buyers_like), touched, "order_date")
+        touched = touched.distinct()
+        days = [row.order_date for row in touched.collect()]  # no more than the calendar has
         counts = [f"{s}_orders" for s in marts.SUMMARY_STATUSES + marts.SUMMARY_SIZES]
         revenue = F.sum("revenue").cast(MONEY_SUM)
-        day = all_measures.groupBy("order_date").agg(
+        day = on_days(self._partials_of("measures"), days).groupBy("order_date").agg(
             F.sum("total_orders").alias("total_orders"),
             revenue.alias("daily_revenue"),
             mean_as_double(revenue, F.sum("amounts")).alias("avg_order_value"),
             *[F.sum(c).alias(c) for c in counts])
-        unique = (all_buyers.distinct().groupBy("order_date")
-                  .agg(F.count(F.lit(1)).alias("unique_customers")))
+        unique = (on_days(self._partials_of("buyers"), days)
+                  .groupBy("order_date", "ids").agg(F.bitmap_count(F.bitmap_or_agg("buyers")).alias("buyers"))
+                  .groupBy("order_date").agg(F.sum("buyers").alias("unique_customers")))
         fresh = (day.join(unique, day["order_date"].eqNullSafe(unique["order_date"]), "left")
                  .select(day["order_date"],
                          F.coalesce("unique_customers", F.lit(0)).cast("long").alias("unique_customers"),
                          "total_orders", "daily_revenue", "avg_order_value", *counts))
-        self._merge(fresh.select(*marts.ORDER_SUMMARY_COLUMNS), touched)
+        dates = self.spark.createDataFrame([(day,) for day in days], "order_date date")
+        self._merge(fresh.select(*marts.ORDER_SUMMARY_COLUMNS), dates)
 
     def result(self) -> DataFrame:
         return super().result().select(*marts.ORDER_SUMMARY_COLUMNS).orderBy(F.col("order_date").desc_nulls_last())
@@ -283,18 +250,14 @@ class WebSessionsUpkeep(_Upkeep):
         self._reset_output(web.enriched_web_sessions(staging.stg_web_events(like)))
 
     def apply(self, raw_events: DataFrame, batch_id: int) -> None:
-        if self._already_folded(batch_id):
-            return
-        partials = self._partials(raw_events)
-        self._replace_batch("partials", partials, batch_id)
-        self._recompute(self._batch_keys("partials", batch_id, "customer_id"))
+        self._add("partials", raw_events, self._partials, batch_id)
+        self._recompute(_cut(raw_events.select("customer_id").distinct()))
 
     def _state_keys(self) -> DataFrame:
-        return self._all_batches("partials", self._partials(self._empty(WEB_EVENTS))).select("customer_id").distinct()
+        return self._partials_of("partials").select("customer_id").distinct()
 
     def _recompute(self, touched: DataFrame) -> None:
-        like = self._partials(self._empty(WEB_EVENTS))
-        combined = self._fold_partials(_semi(self._all_batches("partials", like), touched, "customer_id"))
+        combined = self._fold_partials(_semi(self._partials_of("partials"), touched, "customer_id"))
         fresh = combined.withColumn("converted", F.col("purchases") > 0).select(*web.SESSION_COLUMNS)
         self._merge(fresh, touched)
 
@@ -305,26 +268,27 @@ class WebSessionsUpkeep(_Upkeep):
 class _CustomerSnapshot:
     """A stored copy of a table read whole at each update, to find the ids that changed."""
 
-    def __init__(self, upkeep: _Upkeep, part: str, key: str = "customer_id"):
-        self.upkeep, self.part, self.key = upkeep, part, key
+    def __init__(self, warehouse: Warehouse, name: str, key: str = "customer_id"):
+        self.warehouse, self.name, self.key = warehouse, name, key
 
     def changes(self, snapshot: DataFrame) -> DataFrame:
         """Ids whose rows differ between the stored snapshot and ``snapshot`` (materialised)."""
-        previous = self.upkeep.warehouse.read(self.upkeep._named(self.part), snapshot.schema)
+        previous = self.warehouse.read(self.name, snapshot.schema)
         balance = (previous.withColumn("_n", F.lit(-1)).unionByName(snapshot.withColumn("_n", F.lit(1)))
                    .groupBy(*snapshot.columns).agg(F.sum("_n").alias("_n")))
         return _cut(balance.where("_n != 0").select(self.key).distinct())
 
-    def store(self, snapshot: DataFrame) -> None:
-        """Keep ``snapshot`` for the next update. Called only after every merge, so a
-        failure in between replays the same changes."""
-        self.upkeep.warehouse.write(snapshot, self.upkeep._named(self.part))
+    def store(self, snapshot: DataFrame, changed: DataFrame) -> None:
+        """Keep the changed rows of ``snapshot`` for the next update. Called only after every
+        merge, so a failure in between replays the same changes."""
+        if not changed.isEmpty():
+            self.warehouse.upsert(_semi(snapshot, changed, self.key), self.name, changed, self.key)
 
     def read(self, like: DataFrame) -> DataFrame:
-        return self.upkeep.warehouse.read(self.upkeep._named(self.part), like.schema)
+        return self.warehouse.read(self.name, like.schema)
 
     def reset(self, like: DataFrame) -> None:
-        self.upkeep.warehouse.write(like.limit(0), self.upkeep._named(self.part))
+        self.warehouse.write(like.limit(0), self.name)
 
 
 class CustomerOrdersUpkeep(_Upkeep):
@@ -337,6 +301,7 @@ class CustomerOrdersUpkeep(_Upkeep):
     """
 
     output = "customer_orders"
+    derived: str | None = None
     key = "customer_id"
     folds = {"order_partials": "_fold_orders", "customers": "_fold_customers"}
 
@@ -351,7 +316,8 @@ class CustomerOrdersUpkeep(_Upkeep):
     def __init__(self, warehouse: Warehouse, as_of: dt.date | str | None = None):
         super().__init__(warehouse)
         self.as_of = as_of
-        self.snapshot = _CustomerSnapshot(self, "customer_snapshot")
+        # Tables derived from this mart have a snapshot of their own, so they notice changes by themselves.
+        self.snapshot = _CustomerSnapshot(warehouse, f"{self.derived or self.output}__customer_snapshot")
 
     def _tuples(self, raw_customers: DataFrame) -> DataFrame:
         return scoring.customer_copies(staging.stg_customers_enriched(raw_customers, self.as_of),
@@ -371,49 +337,45 @@ class CustomerOrdersUpkeep(_Upkeep):
     def _rows(self, tuples: DataFrame, partials: DataFrame) -> DataFrame:
         return marts.customer_orders_from_partials(tuples, partials).select(*marts.CUSTOMER_ORDERS_COLUMNS)
 
+    def _tables(self) -> list[str]:
+        return [self.output, self.snapshot.name]
+
     def _state_keys(self) -> DataFrame:
-        tuples_like = self._tuples(self._empty(RAW_CUSTOMERS))
-        partials_like = self._partials(self._empty(RAW_ORDERS))
-        return (self._all_batches("customers", tuples_like).select("customer_id")
-                .unionByName(self.snapshot.read(tuples_like).select("customer_id"))
-                .unionByName(self._all_batches("order_partials", partials_like).select("customer_id"))
+        return (self._partials_of("customers").select("customer_id")
+                .unionByName(self.snapshot.read(self._tuples(self._empty(RAW_CUSTOMERS))).select("customer_id"))
+                .unionByName(self._partials_of("order_partials").select("customer_id"))
                 .where(F.col("customer_id").isNotNull()).distinct())
 
     def _recompute(self, touched: DataFrame) -> None:
         self._merge(self._touched_rows(touched, None), touched)
 
     def _touched_rows(self, touched: DataFrame, whole: DataFrame | None) -> DataFrame:
-        tuples_like = self._tuples(self._empty(RAW_CUSTOMERS))
-        register = whole if whole is not None else self.snapshot.read(tuples_like)
-        per_batch = self._all_batches("customers", tuples_like)
-        tuples = self._fold_customers(_semi(per_batch.unionByName(register), touched, "customer_id"))
-        partials_like = self._partials(self._empty(RAW_ORDERS))
-        partials = _order_partials_combined(
-            _semi(self._all_batches("order_partials", partials_like), touched, "customer_id"))
+        register = whole if whole is not None else self.snapshot.read(self._tuples(self._empty(RAW_CUSTOMERS)))
+        records = self._partials_of("customers").unionByName(register)
+        tuples = self._fold_customers(_semi(records, touched, "customer_id"))
+        partials = _order_partials_combined(_semi(self._partials_of("order_partials"), touched, "customer_id"))
         return self._rows(tuples, partials)
 
     def apply(self, batch_id: int, orders: DataFrame | None = None, customers: DataFrame | None = None,
               customers_whole: DataFrame | None = None) -> DataFrame:
         """Apply one batch of orders and/or customer records; returns the touched customer ids."""
         touched = self._empty("customer_id bigint")
-        if self._already_folded(batch_id):
-            return touched
         if orders is not None:
-            partials = self._partials(orders)
-            self._replace_batch("order_partials", partials, batch_id)
-            touched = touched.unionByName(partials.select("customer_id"))
+            self._add("order_partials", orders, self._partials, batch_id)
+            touched = touched.unionByName(orders.select("customer_id"))
         if customers is not None:
-            tuples = self._tuples(customers)
-            self._replace_batch("customers", tuples, batch_id)
-            touched = touched.unionByName(tuples.select("customer_id"))
-        whole = _cut(self._tuples(customers_whole)) if customers_whole is not None else None
-        if whole is not None:
-            touched = touched.unionByName(self.snapshot.changes(whole))
+            self._add("customers", customers, self._tuples, batch_id)
+            touched = touched.unionByName(customers.select("customer_id"))
+        whole = changed = None
+        if customers_whole is not None:
+            whole = _cut(self._tuples(customers_whole))
+            changed = self.snapshot.changes(whole)
+            touched = touched.unionByName(changed)
         touched = _cut(touched.where(F.col("customer_id").isNotNull()).distinct())
         self._merge(self._touched_rows(touched, whole), touched)
         self._merge_derived(touched)
         if whole is not None:
-            self.snapshot.store(whole)
+            self.snapshot.store(whole, changed)
         return touched
 
     def _merge_derived(self, touched: DataFrame) -> None:
@@ -423,22 +385,23 @@ class CustomerOrdersUpkeep(_Upkeep):
 class CustomerSegmentsUpkeep(CustomerOrdersUpkeep):
     """Keeps ``customer_orders`` and the ``customer_segments`` derived from it current."""
 
+    derived = "customer_segments"
+
+    def _tables(self) -> list[str]:
+        return [*super()._tables(), self.derived]
+
     def _merge_derived(self, touched: DataFrame) -> None:
         fresh = marts.customer_segments(_semi(super().result(), touched, "customer_id"))
-        self._segments()._merge(fresh, touched)
-
-    def _segments(self) -> _Upkeep:
-        table = _Upkeep(self.warehouse)
-        table.output, table.key = "customer_segments", "customer_id"
-        return table
+        if not self.warehouse.exists(self.derived):
+            self.warehouse.write(fresh.limit(0), self.derived)
+        self.warehouse.upsert(fresh, self.derived, touched, self.key)
 
     def reset(self) -> None:
         super().reset()
-        rows = marts.customer_segments(super().result())
-        self._segments()._reset_output(rows)
+        self.warehouse.write(marts.customer_segments(super().result()).limit(0), self.derived)
 
     def segments(self) -> DataFrame:
-        return self._segments().result()
+        return self.warehouse.read(self.derived)
 
 
 class CustomerLifetimeValueUpkeep(_Upkeep):
@@ -455,8 +418,8 @@ class CustomerLifetimeValueUpkeep(_Upkeep):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.customers = _CustomerSnapshot(self, "customer_snapshot")
-        self.demographics = _CustomerSnapshot(self, "demographic_snapshot")
+        self.customers = _CustomerSnapshot(warehouse, self._state("customer_snapshot"))
+        self.demographics = _CustomerSnapshot(warehouse, self._state("demographic_snapshot"))
 
     @staticmethod
     def _partials(raw_orders: DataFrame) -> DataFrame:
@@ -484,36 +447,33 @@ class CustomerLifetimeValueUpkeep(_Upkeep):
         self.demographics.reset(records)
         self._reset_output(self._rows(tuples, partials, records))
 
+    def _tables(self) -> list[str]:
+        return [self.output, self.customers.name, self.demographics.name]
+
     def _state_keys(self) -> DataFrame:
-        like = self._partials(self._empty(RAW_ORDERS))
-        return self._all_batches("order_partials", like).select("customer_id").distinct()
+        return self._partials_of("order_partials").select("customer_id").distinct()
 
     def _recompute(self, touched: DataFrame) -> None:
-        like = self._partials(self._empty(RAW_ORDERS))
-        combined = _order_partials_combined(_semi(self._all_batches("order_partials", like), touched, "customer_id"))
         tuples = self.customers.read(self._tuples(self._empty(RAW_CUSTOMERS)))
         records = self.demographics.read(self._records(self._empty(CUSTOMER_DEMOGRAPHICS)))
+        self._merge_rows(touched, tuples, records)
+
+    def _merge_rows(self, touched: DataFrame, tuples: DataFrame, records: DataFrame) -> None:
+        combined = _order_partials_combined(_semi(self._partials_of("order_partials"), touched, "customer_id"))
         self._merge(self._rows(_semi(tuples, touched, "customer_id"), combined,
                                _semi(records, touched, "customer_id")), touched)
 
     def apply(self, orders: DataFrame, customers: DataFrame, demographics: DataFrame,
               batch_id: int) -> DataFrame:
-        if self._already_folded(batch_id):
-            return self._empty("customer_id bigint")
-        partials = self._partials(orders)
-        self._replace_batch("order_partials", partials, batch_id)
-        tuples_now, records_now = _cut(self._tuples(customers)), _cut(self._records(demographics))
-        touched = _cut(partials.select("customer_id")
-                       .unionByName(self.customers.changes(tuples_now))
-                       .unionByName(self.demographics.changes(records_now))
+        """Apply one batch of orders, with both registers read whole; returns the touched customer ids."""
+        self._add("order_partials", orders, self._partials, batch_id)
+        tuples, records = _cut(self._tuples(customers)), _cut(self._records(demographics))
+        changed = self.customers.changes(tuples), self.demographics.changes(records)
+        touched = _cut(orders.select("customer_id").unionByName(changed[0]).unionByName(changed[1])
                        .where(F.col("customer_id").isNotNull()).distinct())
-        combined = _order_partials_combined(_semi(self._all_batches("order_partials", partials),
-                                                  touched, "customer_id"))
-        fresh = self._rows(_semi(tuples_now, touched, "customer_id"), combined,
-                           _semi(records_now, touched, "customer_id"))
-        self._merge(fresh, touched)
-        self.customers.store(tuples_now)
-        self.demographics.store(records_now)
+        self._merge_rows(touched, tuples, records)
+        self.customers.store(tuples, changed[0])
+        self.demographics.store(records, changed[1])
         return touched
 
 

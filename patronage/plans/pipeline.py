@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,10 @@ EXTERNAL_SOURCES = ["product_catalog", "web_events", "customer_demographics"]
 ALL_INPUTS = ["raw_customers", "raw_orders", "customer_demographics", "product_catalog", "web_events"]
 
 
+# Stored tables to which streams append rows of an input, file by file.
+STREAMED_TABLES = {"raw_customers": "stg_customers_enriched", "raw_orders": "stg_orders_enriched"}
+
+
 class AnalyticsPipeline:
     """Reads inputs from ``source_dir`` and stores results in ``warehouse``."""
 
@@ -40,11 +45,19 @@ class AnalyticsPipeline:
         self.warehouse = warehouse or Warehouse(spark)
         self.as_of = as_of
         self.written: list[tuple[str, int]] = []
+        # For streamed tables: their version before the input was listed, and the files found.
+        self._covered: dict[str, dict[str, Any]] = {}
 
     # -- inputs ------------------------------------------------------------
     def source(self, name: str) -> DataFrame:
         """An input read from the source folder with its declared schema."""
-        return read_source(self.spark, self.source_dir, name)
+        table = STREAMED_TABLES.get(name)
+        since = self.warehouse.version(table) if table else 0
+        df = read_source(self.spark, self.source_dir, name)
+        if table:
+            self._covered[table] = {
+                "since": since, "inputs": df.select(F.col("_metadata.file_path").alias("input")).distinct()}
+        return df
 
     def store_input(self, name: str) -> int:
         return self._write(self.source(name), name)
@@ -59,7 +72,7 @@ class AnalyticsPipeline:
         return any(n == name for n, _ in self.written)
 
     def _write(self, df: DataFrame, name: str) -> int:
-        rows = self.warehouse.write(df, name)
+        rows = self.warehouse.write(df, name, **self._covered.get(name, {}))
         self.written.append((name, rows))
         log.info("stored %s.%s: %d rows", self.warehouse.database, name, rows)
         return rows

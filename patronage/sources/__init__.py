@@ -8,11 +8,12 @@ from patronage.sources.readers import (
     source_path,
 )
 from patronage.sources.schemas import INPUT_SCHEMAS
-from patronage.sources.warehouse import Warehouse
+from patronage.sources.warehouse import Warehouse, WriteConflict
 
 __all__ = [
     "INPUT_SCHEMAS",
     "Warehouse",
+    "WriteConflict",
     "from_rows",
     "read_csv",
     "read_source",

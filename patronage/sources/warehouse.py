@@ -1,26 +1,45 @@
-"""The table store: a database of Parquet tables, registered in the session catalog.
+"""The table store: a database of Parquet tables that batch jobs and streams share.
 
-Every write of a table goes to a new folder ``<location>/<name>/<version>`` and
-counts once its last file, the success marker, is there: readers take the newest
-complete version. A result that still reads an older version stays readable, and
-writers of one table never touch each other's files. Writes report the rows
-written, counted while writing rather than by a second scan.
+The files of a table lie in parts, one folder for each write. A manifest lists the
+parts that make up the table; every change publishes the next manifest under a new
+number, which only one writer can take. A table is changed in three ways:
 
-Tables are registered as external tables of one database, so that SQL users can
-query them by name. Without ``spark.sql.warehouse.dir`` Spark puts the database
-under the working directory; on a cluster the setting must name shared storage.
+* :meth:`Warehouse.write` replaces it.
+* :meth:`Warehouse.append` adds rows. The part remembers the source files that the
+  rows came from, and rows of a file that the table already covers are left out.
+  So each file counts once, whether a stream or a batch job brought it.
+* :meth:`Warehouse.upsert` stores new rows for some keys. Readers drop the older rows
+  of those keys, so an update costs what it touches.
+
+:meth:`Warehouse.fold` merges the parts of a table into one. A result that still
+reads an older version stays readable until its parts are removed.
+
+Tables are registered in the session catalog as external tables of one database, so
+that SQL users can query them by name; there, appended and upserted rows show once
+they are folded. Without ``spark.sql.warehouse.dir`` Spark puts the database under
+the working directory; on a cluster the setting must name shared storage.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: Folders inside a part: the source files that it covers, and the keys whose older rows it replaces.
+INPUTS, KEYS = "_inputs", "_keys"
+
+
+class WriteConflict(RuntimeError):
+    """A table changed while it was being rebuilt, in a way that only another rebuild can take in."""
+
 
 class Warehouse:
     """A named database of stored tables."""
@@ -35,6 +54,7 @@ class Warehouse:
         self.location = location.rstrip("/")
         self._ensured = False
         self._written: dict[str, list[str]] = {}
+        self._retired: dict[str, list[str]] = {}
 
     # -- namespace -------------------------------------------------------
     def ensure_namespace(self) -> None:
@@ -44,99 +64,266 @@ class Warehouse:
                 f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}'")
             self._ensured = True
 
+    def qualified(self, name: str) -> str:
+        return f"`{self.database}`.`{name}`"
+
+    # -- manifests -------------------------------------------------------
     def _folder(self, path: str):
         """(file system, Hadoop path) of a location."""
         context = self.spark.sparkContext
         folder = context._jvm.org.apache.hadoop.fs.Path(path)
         return folder.getFileSystem(context._jsc.hadoopConfiguration()), folder
 
-    def path(self, name: str) -> str | None:
-        """The folder of the newest complete version of a table; ``None`` if there is none."""
-        files, folder = self._folder(f"{self.location}/{name}")
+    def version(self, name: str) -> int:
+        """The number of a table's newest manifest; 0 if it was never written."""
+        files, folder = self._folder(f"{self.location}/{name}/_manifests")
         if not files.exists(folder):
-            return None
-        for version in sorted((entry.getPath().getName() for entry in files.listStatus(folder)), reverse=True):
-            path = f"{self.location}/{name}/{version}"
-            if files.exists(self._folder(f"{path}/_SUCCESS")[1]):
-                return path
-        return None
+            return 0
+        names = [entry.getPath().getName() for entry in files.listStatus(folder)]
+        return max((int(name) for name in names if name.isdigit()), default=0)
 
-    def qualified(self, name: str) -> str:
-        return f"`{self.database}`.`{name}`"
+    def _manifest(self, name: str, version: int | None = None) -> dict[str, Any]:
+        """Schema, key and parts (oldest first) of a table."""
+        version = self.version(name) if version is None else version
+        if not version:
+            return {"version": 0, "parts": []}
+        files, path = self._folder(f"{self.location}/{name}/_manifests/{version:012d}")
+        stream = files.open(path)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return json.loads(text) | {"version": version}
 
-    # -- writes ----------------------------------------------------------
-    def write(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
-              replace_partitions: bool = False) -> int:
-        """Store ``df`` as table ``name`` and return the number of rows written.
+    def _publish(self, name: str, manifest: dict[str, Any], after: int) -> bool:
+        """Make a manifest the table's newest one, unless another writer was faster."""
+        folder = f"{self.location}/{name}/_manifests"
+        files, draft = self._folder(f"{folder}/.{uuid.uuid4().hex}")
+        stream = files.create(draft, True)
+        stream.write(bytearray(json.dumps(manifest).encode()))
+        stream.close()
+        context = self.spark.sparkContext
+        hadoop = context._jvm.org.apache.hadoop.fs
+        whole = context._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)  # without overwriting
+        try:
+            hadoop.FileContext.getFileContext(draft.toUri(), context._jsc.hadoopConfiguration()).rename(
+                draft, hadoop.Path(f"{folder}/{after + 1:012d}"), whole)
+        except Py4JJavaError as error:
+            files.delete(draft, False)
+            if "FileAlreadyExists" in str(error.java_exception):
+                return False
+            raise
+        return True
 
-        With ``replace_partitions`` only the partitions that occur in ``df`` are
-        replaced, inside the current version (dynamic partition overwrite); the
-        others keep their files.
-        """
-        self.ensure_namespace()
-        observation = Observation(f"rows_{name}")
+    def _new_part(self, name: str) -> str:
+        part = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        self._written.setdefault(name, []).append(part)
+        return part
+
+    def _path(self, name: str, part: str) -> str:
+        return f"{self.location}/{name}/{part}"
+
+    # -- writes ----------------------------------------------------------
+    def _store(self, df: DataFrame, path: str, partition_by: Sequence[str] = (), dynamic: bool = False) -> int:
+        """Write rows as files and count them on the way."""
+        observation = Observation(f"rows_{uuid.uuid4().hex}")
         writer = (df.observe(observation, F.count(F.lit(1)).alias("rows"))
                   .write.mode("overwrite").format("parquet"))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        path = self.path(name) if replace_partitions else None
-        if path:
+        if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
-        else:
-            path = f"{self.location}/{name}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-            self._written.setdefault(name, []).append(path)
         writer.save(path)
-        self._register(name, df, partition_by)
         return int(observation.get.get("rows", 0))
 
+    def write(self, df: DataFrame, name: str, partition_by: Sequence[str] = (), replace_partitions: bool = False,
+              inputs: DataFrame | None = None, since: int | None = None) -> int:
+        """Store ``df`` as table ``name`` and return the number of rows written.
+
+        With ``replace_partitions`` only the partitions that occur in ``df`` are
+        replaced, inside the current version (dynamic partition overwrite); the
+        others keep their files.
+
+        ``inputs`` names the source files (``input``) that ``df`` covers. Parts appended or
+        upserted after version ``since`` (by default the one at the start of the
+        write) stay in the table, unless all their source files are covered.
+        """
+        self.ensure_namespace()
+        old = self._manifest(name)
+        ordered = [c for c in df.columns if c not in partition_by] + list(partition_by)
+        if replace_partitions and len(old["parts"]) == 1:
+            return self._store(df, self._path(name, old["parts"][0]["folder"]), partition_by, dynamic=True)
+        part = self._new_part(name)
+        rows = self._store(df, self._path(name, part), partition_by)
+        entry = {"folder": part, INPUTS: inputs is not None, KEYS: False}
+        if inputs is not None:
+            self._store(inputs, f"{self._path(name, part)}/{INPUTS}")
+        known = self._manifest(name, old["version"] if since is None else since)["parts"]
+        while True:
+            now = self._manifest(name)
+            later = [p for p in now["parts"] if p not in known and (p[INPUTS] or p[KEYS])]
+            kept = self._not_covered(name, later, part) if inputs is not None else [p for p in later if p[KEYS]]
+            manifest = {"schema": df.select(*ordered).schema.jsonValue(), "partitioned": list(partition_by),
+                        "key": now.get("key"), "parts": [entry, *kept]}
+            if self._publish(name, manifest, now["version"]):
+                self._register(name, df.select(*ordered).schema, partition_by, part)
+                return rows
+
+    def _not_covered(self, name: str, parts: list[dict], by: str) -> list[dict]:
+        """The parts that hold none of the source files of part ``by``; the others must hold no further ones."""
+        kept = []
+        covered = self._inputs(name, [{"folder": by}])
+        for part in parts:
+            own = self._inputs(name, [part])
+            new = own.join(covered, "input", "left_anti").count()
+            if new and new < own.count():
+                raise WriteConflict(f"{name}: source files arrived during the rebuild; run it again")
+            if new:
+                kept.append(part)
+        return kept
+
+    def inputs(self, name: str) -> DataFrame:
+        """The source files (``input``) that the appended parts of a table cover."""
+        parts = [part for part in self._manifest(name)["parts"] if part[INPUTS]]
+        return self._inputs(name, parts) if parts else self.spark.createDataFrame([], "input string")
+
+    def _inputs(self, name: str, parts: list[dict]) -> DataFrame:
+        paths = [f"{self._path(name, part['folder'])}/{INPUTS}" for part in parts]
+        return self.spark.read.schema("input string").parquet(*paths)
+
+    def append(self, df: DataFrame, name: str, source: str,
+               build: Callable[[DataFrame], DataFrame] = lambda df: df) -> int:
+        """Add what ``build`` makes of the source files that the table doesn't cover yet; returns the rows added.
+
+        Column ``source`` of ``df`` names the file of each row and isn't stored.
+        """
+        while True:
+            now = self._manifest(name)
+            files = df.select(F.col(source).alias("input")).distinct()
+            ledger = [part for part in now["parts"] if part[INPUTS]]
+            # No more than the files of one batch.
+            seen = [row.input for row in self._inputs(name, ledger).join(files, "input", "left_semi")
+                    .distinct().collect()] if ledger else []
+            fresh = df.where(~F.col(source).isin(seen)) if seen else df
+            part = self._new_part(name)
+            rows = self._store(build(fresh.drop(source)), self._path(name, part))
+            if not rows:
+                self._remove(name, part)
+                return 0
+            self._store(fresh.select(F.col(source).alias("input")).distinct(), f"{self._path(name, part)}/{INPUTS}")
+            parts = [*now["parts"], {"folder": part, INPUTS: True, KEYS: False}]
+            if self._publish(name, now | {"parts": parts}, now["version"]):
+                return rows
+            self._remove(name, part)  # another writer may have added the same files
+
+    def upsert(self, df: DataFrame, name: str, touched: DataFrame, key: str) -> int:
+        """Replace the rows of all ``touched`` keys by those of ``df``; returns the rows written.
+
+        Keys without a row in ``df`` have none afterwards. NULL is a key like any other.
+        """
+        part = self._new_part(name)
+        rows = self._store(df, self._path(name, part))
+        self._store(touched.select(key).distinct(), f"{self._path(name, part)}/{KEYS}")
+        while True:
+            now = self._manifest(name)
+            parts = [*now["parts"], {"folder": part, INPUTS: False, KEYS: True}]
+            if self._publish(name, now | {"parts": parts, "key": key}, now["version"]):
+                return rows
+
+    def fold(self, name: str, combine: Callable[[DataFrame], DataFrame] = lambda df: df) -> bool:
+        """Merge the parts of a table into one; whether there was anything to merge.
+
+        ``combine`` may add up rows of different parts that belong together.
+
+        Parts that the fold before this one replaced are removed, as far as this
+        object wrote them: readers have from one fold to the next to finish.
+        """
+        now = self._manifest(name)
+        if len(now["parts"]) < 2:
+            return False
+        part = self._new_part(name)
+        self._store(combine(self.read(name, version=now["version"])), self._path(name, part))
+        ledger = [p for p in now["parts"] if p[INPUTS]]
+        if ledger:
+            self._store(self._inputs(name, ledger).distinct(), f"{self._path(name, part)}/{INPUTS}")
+        entry = {"folder": part, INPUTS: bool(ledger), KEYS: False}
+        while True:
+            latest = self._manifest(name)
+            if latest["parts"][:len(now["parts"])] != now["parts"]:  # replaced in the meantime
+                self._remove(name, part)
+                return False
+            if self._publish(name, latest | {"parts": [entry, *latest["parts"][len(now["parts"]):]]}, latest["version"]):
+                break
+        for old in self._retired.pop(name, []):
+            self._remove(name, old)
+        self._retired[name] = [p["folder"] for p in now["parts"] if p["folder"] in self._written[name]]
+        self._register(name, StructType.fromJson(now["schema"]), (), part)
+        return True
+
+    def _remove(self, name: str, part: str) -> None:
+        """Delete a part that this object wrote."""
+        self._written[name].remove(part)
+        files, folder = self._folder(self._path(name, part))
+        files.delete(folder, True)
+
     def remove_superseded(self, name: str) -> int:
-        """Delete the versions of a table that this object wrote and has since replaced.
+        """Delete the parts of a table that this object wrote and that have since been replaced.
 
         Call it when no earlier result of the table is still in use.
         """
-        current = self.path(name)
-        old = [path for path in self._written.get(name, []) if path != current]
-        for path in old:
-            files, folder = self._folder(path)
-            files.delete(folder, True)
-            self._written[name].remove(path)
+        current = {part["folder"] for part in self._manifest(name)["parts"]}
+        old = [part for part in self._written.get(name, []) if part not in current]
+        for part in old:
+            self._remove(name, part)
+        self._retired.pop(name, None)
         return len(old)
 
-    def _register(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
-        """Point the catalog entry at the newest version."""
+    def _register(self, name: str, schema: StructType, partition_by: Sequence[str], part: str) -> None:
+        """Point the catalog entry at a part."""
         table = self.qualified(name)
-        fields = {f.name: f for f in df.schema.fields}
-        ordered = [c for c in df.columns if c not in partition_by] + list(partition_by)
-        columns = ", ".join(f"`{c}` {fields[c].dataType.simpleString()}" for c in ordered)
+        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema.fields)
         partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")  # an external table's files stay
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet{partitioned} "
-            f"LOCATION '{self.path(name)}'")
+            f"LOCATION '{self._path(name, part)}'")
         if partition_by:
             self.spark.catalog.recoverPartitions(table)
 
     # -- reads -----------------------------------------------------------
     def exists(self, name: str) -> bool:
-        """Whether the table is registered in the catalog."""
-        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+        """Whether the table was ever written."""
+        return self.version(name) > 0
 
-    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """A scan of the stored table's newest version (partition columns included).
+    def read(self, name: str, schema: StructType | str | None = None, version: int | None = None) -> DataFrame:
+        """A scan of the stored table (partition columns included), by default of its newest version.
 
-        The schema comes from ``schema`` or the catalog entry, so a table
-        written empty reads as no rows instead of failing schema inference.
+        A table that was never written reads as no rows if ``schema`` is given.
         """
-        path = self.path(name)
-        if schema is None and self.exists(name):
-            schema = self.spark.table(self.qualified(name)).schema
-        if path is None:
+        manifest = self._manifest(name, version)
+        parts = [part["folder"] for part in manifest["parts"]]
+        if not parts:
             if schema is None:
                 raise ValueError(f"table {self.database}.{name} was never written")
             return self.spark.createDataFrame([], schema)
-        if schema is None:
-            return self.spark.read.parquet(path)
-        return self.spark.read.schema(schema).parquet(path)
+        stored = self.spark.read.schema(schema or StructType.fromJson(manifest["schema"])).parquet(
+            *[self._path(name, part) for part in parts])
+        keyed = [part["folder"] for part in manifest["parts"] if part[KEYS]]
+        if not keyed:
+            return stored
+        return self._newest(name, stored, manifest["key"], parts, keyed)
+
+    def _newest(self, name: str, stored: DataFrame, key: str, parts: list[str], keyed: list[str]) -> DataFrame:
+        """The rows of each key from the latest part that replaced them."""
+        number = F.array_position(F.array(*[F.lit(part) for part in parts]),
+                                  F.regexp_extract("_metadata.file_path", r"/(v\d{20}-\w{8})/", 1))
+        replaced = (self.spark.read.schema(stored.select(F.col(key).alias(key)).schema)
+                    .parquet(*[f"{self._path(name, part)}/{KEYS}" for part in keyed])
+                    .select(F.col(key).alias("_key"), number.alias("_since"))
+                    .groupBy("_key").agg(F.max("_since").alias("_since")))
+        rows = stored.select("*", number.alias("_part"))
+        return (rows.join(replaced, rows[key].eqNullSafe(replaced["_key"]), "left")
+                .where("_since IS NULL OR _part >= _since").select(*stored.columns))
 
     def publish_view(self, df: DataFrame, name: str) -> DataFrame:
         """Name a query without storing rows (a session temporary view)."""

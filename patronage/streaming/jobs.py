@@ -1,14 +1,13 @@
 """Streaming upkeep of the stored tables.
 
-Inputs are append-only streams of new files. Typed tables are appended with
-the Parquet file sink, whose commit log makes each micro-batch land exactly
-once. Aggregated marts are kept by ``foreachBatch``: each micro-batch is
-applied through the incremental upkeep classes with the epoch id as batch id,
-so an epoch replayed after a failure rewrites the same state partition and
-never double counts. There is no watermark: late rows count like any other.
+Inputs are append-only streams of new files. Every micro-batch names the files
+that its rows came from, and the stored tables remember which files they cover:
+a replay after a failure, a second stream over the same feed or a batch refresh in
+between neither loses nor doubles rows. Marts are kept through the incremental
+upkeep classes. There is no watermark: late rows count like any other.
 
 Each job comes in two forms: ``start_*`` returns the running query (for a
-long-running deployment with a processing-time trigger), and the function
+long-running deployment with a processing-time trigger, and ages as of today), and the function
 named after the table drains everything available and returns the stored
 rows. Without an explicit checkpoint location the drain starts a new stream
 over an empty table; with one it resumes where that checkpoint stopped
@@ -27,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from patronage.operators import staging
 from patronage.plans.incremental import (
+    SOURCE_FILE,
     CustomerLifetimeValueUpkeep,
     CustomerOrdersUpkeep,
     CustomerSegmentsUpkeep,
@@ -36,8 +36,7 @@ from patronage.plans.incremental import (
 )
 from patronage.plans.pipeline import REPORTING_DATE
 from patronage.session import streaming_checkpoint_root
-from patronage.sources import Warehouse, read_source, read_source_stream
-from patronage.sources.schemas import RAW_CUSTOMERS, RAW_ORDERS, WEB_EVENTS
+from patronage.sources import INPUT_SCHEMAS, Warehouse, read_source, read_source_stream
 
 DEFAULT_DATABASE = "analytics"
 # Files per micro-batch: a backlog (or a first run over years of files) is
@@ -51,7 +50,8 @@ COMPACT_EVERY = 60
 
 def _stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """New files of one input as a stream, at most ``MAX_FILES_PER_TRIGGER`` per micro-batch."""
-    return read_source_stream(spark, source_dir, table, max_files_per_trigger=MAX_FILES_PER_TRIGGER)
+    stream = read_source_stream(spark, source_dir, table, max_files_per_trigger=MAX_FILES_PER_TRIGGER)
+    return stream.select("*", F.col("_metadata.file_path").alias(SOURCE_FILE))
 
 
 def _trigger(writer, processing_time: str | None):
@@ -81,55 +81,54 @@ def _drain(query: StreamingQuery) -> None:
 
 # -- appended typed tables ------------------------------------------------------
 
-def _start_append(spark: SparkSession, warehouse: Warehouse, source: DataFrame, table: str,
-                  checkpoint_location: str, processing_time: str | None) -> StreamingQuery:
-    if warehouse.path(table) is None:
-        warehouse.write(spark.createDataFrame([], source.schema), table)
-    writer = (source.writeStream.format("parquet").outputMode("append")
-              .option("path", warehouse.path(table))
-              .option("checkpointLocation", checkpoint_location)
-              .queryName(f"append_{table}_{uuid.uuid4().hex[:8]}"))
-    return _trigger(writer, processing_time).start()
+def _start_append(spark: SparkSession, warehouse: Warehouse, source_dir: str, input_name: str, table: str,
+                  build: Callable[[DataFrame], DataFrame], checkpoint_location: str,
+                  processing_time: str | None, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
+    """Append ``build`` of every new file to a stored table that batch jobs may also replace."""
+    if not warehouse.exists(table):
+        warehouse.write(build(spark.createDataFrame([], INPUT_SCHEMAS[input_name])), table)
+
+    def apply(rows: DataFrame, epoch: int) -> None:
+        warehouse.append(rows, table, SOURCE_FILE, build)
+
+    return _start_upkeep(spark, source_dir, input_name, apply, checkpoint_location, processing_time,
+                         f"append_{table}", lambda: warehouse.fold(table), compact_every)
 
 
 def _append_job(spark: SparkSession, source_dir: str, table: str, build: Callable[[DataFrame], DataFrame],
-                input_name: str, input_schema, database: str, checkpoint_location: str | None,
+                input_name: str, database: str, checkpoint_location: str | None,
                 new_stream: bool | None) -> DataFrame:
     warehouse = Warehouse(spark, database)
     location, new = _location(spark, table, checkpoint_location, new_stream)
     if new:
         # a new stream writes a new table
-        warehouse.write(build(spark.createDataFrame([], input_schema)), table)
-    stream = _stream(spark, source_dir, input_name)
-    _drain(_start_append(spark, warehouse, build(stream), table, location, None))
+        warehouse.write(build(spark.createDataFrame([], INPUT_SCHEMAS[input_name])), table)
+    _drain(_start_append(spark, warehouse, source_dir, input_name, table, build, location, None))
     return warehouse.read(table)
 
 
 def start_enriched_orders(spark: SparkSession, source_dir: str, checkpoint_location: str, *,
-                          database: str = DEFAULT_DATABASE, as_of: dt.date | str | None = REPORTING_DATE,
+                          database: str = DEFAULT_DATABASE, as_of: dt.date | str | None = None,
                           processing_time: str | None = "2 minutes") -> StreamingQuery:
     """Append enriched orders as order files land (replaces the two-minute rebuild)."""
-    stream = staging.stg_orders_enriched(_stream(spark, source_dir, "raw_orders"), as_of)
-    return _start_append(spark, Warehouse(spark, database), stream, "stg_orders_enriched",
-                         checkpoint_location, processing_time)
+    return _start_append(spark, Warehouse(spark, database), source_dir, "raw_orders", "stg_orders_enriched",
+                         lambda df: staging.stg_orders_enriched(df, as_of), checkpoint_location, processing_time)
 
 
 def start_enriched_customers(spark: SparkSession, source_dir: str, checkpoint_location: str, *,
-                             database: str = DEFAULT_DATABASE, as_of: dt.date | str | None = REPORTING_DATE,
+                             database: str = DEFAULT_DATABASE, as_of: dt.date | str | None = None,
                              processing_time: str | None = "2 minutes") -> StreamingQuery:
     """Append enriched customer records as register files land."""
-    stream = staging.stg_customers_enriched(_stream(spark, source_dir, "raw_customers"), as_of)
-    return _start_append(spark, Warehouse(spark, database), stream, "stg_customers_enriched",
-                         checkpoint_location, processing_time)
+    return _start_append(spark, Warehouse(spark, database), source_dir, "raw_customers", "stg_customers_enriched",
+                         lambda df: staging.stg_customers_enriched(df, as_of), checkpoint_location, processing_time)
 
 
 def start_web_events_ingest(spark: SparkSession, source_dir: str, checkpoint_location: str, *,
                             database: str = DEFAULT_DATABASE,
                             processing_time: str | None = "1 minute") -> StreamingQuery:
     """Append typed tracking events as event files land."""
-    stream = staging.stg_web_events(_stream(spark, source_dir, "web_events"))
-    return _start_append(spark, Warehouse(spark, database), stream, "stg_web_events",
-                         checkpoint_location, processing_time)
+    return _start_append(spark, Warehouse(spark, database), source_dir, "web_events", "stg_web_events",
+                         staging.stg_web_events, checkpoint_location, processing_time)
 
 
 def stream_enriched_orders(spark: SparkSession, source_dir: str, *, database: str = DEFAULT_DATABASE,
@@ -138,7 +137,7 @@ def stream_enriched_orders(spark: SparkSession, source_dir: str, *, database: st
                            new_stream: bool | None = None) -> DataFrame:
     """Drain the order feed into the enriched order table; return its rows."""
     return _append_job(spark, source_dir, "stg_orders_enriched",
-                       lambda df: staging.stg_orders_enriched(df, as_of), "raw_orders", RAW_ORDERS,
+                       lambda df: staging.stg_orders_enriched(df, as_of), "raw_orders",
                        database, checkpoint_location, new_stream)
 
 
@@ -148,7 +147,7 @@ def stream_enriched_customers(spark: SparkSession, source_dir: str, *, database:
                               new_stream: bool | None = None) -> DataFrame:
     """Drain the customer register into the enriched customer table; return its rows."""
     return _append_job(spark, source_dir, "stg_customers_enriched",
-                       lambda df: staging.stg_customers_enriched(df, as_of), "raw_customers", RAW_CUSTOMERS,
+                       lambda df: staging.stg_customers_enriched(df, as_of), "raw_customers",
                        database, checkpoint_location, new_stream)
 
 
@@ -157,7 +156,7 @@ def stream_web_events_ingest(spark: SparkSession, source_dir: str, *, database:
                              new_stream: bool | None = None) -> DataFrame:
     """Drain tracking events into the typed event table; return its rows."""
     return _append_job(spark, source_dir, "stg_web_events", staging.stg_web_events, "web_events",
-                       WEB_EVENTS, database, checkpoint_location, new_stream)
+                       database, checkpoint_location, new_stream)
 
 
 # -- marts kept by foreachBatch ---------------------------------------------------
@@ -191,7 +190,7 @@ def _upkeep_job(spark: SparkSession, name: str, checkpoint_location: str | None,
 
 
 def start_order_summary(spark: SparkSession, source_dir: str, checkpoint_location: str, *,
-                        database: str = DEFAULT_DATABASE, as_of: dt.date | str | None = REPORTING_DATE,
+                        database: str = DEFAULT_DATABASE, as_of: dt.date | str | None = None,
                         processing_time: str | None = "1 minute",
                         compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     upkeep = OrderSummaryUpkeep(Warehouse(spark, database), as_of=as_of)
@@ -238,7 +237,7 @@ def _customer_orders_apply(spark: SparkSession, source_dir: str, upkeep: Custome
 
 
 def start_customer_orders(spark: SparkSession, source_dir: str, checkpoint_location: str, *,
-                          database: str = DEFAULT_DATABASE, as_of: dt.date | str | None = REPORTING_DATE,
+                          database: str = DEFAULT_DATABASE, as_of: dt.date | str | None = None,
                           processing_time: str | None = "1 minute",
                           compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     upkeep = CustomerOrdersUpkeep(Warehouse(spark, database), as_of=as_of)
@@ -260,7 +259,7 @@ def stream_customer_orders(spark: SparkSession, source_dir: str, *, database: st
 
 
 def start_customer_segments(spark: SparkSession, source_dir: str, checkpoint_location: str, *,
-                            database: str = DEFAULT_DATABASE, as_of: dt.date | str | None = REPORTING_DATE,
+                            database: str = DEFAULT_DATABASE, as_of: dt.date | str | None = None,
                             processing_time: str | None = "1 minute",
                             compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     upkeep = CustomerSegmentsUpkeep(Warehouse(spark, database), as_of=as_of)

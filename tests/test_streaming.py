@@ -6,7 +6,9 @@ import datetime as dt
 import shutil
 
 from patronage.operators import marts, staging, web
-from patronage.sources import read_source
+from patronage.plans.incremental import CustomerLifetimeValueUpkeep, CustomerSegmentsUpkeep
+from patronage.plans.pipeline import AnalyticsPipeline
+from patronage.sources import Warehouse, read_source
 from patronage.streaming import jobs as streams
 
 AS_OF = dt.date(2025, 1, 1)
@@ -78,3 +80,53 @@ def test_backlog_drains_in_bounded_epochs(spark, tmp_path, odd_dir, monkeypatch)
 def test_a_table_in_a_single_file_streams_like_a_folder(spark, odd_dir):
     out = streams.stream_enriched_orders(spark, odd_dir, database="stream_test")
     assert same(out, staging.stg_orders_enriched(read_source(spark, odd_dir, "raw_orders"), AS_OF))
+
+
+def test_a_batch_refresh_and_a_stream_share_a_table(spark, tmp_path, odd_dir):
+    folder, land_rest, orders = landing(spark, tmp_path, odd_dir, "raw_orders", "order_id")
+    checkpoint, store = str(tmp_path / "ck_shared"), Warehouse(spark, "share_test")
+    streams.stream_enriched_orders(spark, folder, database="share_test", checkpoint_location=checkpoint, new_stream=True)
+    land_rest()  # the refresh takes in a file that the stream has yet to read
+    assert AnalyticsPipeline(spark, folder, store, AS_OF).build_stg_orders_enriched() == orders.count()
+    late = orders.limit(5)
+    late.coalesce(1).write.mode("append").parquet(f"{folder}/raw_orders.parquet")
+    out = streams.stream_enriched_orders(spark, folder, database="share_test", checkpoint_location=checkpoint)
+    assert same(out, staging.stg_orders_enriched(orders.unionByName(late), AS_OF))
+
+
+def test_a_running_stream_goes_on_after_a_batch_refresh(spark, tmp_path, odd_dir):
+    folder, land_rest, orders = landing(spark, tmp_path, odd_dir, "raw_orders", "order_id")
+    store = Warehouse(spark, "running_test")
+    query = streams.start_enriched_orders(spark, folder, str(tmp_path / "ck_running"), database="running_test",
+                                          as_of=AS_OF, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        AnalyticsPipeline(spark, folder, store, AS_OF).build_stg_orders_enriched()
+        land_rest()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert same(store.read("stg_orders_enriched"), staging.stg_orders_enriched(orders, AS_OF))
+
+
+def test_streams_that_feed_one_mart_count_every_order_once(spark, tmp_path, odd_dir):
+    folder, land_rest, orders = landing(spark, tmp_path, odd_dir, "raw_orders", "order_id")
+    for table in ("raw_customers", "customer_demographics"):
+        read_source(spark, odd_dir, table).write.parquet(f"{folder}/{table}.parquet")
+    starts = [(streams.start_customer_orders, {"as_of": AS_OF}), (streams.start_customer_segments, {"as_of": AS_OF}),
+              (streams.start_customer_lifetime_value, {}), (streams.start_scoring_report, {})]
+    store = Warehouse(spark, "pair_test")
+    CustomerSegmentsUpkeep(store, AS_OF).reset()
+    CustomerLifetimeValueUpkeep(store).reset()
+    for step in range(2):
+        for k, (start, options) in enumerate(starts):
+            start(spark, folder, str(tmp_path / f"ck_{k}"), database="pair_test", processing_time=None,
+                  compact_every=1, **options).awaitTermination()
+        if not step:
+            land_rest()
+    batch = AnalyticsPipeline(spark, folder, Warehouse(spark, "pair_batch_test"), AS_OF)
+    for build in ("stg_customers_enriched", "customer_orders", "customer_segments", "customer_lifetime_value",
+                  "customer_scoring_report"):
+        getattr(batch, f"build_{build}")()
+    for table in ("customer_orders", "customer_segments", "customer_lifetime_value", "customer_scoring_report"):
+        assert same(store.read(table), batch.warehouse.read(table)), table

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.sources import Warehouse, from_rows, read_csv, read_source
+from patronage.sources import Warehouse, WriteConflict, from_rows, read_csv, read_source
 from patronage.sources.schemas import RAW_ORDERS
 
 
@@ -79,3 +79,59 @@ def test_two_writers_of_one_table_both_succeed(spark):
         rows = list(pool.map(lambda k: stores[k].write(stores[k].spark.range(10 + k), "shared"), range(2)))
     assert rows == [10, 11]
     assert stores[0].read("shared").count() in rows
+
+
+def test_an_upsert_stores_only_what_it_touches(spark):
+    wh = Warehouse(spark, "store_test")
+    wh.write(spark.range(1000).select((F.col("id") % 500).alias("k"), F.lit("old").alias("v")), "keyed")
+    before = wh.read("keyed")
+    fresh = spark.createDataFrame([(7, "new"), (None, "new")], "k long, v string")
+    touched = spark.createDataFrame([(7,), (8,), (None,)], "k long")
+    assert wh.upsert(fresh, "keyed", touched, "k") == 2
+    assert wh.upsert(fresh.where("k IS NULL"), "keyed", touched.where("k IS NULL"), "k") == 1
+
+    def expect():
+        rows = wh.read("keyed")
+        assert rows.count() == 1000 - 4 + 2  # two rows of 7 became one, those of 8 are gone
+        assert sorted(rows.where("v = 'new'").collect(), key=str) == [(7, "new"), (None, "new")]
+
+    expect()
+    assert wh.fold("keyed") and not wh.fold("keyed")
+    expect()
+    assert before.count() == 1000  # readers of the old version are not disturbed
+    assert spark.table("store_test.keyed").count() == 998
+    assert wh.remove_superseded("keyed") == 3
+    expect()
+
+
+def test_rows_of_a_source_file_are_added_once(spark):
+    wh = Warehouse(spark, "store_test")
+    rows = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, "c")], "id long, file string")
+    wh.write(rows.drop("file").limit(0), "fed")
+    assert wh.append(rows.where("file = 'a'"), "fed", "file") == 2
+    assert wh.append(rows.where("file IN ('a', 'b')"), "fed", "file") == 1
+    assert wh.append(rows.where("file = 'a'"), "fed", "file") == 0
+
+    def files(names):
+        return spark.createDataFrame([(name,) for name in names], "input string")
+
+    began = wh.version("fed")
+    rebuilt = rows.where("file != 'c'").drop("file")
+    wh.append(rows.where("file = 'c'"), "fed", "file")  # arrives while the table is rebuilt from a and b
+    wh.write(rebuilt, "fed", inputs=files("ab"), since=began)
+    assert sorted(row.id for row in wh.read("fed").collect()) == [1, 2, 3, 4]
+    assert wh.append(rows, "fed", "file") == 0
+    assert wh.fold("fed") and wh.append(rows, "fed", "file") == 0
+    began = wh.version("fed")
+    wh.append(spark.createDataFrame([(5, "d"), (6, "e")], rows.schema), "fed", "file")  # only d is in the rebuild
+    with pytest.raises(WriteConflict):
+        wh.write(rows.drop("file"), "fed", inputs=files("abcd"), since=began)
+
+
+def test_writers_that_add_to_one_table_all_count(spark):
+    Warehouse(spark, "store_test").write(spark.range(0), "busy")
+    stores = [Warehouse(spark, "store_test") for _ in range(4)]
+    with ThreadPoolExecutor(4) as pool:
+        added = list(pool.map(lambda k: stores[k].append(
+            stores[k].spark.range(3).withColumn("file", F.lit(f"f{k // 2}")), "busy", "file"), range(4)))
+    assert sorted(added) == [0, 0, 3, 3] and stores[0].read("busy").count() == 6
