@@ -91,6 +91,48 @@ def upstream_lineage(edges: DataFrame) -> DataFrame:
     return _union_all(found).select("dataset_id", "ancestor_id", F.col("depth").cast("int"))
 
 
+def lineage_changes(lineage: DataFrame, edges: DataFrame) -> DataFrame:
+    """The pairs of :func:`upstream_lineage` that further ``edges`` add or bring closer.
+
+    ``lineage`` holds the pairs known so far. Each changed path has a first new edge:
+    known steps lead to it, and behind it follow known steps or another changed path.
+    So only datasets at or below a new edge are looked at.
+    """
+    new = _store(distinct_edges(edges).join(
+        lineage.where("depth = 1").select("dataset_id", F.col("ancestor_id").alias("parent_id")),
+        ["dataset_id", "parent_id"], "left_anti"))
+    below = lineage.select(F.col("dataset_id").alias("node"), F.col("ancestor_id").alias("dataset_id"), "depth")
+    # Ways that end with a new edge, the first one on them.
+    first = new.select("dataset_id", F.col("parent_id").alias("ancestor_id"), F.lit(1).alias("depth")).unionByName(
+        below.join(new, "dataset_id").select(F.col("node").alias("dataset_id"), F.col("parent_id").alias("ancestor_id"),
+                                             (F.col("depth") + 1).alias("depth")))
+    first = _store(_shortest(first))
+    changed = _store(_closer(first, lineage))
+    found, step = changed, lineage
+    while True:
+        ways = first.select("dataset_id", F.col("ancestor_id").alias("via"), F.col("depth").alias("steps"))
+        longer = ways.join(step.select(F.col("dataset_id").alias("via"), "ancestor_id", "depth"), "via").select(
+            "dataset_id", "ancestor_id", (F.col("steps") + F.col("depth")).alias("depth"))
+        fresh = _store(_closer(_closer(_shortest(longer), lineage), found))
+        if step is lineage:  # the known steps are followed once, after that only what has changed
+            fresh = _store(_shortest(fresh.unionByName(changed)))
+        if fresh.isEmpty():
+            return found
+        found = _store(_shortest(found.unionByName(fresh)))
+        step = fresh
+
+
+def _shortest(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("dataset_id", "ancestor_id").agg(F.min("depth").cast("int").alias("depth"))
+
+
+def _closer(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs that are not known, or only at a greater depth."""
+    before = known.select("dataset_id", "ancestor_id", F.col("depth").alias("before"))
+    return (pairs.join(before, ["dataset_id", "ancestor_id"], "left")
+            .where("before IS NULL OR depth < before").drop("before"))
+
+
 def downstream_impact(edges: DataFrame) -> DataFrame:
     """Every (dataset_id, dependent_id) whose dependent reads the dataset transitively, at the shortest depth."""
     return upstream_lineage(edges).select(
@@ -218,35 +260,31 @@ def graph_nodes(edges: DataFrame, datasets: DataFrame | None = None) -> DataFram
 def refresh_waves(edges: DataFrame, datasets: DataFrame) -> DataFrame:
     """A refresh wave per dataset: the longest path to a dataset without parents.
 
-    Layers are peeled like a topological sort: a node gets its wave once all
-    its parents have one, so each round only looks at children of the nodes
-    placed in the round before. Nodes on a cycle, or below one, never
+    Layers are peeled like a topological sort. Every dataset counts its parents
+    without a wave; a round takes those placed in the round before off the counts of
+    their children, and children with none left are placed next. So a round reads
+    only the edges of newly placed datasets. Datasets on a cycle, or below one, never
     complete and get a NULL wave.
     """
-    e = _cut(distinct_edges(edges))
-    nodes = _cut(graph_nodes(edges, datasets))
-    frontier = _cut(nodes.join(e, "dataset_id", "left_anti").withColumn("wave", F.lit(0)))
-    placed_parts = [frontier]
+    e = _store(distinct_edges(edges))
+    nodes = graph_nodes(edges, datasets)
+    counts = _store(e.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("unplaced")))
+    placed = _store(nodes.join(counts, "dataset_id", "left_anti").withColumn("wave", F.lit(0)))
+    waves, frontier, wave, partial = [placed], placed, 0, None
     while True:
-        placed = _union_all(placed_parts)
-        candidates = (e.join(frontier.select(F.col("dataset_id").alias("parent_id")), "parent_id", "left_semi")
-                      .select("dataset_id").distinct()
-                      .join(placed, "dataset_id", "left_anti"))
-        parent_waves = placed.select(F.col("dataset_id").alias("parent_id"), "wave")
-        step = (e.join(candidates, "dataset_id", "left_semi")
-                .join(parent_waves, "parent_id", "left")
-                .groupBy("dataset_id")
-                .agg(F.count(F.lit(1)).alias("parents"), F.count("wave").alias("placed_parents"),
-                     F.max("wave").alias("top"))
-                .where(F.col("parents") == F.col("placed_parents"))
-                .select("dataset_id", (F.col("top") + 1).alias("wave")))
-        step = _cut(step)
-        if step.isEmpty():
+        wave += 1
+        reached = (e.join(frontier.select(F.col("dataset_id").alias("parent_id")), "parent_id")
+                   .groupBy("dataset_id").agg(F.count(F.lit(1)).alias("done")))
+        # Counts of datasets that wait for further parents; the others are at their first one.
+        waiting = reached if partial is None else reached.unionByName(partial)
+        waiting = waiting.groupBy("dataset_id").agg(F.sum("done").alias("done"))
+        state = _store(waiting.join(counts, "dataset_id"))
+        frontier = state.where("done = unplaced").select("dataset_id", F.lit(wave).alias("wave"))
+        if frontier.isEmpty():
             break
-        placed_parts.append(step)
-        frontier = step
-    placed = _union_all(placed_parts)
-    return nodes.join(placed, "dataset_id", "left").select("dataset_id", F.col("wave").cast("int"))
+        waves.append(frontier)
+        partial = state.where("done < unplaced").select("dataset_id", "done")
+    return nodes.join(_union_all(waves), "dataset_id", "left").select("dataset_id", F.col("wave").cast("int"))
 
 
 def _without_dead_ends(edges: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -69,31 +69,67 @@ def daily_web_funnel(web_events: DataFrame) -> DataFrame:
     )
 
 
-def web_visit_sessions(web_events: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> DataFrame:
-    """Each customer's events split into visits wherever more than ``gap_minutes`` pass without one.
+def visit_slots(web_events: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES, **extra: Column) -> DataFrame:
+    """Each customer's events, added up by clock slots as long as the gap between visits.
 
-    ``web_events`` is the staged event table; events without a customer or a time are
-    left out. Events of one clock slot as long as the gap always belong to one visit,
-    so they are added up first: a very active account then has one row a slot to put in
-    order, however many events it sends.
+    Events of one slot always belong to one visit. A very active account then has one
+    row a slot to put in order, however many events it sends. ``web_events`` is the
+    staged event table; events without a customer or a time are left out. ``extra``
+    are further aggregates.
     """
     gap = gap_minutes * 60
     at = F.col("event_timestamp")
     slot = F.struct(at.cast("date").alias("day"),
                     F.floor((F.hour(at) * 3600 + F.minute(at) * 60 + F.second(at)) / gap).alias("number"))
-    slots = (web_events.where(F.col("customer_id").isNotNull() & at.isNotNull())
-             .groupBy("customer_id", slot.alias("slot"))
-             .agg(F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("events"),
-                  *[F.count_if(F.col("event_type") == F.lit(label)).alias(name) for name, label in FUNNEL_EVENTS]))
-    in_order = Window.partitionBy("customer_id").orderBy("first")
-    pause = F.col("first") - F.lag("last").over(in_order)
-    begins = (pause > F.make_dt_interval(mins=F.lit(gap_minutes))).cast("int")
-    visits = (slots.withColumn("begins", F.coalesce(begins, F.lit(0)))
-              .withColumn("visit", F.sum("begins").over(in_order))
+    return (web_events.where(F.col("customer_id").isNotNull() & at.isNotNull())
+            .groupBy("customer_id", slot.alias("slot"))
+            .agg(F.min(at).alias("session_start"), F.max(at).alias("session_end"), F.count(F.lit(1)).alias("event_count"),
+                 *[F.count_if(F.col("event_type") == F.lit(label)).alias(name) for name, label in FUNNEL_EVENTS],
+                 *[column.alias(name) for name, column in extra.items()])
+            .drop("slot"))
+
+
+def merged_visits(pieces: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES, **extra: Column) -> DataFrame:
+    """Visits from pieces of visits (slots, or visits found earlier), which may overlap.
+
+    A visit begins where more than ``gap_minutes`` have passed since the end of all
+    earlier pieces, so a late piece can join two visits into one.
+    """
+    in_order = Window.partitionBy("customer_id").orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = (F.col("session_start") - reached > F.make_dt_interval(mins=F.lit(gap_minutes))).cast("int")
+    visits = (pieces.withColumn("begins", F.coalesce(begins, F.lit(0)))
+              .withColumn("visit", F.sum("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
               .groupBy("customer_id", "visit")
-              .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"),
-                   F.sum("events").alias("event_count"), *[F.sum(name).alias(name) for name, _ in FUNNEL_EVENTS]))
-    return visits.select(*SESSION_COLUMNS[:-1], (F.col("purchases") > 0).alias("converted"))
+              .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                   *[F.sum(name).alias(name) for name in SESSION_COLUMNS[3:-1]],
+                   *[column.alias(name) for name, column in extra.items()]))
+    return visits.select(*SESSION_COLUMNS[:-1], (F.col("purchases") > 0).alias("converted"), *extra)
+
+
+def web_visit_sessions(web_events: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> DataFrame:
+    """Each customer's events split into visits wherever more than ``gap_minutes`` pass without one."""
+    return merged_visits(visit_slots(web_events, gap_minutes), gap_minutes)
+
+
+def campaign_conversions(web_events: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> DataFrame:
+    """Per web campaign: visits, visitors and the share of visits that led to a purchase.
+
+    ``web_events`` is the staged event table. An event's campaign is the parameter
+    ``utm_campaign`` of its page address, as written there; a visit's campaign is that
+    of its earliest event with one (ties: the first by name). Visits without a
+    campaign form the NULL row.
+    """
+    name = F.regexp_extract("page_url", r"[?&]utm_campaign=([^&#]*)", 1)
+    named = F.when(name != "", F.struct("event_timestamp", name.alias("name")))
+    visits = merged_visits(visit_slots(web_events, gap_minutes, campaign=F.min(named)), gap_minutes,
+                           campaign=F.min("campaign"))
+    visitors = (visits.groupBy(F.col("campaign.name").alias("campaign"), "customer_id")
+                .agg(F.count(F.lit(1)).alias("visits"), F.count_if("converted").alias("converted_visits")))
+    return visitors.groupBy("campaign").agg(
+        F.sum("visits").alias("visits"), F.count(F.lit(1)).alias("visitors"),
+        F.sum("converted_visits").alias("converted_visits"),
+    ).withColumn("conversion_rate", F.col("converted_visits") / F.col("visits"))
 
 
 def product_web_demand(products: DataFrame, web_events: DataFrame) -> DataFrame:

@@ -15,17 +15,17 @@ recomputation reads a fraction of what a full rebuild would. ``compact`` folds t
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions import mean_as_double
 from patronage.functions.columns import MONEY_SUM
-from patronage.operators import marts, scoring, staging, web
+from patronage.operators import lineage, marts, scoring, staging, web
 from patronage.operators.marts import ENRICHED_CUSTOMER_COLUMNS
 from patronage.session import checkpoint_dir
-from patronage.sources import Warehouse
+from patronage.sources import Warehouse, constant_rows
 from patronage.sources.schemas import CUSTOMER_DEMOGRAPHICS, RAW_CUSTOMERS, RAW_ORDERS, WEB_EVENTS
 
 #: Column of streamed rows that names the file they came from.
@@ -130,28 +130,25 @@ def _order_partials_combined(partials: DataFrame) -> DataFrame:
         F.sum("completed_sum").cast(MONEY_SUM).alias("completed_sum"))
 
 
-def buyer_bitmaps(orders: DataFrame) -> DataFrame:
-    """Who bought on each day, as bitmaps of customer ids: one for every 32,768 neighbouring ids.
+def id_range() -> Column:
+    """The range of 32,768 neighbouring ids to which a customer belongs."""
+    return F.bitmap_bucket_number("customer_id").alias("ids")
 
-    ``orders`` has ``order_date`` and ``customer_id``. Bitmaps of different batches
-    can be merged, so distinct buyers stay exact without keeping (day, buyer) pairs.
-    """
-    return (orders.where(F.col("customer_id").isNotNull())
-            .groupBy("order_date", F.bitmap_bucket_number("customer_id").alias("ids"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("customer_id")).alias("buyers")))
 
+def buyers_in_range() -> Column:
+    """A bitmap of the customers of an id range that bought something.
 
-def merged_bitmaps(bitmaps: DataFrame) -> DataFrame:
-    """One bitmap per day and id range, from those of several batches, in order of days."""
-    return (bitmaps.groupBy("order_date", "ids").agg(F.bitmap_or_agg("buyers").alias("buyers"))
-            .repartitionByRange("order_date").sortWithinPartitions("order_date"))
+    Bitmaps of different batches can be merged, so distinct buyers stay exact
+    without keeping (day, buyer) pairs.
+    """
+    return F.bitmap_construct_agg(F.bitmap_bit_position("customer_id")).alias("buyers")
 
 
-def on_days(df: DataFrame, days: list[dt.date | None]) -> DataFrame:
+def on_days(df: DataFrame, days: Iterable[dt.date | None], column: str = "order_date") -> DataFrame:
     """Rows of some days; the list reaches the scan, which skips row groups of other days."""
-    known = [day for day in days if day is not None]
-    wanted = F.col("order_date").isin(known) if known else F.lit(False)
-    return df.where(wanted | F.col("order_date").isNull() if None in days else wanted)
+    known = ", ".join(f"DATE'{day}'" for day in days if day is not None)
+    wanted = f"{column} IN ({known})" if known else "false"
+    return df.where(f"{wanted} OR {column} IS NULL" if None in days else wanted)
 
 
 class OrderSummaryUpkeep(_Upkeep):
@@ -159,28 +156,26 @@ class OrderSummaryUpkeep(_Upkeep):
 
     output = "order_summary"
     key = "order_date"
-    folds = {"buyers": "_fold_buyers", "measures": "_fold_measures"}
+    folds = {"days": "_fold_days"}
 
     @staticmethod
-    def _fold_buyers(rows: DataFrame) -> DataFrame:
-        return merged_bitmaps(rows)
+    def _merged(rows: DataFrame) -> DataFrame:
+        sums = [c for c in rows.columns if c not in ("order_date", "ids", "buyers", "revenue")]
+        return rows.groupBy("order_date", "ids").agg(
+            F.bitmap_or_agg("buyers").alias("buyers"), F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
+            *[F.sum(c).alias(c) for c in sums]).select(*rows.columns)
 
-    @staticmethod
-    def _fold_measures(rows: DataFrame) -> DataFrame:
-        counts = [c for c in rows.columns if c not in ("order_date", "revenue")]
-        return rows.groupBy("order_date").agg(
-            F.sum("revenue").cast(MONEY_SUM).alias("revenue"), *[F.sum(c).alias(c) for c in counts]
-        ).select(*rows.columns)
+    @classmethod
+    def _fold_days(cls, rows: DataFrame) -> DataFrame:
+        return cls._merged(rows).repartitionByRange("order_date").sortWithinPartitions("order_date")
 
     def __init__(self, warehouse: Warehouse, as_of: dt.date | str | None = None):
         super().__init__(warehouse)
         self.as_of = as_of
 
-    def _buyers(self, raw_orders: DataFrame) -> DataFrame:
-        return buyer_bitmaps(staging.stg_orders(raw_orders))
-
-    def _measures(self, raw_orders: DataFrame) -> DataFrame:
-        return staging.stg_orders_enriched(raw_orders, self.as_of).groupBy("order_date").agg(
+    def _days(self, raw_orders: DataFrame) -> DataFrame:
+        return staging.stg_orders_enriched(raw_orders, self.as_of).groupBy("order_date", id_range()).agg(
+            buyers_in_range(),
             F.count("order_id").alias("total_orders"),
             F.sum("order_amount").alias("revenue"),
             F.count("order_amount").alias("amounts"),
@@ -190,36 +185,28 @@ class OrderSummaryUpkeep(_Upkeep):
     def reset(self) -> None:
         """Start from nothing: empty state and an empty stored table."""
         like = self._empty(RAW_ORDERS)
-        self._reset_state("buyers", self._buyers(like))
-        self._reset_state("measures", self._measures(like))
+        self._reset_state("days", self._days(like))
         self._reset_output(marts.order_summary(staging.stg_orders_enriched(like, self.as_of)))
 
     def apply(self, raw_orders: DataFrame, batch_id: int) -> None:
-        self._add("buyers", raw_orders, self._buyers, batch_id)
-        self._add("measures", raw_orders, self._measures, batch_id)
+        self._add("days", raw_orders, self._days, batch_id)
         self._recompute(staging.stg_orders(raw_orders).select("order_date"))
 
     def _state_keys(self) -> DataFrame:
-        return self._partials_of("measures").select("order_date")
+        return self._partials_of("days").select("order_date")
 
     def _recompute(self, touched: DataFrame) -> None:
         touched = touched.distinct()
         days = [row.order_date for row in touched.collect()]  # no more than the calendar has
         counts = [f"{s}_orders" for s in marts.SUMMARY_STATUSES + marts.SUMMARY_SIZES]
         revenue = F.sum("revenue").cast(MONEY_SUM)
-        day = on_days(self._partials_of("measures"), days).groupBy("order_date").agg(
+        fresh = self._merged(on_days(self._partials_of("days"), days)).groupBy("order_date").agg(
+            F.sum(F.bitmap_count("buyers")).alias("unique_customers"),
             F.sum("total_orders").alias("total_orders"),
             revenue.alias("daily_revenue"),
             mean_as_double(revenue, F.sum("amounts")).alias("avg_order_value"),
             *[F.sum(c).alias(c) for c in counts])
-        unique = (on_days(self._partials_of("buyers"), days)
-                  .groupBy("order_date", "ids").agg(F.bitmap_count(F.bitmap_or_agg("buyers")).alias("buyers"))
-                  .groupBy("order_date").agg(F.sum("buyers").alias("unique_customers")))
-        fresh = (day.join(unique, day["order_date"].eqNullSafe(unique["order_date"]), "left")
-                 .select(day["order_date"],
-                         F.coalesce("unique_customers", F.lit(0)).cast("long").alias("unique_customers"),
-                         "total_orders", "daily_revenue", "avg_order_value", *counts))
-        dates = self.spark.createDataFrame([(day,) for day in days], "order_date date")
+        dates = constant_rows(self.spark, days, "order_date date")
         self._merge(fresh.select(*marts.ORDER_SUMMARY_COLUMNS), dates)
 
     def result(self) -> DataFrame:
@@ -477,6 +464,125 @@ class CustomerLifetimeValueUpkeep(_Upkeep):
         return touched
 
 
+class ActiveBuyersUpkeep(_Upkeep):
+    """Keeps ``active_buyers`` current: exact active and new buyers per day, week and month.
+
+    Bitmaps per day give the active buyers of any period; each buyer's first order
+    date tells in which periods they are new.
+    """
+
+    output = "active_buyers"
+    key = "period_start"
+    folds = {"days": "_fold_days"}
+
+    @staticmethod
+    def _merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("order_date", "ids").agg(F.bitmap_or_agg("buyers").alias("buyers"))
+
+    @classmethod
+    def _fold_days(cls, rows: DataFrame) -> DataFrame:
+        return cls._merged(rows).repartitionByRange("order_date").sortWithinPartitions("order_date")
+
+    @staticmethod
+    def _days(orders: DataFrame) -> DataFrame:
+        return orders.groupBy("order_date", id_range()).agg(buyers_in_range())
+
+    def _tables(self) -> list[str]:
+        return [self.output, self._state("first_orders")]
+
+    def reset(self) -> None:
+        """Start from nothing: empty state and an empty stored table."""
+        self._reset_state("days", self._days(self._empty(RAW_ORDERS)))
+        self._reset_state("first_orders", self._empty("customer_id bigint, first_date date"))
+        self._reset_output(self._empty("period string, period_start date, active_buyers bigint, new_buyers bigint"))
+
+    def apply(self, raw_orders: DataFrame, batch_id: int) -> None:
+        """Apply one batch of orders; rows without a customer or a date are left out."""
+        orders = raw_orders.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
+        self._add("days", orders, self._days, batch_id)
+        known = self._partials_of("first_orders")
+        first = orders.groupBy("customer_id").agg(F.min("order_date").alias("date"))
+        earlier = _cut(first.join(_semi(known, first, "customer_id"), "customer_id", "left")
+                       .where("first_date IS NULL OR date < first_date")
+                       .select("customer_id", F.col("date").alias("first_date"), F.col("first_date").alias("before")))
+        # No more dates than the calendar has.
+        days = {row[0] for row in orders.select("order_date").union(earlier.where("before IS NOT NULL").select("before"))
+                .distinct().collect()}
+        firsts = known.join(earlier, "customer_id", "left_anti").unionByName(earlier.drop("before"))
+        self._recompute_periods(days, firsts)
+        # Last, so that a failure before it lets a replay find the same changes.
+        self.warehouse.upsert(earlier.drop("before"), self._state("first_orders"), earlier, "customer_id")
+
+    def _state_keys(self) -> DataFrame:
+        return self._partials_of("days").select("order_date").distinct()
+
+    def _recompute(self, touched: DataFrame) -> None:
+        self._recompute_periods({row[0] for row in touched.collect()}, self._partials_of("first_orders"))
+
+    def _recompute_periods(self, days: set[dt.date], firsts: DataFrame) -> None:
+        """Bring the periods that hold any of ``days`` up to date."""
+        starts = {start for day in days
+                  for start in (day, day - dt.timedelta(day.weekday()), day.replace(day=1))}
+        held = {start + dt.timedelta(k) for start in starts
+                for k in range(31 if start.day == 1 else 7 if start.weekday() == 0 else 1)}
+
+        def periods(rows: DataFrame, date: str) -> DataFrame:
+            found = [F.struct(F.lit(period).alias("period"), F.date_trunc(period, date).cast("date").alias("period_start"))
+                     for period in ("day", "week", "month")]
+            return on_days(on_days(rows, held, date).select("*", F.inline(F.array(*found))), starts, "period_start")
+
+        active = (periods(self._partials_of("days"), "order_date").groupBy("period", "period_start", "ids")
+                  .agg(F.bitmap_count(F.bitmap_or_agg("buyers")).alias("buyers"))
+                  .groupBy("period", "period_start").agg(F.sum("buyers").alias("active_buyers")))
+        new = periods(firsts, "first_date").groupBy("period", "period_start").agg(F.count(F.lit(1)).alias("new_buyers"))
+        fresh = active.join(new, ["period", "period_start"], "left").select(
+            "period", "period_start", "active_buyers", F.coalesce("new_buyers", F.lit(0)).alias("new_buyers"))
+        self._merge(fresh, constant_rows(self.spark, sorted(starts), "period_start date"))
+
+
+class WebVisitsUpkeep(_Upkeep):
+    """Keeps ``web_visit_sessions`` current: only customers with new events are read and written.
+
+    New events are merged with the visits stored so far, so a late event can extend a
+    visit or join two. The table itself remembers the source files that it covers.
+    """
+
+    output = "web_visit_sessions"
+    key = "customer_id"
+
+    def reset(self) -> None:
+        """Start from an empty stored table."""
+        self._reset_output(web.web_visit_sessions(staging.stg_web_events(self._empty(WEB_EVENTS))))
+
+    def apply(self, raw_events: DataFrame, batch_id: int) -> None:
+        if SOURCE_FILE not in raw_events.columns:
+            raw_events = raw_events.withColumn(SOURCE_FILE, F.lit(f"batch {batch_id}"))
+        version = self.warehouse.version(self.output)
+        fresh, files = self.warehouse.unseen(raw_events, self.output, SOURCE_FILE)
+        if not files:
+            return
+        slots = _cut(web.visit_slots(staging.stg_web_events(fresh)))
+        stored = _semi(self.result(), slots, "customer_id").select(slots.columns)
+        self.warehouse.upsert(web.merged_visits(stored.unionByName(slots)), self.output, slots, "customer_id",
+                              files, version)
+
+
+class LineageUpkeep(_Upkeep):
+    """Keeps ``dataset_lineage``, every dataset's ancestors, current as dependencies are added."""
+
+    output = "dataset_lineage"
+    pair = ["dataset_id", "ancestor_id"]
+
+    def reset(self) -> None:
+        """Start from an empty stored table."""
+        self._reset_output(self._empty("dataset_id string, ancestor_id string, depth int"))
+
+    def apply(self, edges: DataFrame) -> None:
+        """Add a batch of dependencies: only pairs that it connects or brings closer are stored."""
+        changed = lineage.lineage_changes(self.result(), edges)
+        self.warehouse.upsert(changed, self.output, changed, self.pair)
+
+
 def scoring_report_from_mart(mart: DataFrame) -> DataFrame:
     """The tier report rebuilt from the stored lifetime-value mart (a scan of five columns)."""
     return scoring.report_from_tiers(

@@ -218,6 +218,18 @@ def web_visit_sessions(spark: SparkSession, source_dir: str, *,
     return p.stored("web_visit_sessions")
 
 
+def campaign_conversions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per web campaign, its visits and how many of them led to a purchase."""
+    return web.campaign_conversions(staging.stg_web_events(read_source(spark, source_dir, "web_events")))
+
+
+def category_revenue(spark: SparkSession, source_dir: str, *, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Store monthly revenue, units and orders per product category."""
+    p = _pipeline(spark, source_dir, database)
+    p.build_category_revenue()
+    return p.stored("category_revenue")
+
+
 def customer_360(spark: SparkSession, source_dir: str, *, database: str = DEFAULT_DATABASE,
                  as_of: dt.date | str | None = REPORTING_DATE) -> DataFrame:
     """Store the customer profile: orders, segment, lifetime-value tier and web activity."""

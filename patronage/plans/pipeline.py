@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators import marts, scoring, staging, web
+from patronage.operators import marts, sales, scoring, staging, web
 from patronage.sources import Warehouse, read_source
 
 log = logging.getLogger("patronage.pipeline")
@@ -31,8 +31,9 @@ EXTERNAL_SOURCES = ["product_catalog", "web_events", "customer_demographics"]
 ALL_INPUTS = ["raw_customers", "raw_orders", "customer_demographics", "product_catalog", "web_events"]
 
 
-# Stored tables to which streams append rows of an input, file by file.
-STREAMED_TABLES = {"raw_customers": "stg_customers_enriched", "raw_orders": "stg_orders_enriched"}
+# Stored tables that streams extend from an input, file by file.
+STREAMED_TABLES = {"raw_customers": "stg_customers_enriched", "raw_orders": "stg_orders_enriched",
+                   "web_events": "web_visit_sessions"}
 
 
 class AnalyticsPipeline:
@@ -156,6 +157,10 @@ class AnalyticsPipeline:
     def build_web_visit_sessions(self) -> int:
         return self._write(web.web_visit_sessions(self.stg_web_events()), "web_visit_sessions")
 
+    def build_category_revenue(self) -> int:
+        return self._write(sales.category_revenue(
+            self.input("order_lines"), self.stg_orders(), self.stg_products()), "category_revenue")
+
     def build_customer_360(self) -> int:
         """The customer profile, from the three marts that it puts side by side."""
         profile = marts.customer_360(*[self.warehouse.read(name) for name in

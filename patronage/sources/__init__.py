@@ -1,6 +1,7 @@
 """Input schemas, readers and the table store."""
 
 from patronage.sources.readers import (
+    constant_rows,
     from_rows,
     read_csv,
     read_source,
@@ -14,6 +15,7 @@ __all__ = [
     "INPUT_SCHEMAS",
     "Warehouse",
     "WriteConflict",
+    "constant_rows",
     "from_rows",
     "read_csv",
     "read_source",

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from patronage.sources.schemas import INPUT_SCHEMAS
@@ -58,6 +60,13 @@ def from_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType) ->
     return spark.createDataFrame(list(rows), schema)
 
 
+def constant_rows(spark: SparkSession, values: list, column: str) -> DataFrame:
+    """A short list of values as a table of one column (``name type``), built without a Python worker."""
+    schema = StructType.fromDDL(column)
+    array = pa.array(values, to_arrow_schema(schema).field(0).type)
+    return spark.createDataFrame(pa.table([array], names=schema.names), schema)
+
+
 def read_source_stream(spark: SparkSession, source_dir: str, table: str,
                        schema: StructType | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:

@@ -65,6 +65,14 @@ WEB_EVENTS = _schema(
     ("event_timestamp", StringType()),
 )
 
+ORDER_LINES = _schema(
+    ("line_id", LongType()),
+    ("order_id", LongType()),
+    ("product_id", LongType()),
+    ("quantity", IntegerType()),
+    ("unit_price", DecimalType(10, 2)),
+)
+
 DATASETS = _schema(
     ("dataset_id", StringType()),
     ("kind", StringType()),
@@ -89,6 +97,7 @@ INPUT_SCHEMAS: dict[str, StructType] = {
     "customer_demographics": CUSTOMER_DEMOGRAPHICS,
     "product_catalog": PRODUCT_CATALOG,
     "web_events": WEB_EVENTS,
+    "order_lines": ORDER_LINES,
     "datasets": DATASETS,
     "edges": EDGES,
     "refresh_log": REFRESH_LOG,

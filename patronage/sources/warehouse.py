@@ -33,6 +33,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from patronage.sources.readers import constant_rows
+
 #: Folders inside a part: the source files that it covers, and the keys whose older rows it replaces.
 INPUTS, KEYS = "_inputs", "_keys"
 
@@ -198,37 +200,66 @@ class Warehouse:
         Column ``source`` of ``df`` names the file of each row and isn't stored.
         """
         while True:
-            now = self._manifest(name)
-            files = df.select(F.col(source).alias("input")).distinct()
-            ledger = [part for part in now["parts"] if part[INPUTS]]
-            # No more than the files of one batch.
-            seen = [row.input for row in self._inputs(name, ledger).join(files, "input", "left_semi")
-                    .distinct().collect()] if ledger else []
-            fresh = df.where(~F.col(source).isin(seen)) if seen else df
+            version = self.version(name)
+            fresh, files = self.unseen(df, name, source)
+            rows = 0
             part = self._new_part(name)
-            rows = self._store(build(fresh.drop(source)), self._path(name, part))
+            if files:
+                rows = self._store(build(fresh), self._path(name, part))
             if not rows:
                 self._remove(name, part)
                 return 0
-            self._store(fresh.select(F.col(source).alias("input")).distinct(), f"{self._path(name, part)}/{INPUTS}")
-            parts = [*now["parts"], {"folder": part, INPUTS: True, KEYS: False}]
-            if self._publish(name, now | {"parts": parts}, now["version"]):
+            if self._add_part(name, part, version, files):
                 return rows
             self._remove(name, part)  # another writer may have added the same files
 
-    def upsert(self, df: DataFrame, name: str, touched: DataFrame, key: str) -> int:
+    def unseen(self, df: DataFrame, name: str, source: str) -> tuple[DataFrame, list[str]]:
+        """The rows of ``df`` from source files that a table doesn't cover yet, and the names of those files.
+
+        The driver holds no more names than the listing of the source had.
+        """
+        files = [row[0] for row in df.select(source).distinct().collect()]
+        ledger = [part for part in self._manifest(name)["parts"] if part[INPUTS]]
+        seen: set[str] = set()
+        if ledger and files:
+            listed = F.broadcast(constant_rows(self.spark, files, "input string"))
+            seen = {row.input for row in self._inputs(name, ledger).join(listed, "input", "left_semi").collect()}
+        fresh = df.where(~F.col(source).isin(list(seen))) if seen else df
+        return fresh.drop(source), [file for file in files if file not in seen]
+
+    def _add_part(self, name: str, part: str, after: int | None = None, files: list[str] | None = None,
+                  key: list[str] | None = None) -> bool:
+        """Publish a further part, with the source files that it covers or the key whose rows it replaces.
+
+        Fails if the table has changed since version ``after``.
+        """
+        if files is not None:
+            self._store(constant_rows(self.spark, files, "input string"), f"{self._path(name, part)}/{INPUTS}")
+        while True:
+            now = self._manifest(name)
+            if after is not None and now["version"] != after:
+                return False
+            entry = {"folder": part, INPUTS: files is not None, KEYS: key is not None}
+            changed = now | {"parts": [*now["parts"], entry], "key": key or now.get("key")}
+            if self._publish(name, changed, now["version"]):
+                return True
+
+    def upsert(self, df: DataFrame, name: str, touched: DataFrame, key: str | Sequence[str],
+               files: list[str] | None = None, after: int | None = None) -> int:
         """Replace the rows of all ``touched`` keys by those of ``df``; returns the rows written.
 
         Keys without a row in ``df`` have none afterwards. NULL is a key like any other.
+        Rows that were computed from the table itself and from source ``files`` (see
+        :meth:`unseen`) only count if it hasn't changed since version ``after``.
         """
+        keys = [key] if isinstance(key, str) else list(key)
         part = self._new_part(name)
         rows = self._store(df, self._path(name, part))
-        self._store(touched.select(key).distinct(), f"{self._path(name, part)}/{KEYS}")
-        while True:
-            now = self._manifest(name)
-            parts = [*now["parts"], {"folder": part, INPUTS: False, KEYS: True}]
-            if self._publish(name, now | {"parts": parts, "key": key}, now["version"]):
-                return rows
+        self._store(touched.select(*keys).distinct(), f"{self._path(name, part)}/{KEYS}")
+        if not self._add_part(name, part, after, files, keys):
+            self._remove(name, part)
+            raise WriteConflict(f"{name}: the table changed during the update; run it again")
+        return rows
 
     def fold(self, name: str, combine: Callable[[DataFrame], DataFrame] = lambda df: df) -> bool:
         """Merge the parts of a table into one; whether there was anything to merge.
@@ -313,17 +344,18 @@ class Warehouse:
             return stored
         return self._newest(name, stored, manifest["key"], parts, keyed)
 
-    def _newest(self, name: str, stored: DataFrame, key: str, parts: list[str], keyed: list[str]) -> DataFrame:
+    def _newest(self, name: str, stored: DataFrame, keys: list[str], parts: list[str], keyed: list[str]) -> DataFrame:
         """The rows of each key from the latest part that replaced them."""
         number = F.array_position(F.array(*[F.lit(part) for part in parts]),
                                   F.regexp_extract("_metadata.file_path", r"/(v\d{20}-\w{8})/", 1))
-        replaced = (self.spark.read.schema(stored.select(F.col(key).alias(key)).schema)
+        names = [f"_{key}" for key in keys]
+        replaced = (self.spark.read.schema(stored.select(*keys).schema)
                     .parquet(*[f"{self._path(name, part)}/{KEYS}" for part in keyed])
-                    .select(F.col(key).alias("_key"), number.alias("_since"))
-                    .groupBy("_key").agg(F.max("_since").alias("_since")))
+                    .select(*[F.col(key).alias(own) for key, own in zip(keys, names)], number.alias("_since"))
+                    .groupBy(*names).agg(F.max("_since").alias("_since")))
         rows = stored.select("*", number.alias("_part"))
-        return (rows.join(replaced, rows[key].eqNullSafe(replaced["_key"]), "left")
-                .where("_since IS NULL OR _part >= _since").select(*stored.columns))
+        same = [rows[key].eqNullSafe(replaced[own]) for key, own in zip(keys, names)]
+        return rows.join(replaced, same, "left").where("_since IS NULL OR _part >= _since").select(*stored.columns)
 
     def publish_view(self, df: DataFrame, name: str) -> DataFrame:
         """Name a query without storing rows (a session temporary view)."""

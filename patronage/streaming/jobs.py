@@ -19,11 +19,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from patronage.functions.columns import as_of_date, days_between
 from patronage.operators import staging
 from patronage.plans.incremental import (
     SOURCE_FILE,
@@ -32,6 +34,7 @@ from patronage.plans.incremental import (
     CustomerSegmentsUpkeep,
     OrderSummaryUpkeep,
     WebSessionsUpkeep,
+    WebVisitsUpkeep,
     scoring_report_from_mart,
 )
 from patronage.plans.pipeline import REPORTING_DATE
@@ -230,6 +233,86 @@ def stream_web_sessions(spark: SparkSession, source_dir: str, *, database: str =
         upkeep.result)
 
 
+def start_web_visits(spark: SparkSession, source_dir: str, checkpoint_location: str, *,
+                     database: str = DEFAULT_DATABASE, processing_time: str | None = "1 minute",
+                     compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
+    """Keep the stored web visits current; events that arrive late extend or join visits."""
+    upkeep = WebVisitsUpkeep(Warehouse(spark, database))
+    if not upkeep.warehouse.exists(upkeep.output):
+        upkeep.reset()
+    return _start_upkeep(spark, source_dir, "web_events", upkeep.apply, checkpoint_location,
+                         processing_time, "web_visits", upkeep.compact, compact_every)
+
+
+def stream_web_visits(spark: SparkSession, source_dir: str, *, database: str = DEFAULT_DATABASE,
+                      checkpoint_location: str | None = None, new_stream: bool | None = None) -> DataFrame:
+    """Drain tracking events into the stored web visits; return them."""
+    upkeep = WebVisitsUpkeep(Warehouse(spark, database))
+    return _upkeep_job(
+        spark, "web_visits", checkpoint_location, new_stream, upkeep.reset,
+        lambda loc: start_web_visits(spark, source_dir, loc, database=database, processing_time=None),
+        upkeep.result)
+
+
+# -- orders still pending, from Spark's own streaming state ---------------------------
+
+PENDING = "pending_orders"
+
+
+def pending_orders(warehouse: Warehouse, as_of: dt.date | str | None = None) -> DataFrame:
+    """The orders still pending, with their age in days on ``as_of`` (by default today)."""
+    return warehouse.read(PENDING).withColumn("days_since_order", days_between(as_of_date(as_of), "order_date"))
+
+
+def start_pending_orders(spark: SparkSession, source_dir: str, checkpoint_location: str, *,
+                         database: str = DEFAULT_DATABASE, processing_time: str | None = "1 minute",
+                         compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
+    """Keep the list of orders that are pending on all their rows received so far.
+
+    Spark's streaming state holds the earliest date and the standing of each order, in
+    RocksDB on the executors' disks, so it may outgrow their memory. A batch hands over
+    only the orders it touched.
+    """
+    warehouse = Warehouse(spark, database)
+    if not warehouse.exists(PENDING):
+        _reset_pending(warehouse)
+    pending = F.coalesce(F.col("status") == F.lit("pending"), F.lit(False))
+    orders = (_stream(spark, source_dir, "raw_orders").where("order_id IS NOT NULL").groupBy("order_id")
+              .agg(F.min("order_date").alias("order_date"), F.min(pending).alias("pending")))
+
+    def on_batch(touched: DataFrame, epoch: int) -> None:
+        touched = touched.persist()  # read twice, while the state moves on once
+        warehouse.upsert(touched.where("pending").drop("pending"), PENDING, touched, "order_id")
+        touched.unpersist()
+        if compact_every and (int(epoch) + 1) % compact_every == 0:
+            warehouse.fold(PENDING)
+
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:  # a query keeps the settings that it started with
+        writer = (orders.writeStream.outputMode("update").foreachBatch(on_batch)
+                  .option("checkpointLocation", checkpoint_location).queryName(f"{PENDING}_{uuid.uuid4().hex[:8]}"))
+        return _trigger(writer, processing_time).start()
+    finally:
+        spark.conf.set(setting, before)
+
+
+def _reset_pending(warehouse: Warehouse) -> None:
+    warehouse.write(warehouse.spark.createDataFrame([], "order_id bigint, order_date date"), PENDING)
+
+
+def stream_pending_orders(spark: SparkSession, source_dir: str, *, database: str = DEFAULT_DATABASE,
+                          as_of: dt.date | str | None = REPORTING_DATE, checkpoint_location: str | None = None,
+                          new_stream: bool | None = None) -> DataFrame:
+    """Drain the order feed into the list of pending orders; return it with ages on ``as_of``."""
+    warehouse = Warehouse(spark, database)
+    return _upkeep_job(
+        spark, PENDING, checkpoint_location, new_stream, lambda: _reset_pending(warehouse),
+        lambda loc: start_pending_orders(spark, source_dir, loc, database=database, processing_time=None),
+        lambda: pending_orders(warehouse, as_of))
+
+
 def _customer_orders_apply(spark: SparkSession, source_dir: str, upkeep: CustomerOrdersUpkeep):
     def apply(orders: DataFrame, epoch: int) -> None:
         upkeep.apply(epoch, orders=orders, customers_whole=read_source(spark, source_dir, "raw_customers"))
@@ -354,3 +437,77 @@ def marts_sorted_report(report: DataFrame) -> DataFrame:
     return report.orderBy(F.col("total_revenue").desc_nulls_last(), F.col("clv_tier").asc())
 
 
+# -- all order tables from one reading of the feed -------------------------------------
+
+#: The tables that one stream keeps, with the column that holds their money.
+ORDER_TABLES = {"stg_orders_enriched": "order_amount", "customer_orders": "total_revenue",
+                "customer_segments": "total_revenue", "customer_lifetime_value": "total_spent",
+                "customer_scoring_report": "total_revenue", "order_summary": "daily_revenue"}
+
+
+class _OrderTables:
+    """The upkeep of all order tables, batch by batch."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, database: str, as_of: dt.date | str | None):
+        self.spark, self.source_dir, self.as_of = spark, source_dir, as_of
+        self.warehouse = Warehouse(spark, database)
+        self.customers = CustomerSegmentsUpkeep(self.warehouse, as_of)
+        self.value = CustomerLifetimeValueUpkeep(self.warehouse)
+        self.days = OrderSummaryUpkeep(self.warehouse, as_of)
+
+    def _enriched(self, orders: DataFrame) -> DataFrame:
+        return staging.stg_orders_enriched(orders, self.as_of)
+
+    def reset(self) -> None:
+        self.warehouse.write(self._enriched(self.spark.createDataFrame([], INPUT_SCHEMAS["raw_orders"])),
+                             "stg_orders_enriched")
+        for upkeep in (self.customers, self.value, self.days):
+            upkeep.reset()
+        _rebuild_report(self.warehouse, self.value)
+
+    def apply(self, orders: DataFrame, epoch: int) -> None:
+        """Bring every table up to date; a replay makes good whatever a stop has left out."""
+        customers, demographics = (read_source(self.spark, self.source_dir, name)
+                                   for name in ("raw_customers", "customer_demographics"))
+        orders = orders.persist()  # one reading of the files serves all tables
+        self.warehouse.append(orders, "stg_orders_enriched", SOURCE_FILE, self._enriched)
+        self.days.apply(orders, epoch)
+        self.customers.apply(epoch, orders=orders, customers_whole=customers)
+        self.value.apply(orders, customers, demographics, epoch)
+        _rebuild_report(self.warehouse, self.value)
+        orders.unpersist()
+
+    def compact(self) -> int:
+        self.warehouse.fold("stg_orders_enriched")
+        return max(upkeep.compact() for upkeep in (self.customers, self.value, self.days))
+
+    def report(self) -> DataFrame:
+        """Rows and money of each table."""
+        sums = [self.warehouse.read(table).agg(
+            F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
+            F.coalesce(F.sum(money), F.lit(0)).cast("decimal(30,2)").alias("revenue"))
+            for table, money in ORDER_TABLES.items()]
+        return reduce(DataFrame.unionByName, sums)
+
+
+def start_all_marts(spark: SparkSession, source_dir: str, checkpoint_location: str, *,
+                    database: str = DEFAULT_DATABASE, as_of: dt.date | str | None = None,
+                    processing_time: str | None = "1 minute",
+                    compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
+    """Keep all order tables current from one reading of the order feed."""
+    tables = _OrderTables(spark, source_dir, database, as_of)
+    if not all(tables.warehouse.exists(name) for name in ORDER_TABLES):
+        tables.reset()
+    return _start_upkeep(spark, source_dir, "raw_orders", tables.apply, checkpoint_location, processing_time,
+                         "all_marts", tables.compact, compact_every)
+
+
+def stream_all_marts(spark: SparkSession, source_dir: str, *, database: str = DEFAULT_DATABASE,
+                     as_of: dt.date | str | None = REPORTING_DATE, checkpoint_location: str | None = None,
+                     new_stream: bool | None = None) -> DataFrame:
+    """Drain the order feed into all order tables; return the rows and money of each."""
+    tables = _OrderTables(spark, source_dir, database, as_of)
+    return _upkeep_job(
+        spark, "all_marts", checkpoint_location, new_stream, tables.reset,
+        lambda loc: _start_upkeep(spark, source_dir, "raw_orders", tables.apply, loc, None, "all_marts"),
+        tables.report)
