@@ -45,3 +45,18 @@ def source_key_audit(tables: dict[str, DataFrame],
     """Audit rows for every (table, key) whose table is given."""
     parts = [key_audit(tables[t], t, k) for t, k in keys if t in tables]
     return reduce(DataFrame.unionByName, parts)
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """Rows, NULLs and distinct values of each column, compared as text.
+
+    Values are counted by column and text first, combined before the shuffle, so a
+    value that fills a column costs one row per task.
+    """
+    cells = F.array(*[F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value"))
+                      for name in df.columns])
+    values = df.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    return values.groupBy("column_name").agg(
+        F.sum("rows").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).alias("null_count"),
+        F.count("value").alias("distinct_values"))

@@ -101,6 +101,8 @@ def lineage_changes(lineage: DataFrame, edges: DataFrame) -> DataFrame:
     new = _store(distinct_edges(edges).join(
         lineage.where("depth = 1").select("dataset_id", F.col("ancestor_id").alias("parent_id")),
         ["dataset_id", "parent_id"], "left_anti"))
+    if new.isEmpty():
+        return lineage.limit(0)
     below = lineage.select(F.col("dataset_id").alias("node"), F.col("ancestor_id").alias("dataset_id"), "depth")
     # Ways that end with a new edge, the first one on them.
     first = new.select("dataset_id", F.col("parent_id").alias("ancestor_id"), F.lit(1).alias("depth")).unionByName(

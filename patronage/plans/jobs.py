@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronage.operators import audit, buyers, catalog, marts, scoring, staging, web
 from patronage.plans.pipeline import (
@@ -20,7 +21,7 @@ from patronage.plans.pipeline import (
     REPORTING_DATE,
     AnalyticsPipeline,
 )
-from patronage.sources import Warehouse, read_source
+from patronage.sources import INPUT_SCHEMAS, Warehouse, read_csv, read_source
 
 DEFAULT_DATABASE = "analytics"
 # Namespace of the stored source tables written by the external-source load.
@@ -325,6 +326,21 @@ def load_seeds(spark: SparkSession, source_dir: str, *,
     return p.report()
 
 
+def load_csv_seeds(spark: SparkSession, csv_dir: str, *, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Store the customer register and order feed from CSV files; profile every stored column.
+
+    ``csv_dir`` holds a file or folder ``<table>.csv`` for each table, with a header
+    line. A record that doesn't fit the declared types fails the load.
+    """
+    store = Warehouse(spark, database)
+    profiles = []
+    for name in ("raw_customers", "raw_orders"):
+        store.write(read_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", INPUT_SCHEMAS[name]), name)
+        profiles.append(audit.column_profile(store.read(name)).select(
+            F.lit(name).alias("table_name"), "column_name", "row_count", "null_count", "distinct_values"))
+    return profiles[0].unionByName(profiles[1])
+
+
 def load_external_sources(spark: SparkSession, source_dir: str, *,
                           database: str = EXTERNAL_DATABASE) -> DataFrame:
     """Store the product catalog, web events and demographics in the external namespace."""

@@ -1,6 +1,7 @@
 """Input schemas, readers and the table store."""
 
 from patronage.sources.readers import (
+    CSV_FORMAT,
     constant_rows,
     from_rows,
     read_csv,
@@ -12,6 +13,7 @@ from patronage.sources.schemas import INPUT_SCHEMAS
 from patronage.sources.warehouse import Warehouse, WriteConflict
 
 __all__ = [
+    "CSV_FORMAT",
     "INPUT_SCHEMAS",
     "Warehouse",
     "WriteConflict",

@@ -46,10 +46,17 @@ def read_source(spark: SparkSession, source_dir: str, table: str,
     return spark.read.schema(schema).parquet(path)
 
 
+#: How CSV files are written and read, so that every value comes back unchanged: quotes are doubled,
+#: spaces at either end and line breaks kept, and NULL (nothing) told from empty text (two quotes).
+CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Load a headed CSV file with a declared schema; a malformed record fails the read."""
+    """Load CSV files with a header and a declared schema; a malformed record fails the read."""
     return (spark.read.schema(schema)
-            .option("header", True)
+            .options(**CSV_FORMAT)
+            .option("multiLine", True)
+            .option("nullValue", "\0")  # what the reader puts where nothing is written; no text may equal it
             .option("mode", "FAILFAST")
             .option("enforceSchema", False)
             .csv(path))

@@ -11,8 +11,9 @@ import pytest
 
 from patronage.plans import jobs, lineage
 from patronage.plans.sql import load_sql
+from patronage.streaming import jobs as streams
 
-TABLES = ["raw_customers", "raw_orders", "customer_demographics", "product_catalog", "web_events",
+TABLES = ["raw_customers", "raw_orders", "customer_demographics", "product_catalog", "web_events", "order_lines",
           "datasets", "edges", "refresh_log"]
 
 CASES = [
@@ -23,12 +24,12 @@ CASES = [
     (jobs.stg_customer_demographics, "stg_customer_demographics"),
     (jobs.stg_customers_enriched, "stg_customers_enriched"),
     (jobs.stg_orders_enriched, "stg_orders_enriched"),
-    (jobs.int_customer_order_details, "int_customer_order_details"),
-    (jobs.int_order_patterns, "int_order_patterns"),
-    (jobs.int_customer_scoring, "int_customer_scoring"),
     (jobs.source_key_audit, "source_key_audit"),
     (jobs.product_category_summary, "product_category_summary"),
     (jobs.daily_web_funnel, "daily_web_funnel"),
+    (jobs.category_revenue, "category_revenue"),
+    (jobs.campaign_conversions, "campaign_conversions"),
+    (streams.stream_pending_orders, "pending_orders"),
     (jobs.load_seeds, "load_seeds_row_counts"),
     (jobs.load_external_sources, "external_sources_row_counts"),
     (jobs.enriched_staging_refresh, "enriched_staging_row_counts"),

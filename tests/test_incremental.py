@@ -7,13 +7,16 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.operators import marts, scoring, staging, web
+from patronage.operators import lineage, marts, scoring, staging, web
 from patronage.plans.incremental import (
+    ActiveBuyersUpkeep,
     CustomerLifetimeValueUpkeep,
     CustomerOrdersUpkeep,
     CustomerSegmentsUpkeep,
+    LineageUpkeep,
     OrderSummaryUpkeep,
     WebSessionsUpkeep,
+    WebVisitsUpkeep,
 )
 from patronage.sources import Warehouse, read_source
 
@@ -179,3 +182,48 @@ def test_a_stop_between_two_merges_is_made_good_by_the_replay(spark, odd_dir, mo
             upkeep.apply(0, customers_whole=register)
     upkeep.apply(0, customers_whole=register)
     assert upkeep.segments().count() == upkeep.result().count() > 0
+
+
+def test_active_buyers_upkeep(spark, odd_dir):
+    orders = read_source(spark, odd_dir, "raw_orders")
+    upkeep = ActiveBuyersUpkeep(Warehouse(spark, "inc_test"))
+    upkeep.reset()
+    parts, seen = batches(orders, "order_id"), None
+    for i, part in enumerate([*parts, parts[0]]):
+        upkeep.apply(part, i % PARTS)
+        if i == 1:
+            upkeep.compact()
+        seen = part if seen is None else seen.unionByName(part)
+        bought = seen.where("customer_id IS NOT NULL AND order_date IS NOT NULL").select("customer_id", "order_date").distinct()
+        first = bought.groupBy("customer_id").agg(F.min("order_date").alias("first"))
+        for period in ("day", "week", "month"):
+            start = F.date_trunc(period, "order_date").cast("date")
+            want = bought.join(first, "customer_id").withColumn("start", start).groupBy("start").agg(
+                F.count_distinct("customer_id"), F.count_distinct(F.when(F.col("first") >= F.col("start"), F.col("customer_id"))))
+            got = upkeep.result().where(F.col("period") == period).drop("period")
+            assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_web_visits_upkeep_joins_visits(spark, odd_dir):
+    events = read_source(spark, odd_dir, "web_events")
+    upkeep = WebVisitsUpkeep(Warehouse(spark, "inc_test"))
+    upkeep.reset()
+    parts = batches(events, "event_id")  # neighbouring events arrive apart
+    for i in [0, 1, 1, 2, 0]:
+        upkeep.apply(parts[i], i)
+    upkeep.compact()
+    upkeep.apply(parts[2], 2)
+    assert same(upkeep.result(), web.web_visit_sessions(staging.stg_web_events(events)))
+
+
+def test_lineage_upkeep(spark, odd_dir):
+    # A chain that the last batch shortens and closes to a cycle, next to real dependencies.
+    chain = spark.createDataFrame([(f"n{k}", f"n{k + 1}") for k in range(6)], "dataset_id string, parent_id string")
+    later = spark.createDataFrame([("n0", "n4"), ("n6", "n0"), ("n5", "n5")], chain.schema)
+    upkeep = LineageUpkeep(Warehouse(spark, "inc_test"))
+    upkeep.reset()
+    seen = None
+    for batch in [*batches(read_source(spark, odd_dir, "edges").unionByName(chain), "parent_id"), later, later]:
+        upkeep.apply(batch)
+        seen = batch if seen is None else seen.unionByName(batch)
+    assert same(upkeep.result(), lineage.upstream_lineage(seen))

@@ -119,3 +119,31 @@ def test_repartitioning_changes_nothing(spark, odd_dir):
     a = scoring.int_order_patterns(*staged(tables))
     b = scoring.int_order_patterns(*staged(shuffled))
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_sample_order_details(sample):
+    """Eight orders of four buyers, worked out by hand."""
+    details = scoring.int_customer_order_details(
+        staging.stg_customers(sample["raw_customers"]), staging.stg_orders(sample["raw_orders"]),
+        staging.stg_customer_demographics(sample["customer_demographics"]))
+    rows = {row.order_id: row for row in details.collect()}
+    assert len(rows) == 8
+    assert {order: row.days_from_signup_to_order for order, row in rows.items()} == {
+        901: 95, 902: 105, 903: 84, 904: 104, 905: 66, 906: 15, 907: 15, 908: 25}
+    assert (rows[901].country, rows[901].region, rows[901].age_group, rows[901].household_income) == (
+        "EE", "Tartu", "45-54", 31000)
+    assert (rows[905].first_name, rows[905].country, rows[905].household_income) == ("Per", None, None)
+    assert (rows[906].order_amount, rows[906].order_status, rows[906].household_income) == (101, "completed", None)
+
+
+def test_sample_order_patterns_and_scores(sample):
+    patterns = scoring.int_order_patterns(
+        staging.stg_customers(sample["raw_customers"]), staging.stg_orders(sample["raw_orders"]),
+        staging.stg_customer_demographics(sample["customer_demographics"]))
+    names = ["order_count", "total_spent", "avg_order_amount", "order_span_days", "completed_orders", "completed_revenue"]
+    got = {row.customer_id: tuple(float(row[name]) for name in names) for row in patterns.collect()}
+    assert got == {11: (2, 325.5, 162.75, 10, 2, 325.5), 12: (2, 660.25, 330.125, 20, 1, 260.25),
+                   13: (1, 340, 340, 0, 0, 0), 14: (3, 330, 110, 10, 3, 330)}
+    scores = ["frequency_score", "monetary_score", "completion_rate", "reliability_score"]
+    got = {row.customer_id: tuple(row[name] for name in scores) for row in scoring.int_customer_scoring(patterns).collect()}
+    assert got == {11: (3, 4, 1.0, 5), 12: (3, 5, 0.5, 3), 13: (2, 4, 0.0, 1), 14: (4, 4, 1.0, 5)}

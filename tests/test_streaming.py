@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import shutil
 
+from pyspark.sql import functions as F
+
 from patronage.operators import marts, staging, web
+from patronage.plans import jobs
 from patronage.plans.incremental import CustomerLifetimeValueUpkeep, CustomerSegmentsUpkeep
 from patronage.plans.pipeline import AnalyticsPipeline
 from patronage.sources import Warehouse, read_source
@@ -130,3 +133,39 @@ def test_streams_that_feed_one_mart_count_every_order_once(spark, tmp_path, odd_
         getattr(batch, f"build_{build}")()
     for table in ("customer_orders", "customer_segments", "customer_lifetime_value", "customer_scoring_report"):
         assert same(store.read(table), batch.warehouse.read(table)), table
+
+
+def test_one_stream_keeps_all_order_tables(spark, tmp_path, odd_dir):
+    folder, land_rest, orders = landing(spark, tmp_path, odd_dir, "raw_orders", "order_id")
+    for table in ("raw_customers", "customer_demographics"):
+        read_source(spark, odd_dir, table).write.parquet(f"{folder}/{table}.parquet")
+    checkpoint, store = str(tmp_path / "ck_all"), Warehouse(spark, "all_test")
+    streams.stream_all_marts(spark, folder, database="all_test", checkpoint_location=checkpoint, new_stream=True)
+    land_rest()
+    jobs.hourly_table_refresh(spark, folder, database="all_test")  # rebuilds the same tables in between
+    report = streams.stream_all_marts(spark, folder, database="all_test", checkpoint_location=checkpoint)
+    jobs.hourly_table_refresh(spark, folder, database="all_batch_test")
+    for table in ("stg_orders_enriched", "customer_orders", "customer_segments", "customer_lifetime_value", "order_summary"):
+        assert same(store.read(table), Warehouse(spark, "all_batch_test").read(table)), table
+    money = {row.table_name: row.revenue for row in report.collect()}
+    assert len(money) == 6
+    assert money["customer_orders"] == money["customer_segments"]
+    assert money["customer_lifetime_value"] == money["customer_scoring_report"]
+
+
+def test_pending_orders_resume_and_leave_the_list(spark, tmp_path, odd_dir):
+    folder, land_rest, orders = landing(spark, tmp_path, odd_dir, "raw_orders", "customer_id")
+    options = {"database": "pending_test", "checkpoint_location": str(tmp_path / "ck_pending")}
+    first = streams.stream_pending_orders(spark, folder, new_stream=True, **options)
+    gone = first.select("order_id").limit(1).collect()[0].order_id
+    late = spark.createDataFrame([(gone, None, None, None, "Pending")], orders.schema)  # another label ends it for good
+    late.coalesce(1).write.mode("append").parquet(f"{folder}/raw_orders.parquet")
+    land_rest()
+    out = streams.stream_pending_orders(spark, folder, **options)
+    pending = F.coalesce(F.col("status") == "pending", F.lit(False))
+    want = (orders.unionByName(late).where("order_id IS NOT NULL").groupBy("order_id")
+            .agg(F.min("order_date").alias("order_date"), F.min(pending).alias("open")).where("open").drop("open"))
+    assert same(out.drop("days_since_order"), want) and out.where(F.col("order_id") == gone).isEmpty()
+    day_later = streams.pending_orders(Warehouse(spark, "pending_test"), "2025-01-02")
+    ages = out.join(day_later.select("order_id", F.col("days_since_order").alias("later")), "order_id")
+    assert ages.where("later - days_since_order <> 1").isEmpty()

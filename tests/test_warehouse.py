@@ -9,7 +9,16 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.sources import Warehouse, WriteConflict, from_rows, read_csv, read_source
+from patronage.plans import jobs
+from patronage.sources import (
+    CSV_FORMAT,
+    INPUT_SCHEMAS,
+    Warehouse,
+    WriteConflict,
+    from_rows,
+    read_csv,
+    read_source,
+)
 from patronage.sources.schemas import RAW_ORDERS
 
 
@@ -135,3 +144,21 @@ def test_writers_that_add_to_one_table_all_count(spark):
         added = list(pool.map(lambda k: stores[k].append(
             stores[k].spark.range(3).withColumn("file", F.lit(f"f{k // 2}")), "busy", "file"), range(4)))
     assert sorted(added) == [0, 0, 3, 3] and stores[0].read("busy").count() == 6
+
+
+def test_values_survive_csv_files(spark, tmp_path):
+    # Invented records with everything that CSV files tend to change.
+    texts = [" both ends ", 'say "hi", twice', "two\nlines", "", None, "ünï – 漢", "'", "\\", "a\\\"b", ",", "#x", "\t"]
+    people = spark.createDataFrame([(k, text, text, text, dt.date(2024, 1, 1 + k)) for k, text in enumerate(texts)],
+                                   INPUT_SCHEMAS["raw_customers"])
+    orders = spark.createDataFrame([(1, None, None, Decimal("0.005"), " pending"), (None, 2, dt.date(2024, 2, 29), None, "")],
+                                   RAW_ORDERS)
+    for df, name in [(people, "raw_customers"), (orders, "raw_orders")]:
+        df.repartition(2).write.options(**CSV_FORMAT).csv(str(tmp_path / f"{name}.csv"))
+    profile = {(row.table_name, row.column_name): tuple(row)[2:]
+               for row in jobs.load_csv_seeds(spark, str(tmp_path), database="csv_test").collect()}
+    store = Warehouse(spark, "csv_test")
+    assert sorted(store.read("raw_customers").collect()) == sorted(people.collect())
+    assert sorted(store.read("raw_orders").collect(), key=str) == sorted(orders.collect(), key=str)
+    assert profile["raw_customers", "email"] == (12, 1, 11) and profile["raw_orders", "amount"] == (2, 1, 1)
+    assert len(profile) == 10
