@@ -15,6 +15,8 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -31,8 +33,9 @@ _parts = re.compile(r"[a-z]+")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is not text of the page.
-UNSEEN = frozenset("head script style template noscript svg iframe object select textarea button title".split())
+UNSEEN = frozenset("script style template noscript svg iframe object select textarea button title".split())
 RAW = frozenset("script style textarea title".split())
+_unseen_end = re.compile(rf"</({'|'.join(sorted(UNSEEN))})\b", re.I)
 #: Elements that flow within a block of text; all others begin a block.
 INLINE = frozenset("""a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small
     span strike strong sub sup time tt u var wbr br""".split())
@@ -66,11 +69,13 @@ def parse_page(source: str) -> list[Node]:
     """The nodes of a page in order, parents before children; the root comes first.
 
     Unclosed and stray tags are tolerated: a block element ends an open paragraph,
-    and an end tag closes up to its start tag or, without one, nothing.
+    and an end tag closes up to its start tag or, without one, nothing. An unseen
+    element ends with the element around it at the latest; one that is never closed
+    hides nothing. The time taken grows in proportion to the page.
     """
     root = Node("html", frozenset(), None)
     nodes, block, opened = [root], root, []  # opened: (tag, block that the tag began, or None)
-    hidden: str | None = None
+    places: dict[str, list[int]] = {}  # where each tag stands in ``opened``
     run: list[str] = []
     links = in_link = 0
 
@@ -85,23 +90,35 @@ def parse_page(source: str) -> list[Node]:
         run.clear()
         links = 0
 
+    def start(tag: str, began: Node | None) -> None:
+        places.setdefault(tag, []).append(len(opened))
+        opened.append((tag, began))
+
     def close(position: int) -> None:
         nonlocal block, in_link
-        for tag, began in reversed(opened[position:]):
+        while len(opened) > position:
+            tag, began = opened.pop()
+            places[tag].pop()
             in_link -= tag == "a"
             if began is not None:
                 flush()
                 block = began.parent
-        del opened[position:]
 
-    at = 0
+    def latest(tags: Iterable[str]) -> int:
+        return max((places[tag][-1] for tag in tags if places.get(tag)), default=-1)
+
+    last_end = {match[1].lower(): match.start() for match in _unseen_end.finditer(source)}
+    hidden: str | None = None
+    within: Counter[str] = Counter()  # elements open inside the hidden one
+    at, limit = 0, source.rfind(">") + 1  # no markup ends behind the last bracket
     while at < len(source):
-        match = _markup.search(source, at)
+        match = _markup.search(source, at, limit) if at < limit else None
         end = match.start() if match else len(source)
         if end > at and hidden is None:
-            run.append(source[at:end])
-            links += (end - at) * (in_link > 0)
-        if match is None:
+            text = source[at:end] if match else source[at:end].partition("<!--")[0]
+            run.append(text)
+            links += len(text) * (in_link > 0)
+        if match is None or (match[0].startswith("<!--") and not match[0].endswith("-->")):
             break
         at = match.end()
         tag = (match[2] or "").lower()
@@ -109,39 +126,45 @@ def parse_page(source: str) -> list[Node]:
             continue
         if match[1]:
             if hidden is not None:
-                hidden = None if tag == hidden else hidden
-            elif tag not in INLINE or tag == "a":
-                position = next((k for k in range(len(opened) - 1, -1, -1) if opened[k][0] == tag), None)
-                if position is not None:
-                    close(position)
+                if within[tag]:
+                    within[tag] -= 1
+                    continue
+                if tag != hidden and not places.get(tag):
+                    continue
+                ended, hidden = hidden, None
+                if tag == ended:
+                    continue
+            if (tag not in INLINE or tag == "a") and places.get(tag):
+                close(places[tag][-1])
+            continue
+        if tag in RAW:
+            stop = re.compile(rf"</{tag}\s*>", re.I).search(source, at) if last_end.get(tag, -1) >= at else None
+            if stop:
+                at = stop.end()
+            elif tag in ("script", "style"):
+                break
             continue
         if hidden is not None:
-            if tag == "body" and hidden == "head":
-                hidden = None
-            else:
-                continue
+            if tag not in VOID and not match[3].endswith("/") and tag != hidden:
+                within[tag] += 1
+            continue
         if tag in UNSEEN:
-            if tag in RAW:
-                stop = re.compile(rf"</{tag}\s*>", re.I).search(source, at)
-                at = stop.end() if stop else len(source)
-            elif not match[3].endswith("/"):
+            if not match[3].endswith("/") and last_end.get(tag, -1) >= at:
                 hidden = tag
+                within.clear()
             continue
         if tag == "br":
             run.append(" ")
-        if tag in VOID and tag not in ("hr",):
+        if tag == "head" or (tag in VOID and tag != "hr"):
             continue
         if tag in INLINE:
             if tag == "a":
-                opened.append((tag, None))
+                start(tag, None)
                 in_link += 1
             continue
-        for k in range(len(opened) - 1, -1, -1):  # implied end tags
-            if opened[k][0] == "p" or opened[k][0] in CLOSES.get(tag, ()):
-                close(k)
-                break
-            if opened[k][0] in SCOPES:
-                break
+        ending = latest(("p", *CLOSES.get(tag, ())))  # implied end tags
+        if ending >= 0 and ending >= latest(SCOPES):
+            close(ending)
         flush()
         if tag == "hr":
             continue
@@ -149,7 +172,7 @@ def parse_page(source: str) -> list[Node]:
         node = Node(tag, names, block)
         block.children.append(node)
         nodes.append(node)
-        opened.append((tag, node))
+        start(tag, node)
         block = node
     flush()
     return nodes
