@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 #: Bytes of text handed to a function at once; a longer text comes alone.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
@@ -69,11 +68,10 @@ def text_test(test: Callable[[list[str | None]], list[bool]], text: Column) -> C
     ``test`` gets the texts slice by slice, so that what it holds for a text adds
     up over a few megabytes only, however many rows a batch has.
     """
-    @F.pandas_udf("boolean")
-    def passes(texts: pd.Series) -> pd.Series:
-        held = pa.array(texts, pa.large_string(), from_pandas=True)
-        return pd.Series([passed for start, end in slices(held) for passed in test(held[start:end].to_pylist())],
-                         dtype=bool)
+    @F.arrow_udf("boolean")
+    def passes(texts: pa.Array) -> pa.Array:
+        return pa.array([passed for start, end in slices(texts) for passed in test(texts[start:end].to_pylist())],
+                        pa.bool_())
 
     return passes(text.cast("string"))
 
