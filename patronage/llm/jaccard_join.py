@@ -38,7 +38,7 @@ from patronage.session import checkpoint_dir
 SHINGLE = 5
 THRESHOLD = 80
 #: Shingles gathered in a task before they are packed into blocks.
-CHUNK_SHINGLES = 4_000_000
+CHUNK_SHINGLES = 1_000_000
 #: Sets of one chunk that share a shingle before it counts as frequent everywhere.
 FREQUENT = 256
 #: Level of frequent shingles; others have the number of sets, at most one less.
