@@ -16,11 +16,11 @@ from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.texts import map_texts
+from patronage.llm.texts import map_texts, slices
 
 KINDS = ("email", "ip", "card", "phone")
 _domain = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -211,8 +211,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 def redacted(model: SpanClassifier, text: Column) -> Column:
     """A text column with personal data replaced by marks such as ``[email]``."""
-    @F.pandas_udf("string")
-    def redact(texts: pd.Series) -> pd.Series:
-        return texts.map(model.redact, na_action="ignore")
+    @F.arrow_udf("string")
+    def redact(texts: pa.Array) -> pa.Array:
+        parts = [pa.array([text and model.redact(text) for text in texts[start:end].to_pylist()], pa.string())
+                 for start, end in slices(texts)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return redact(text)
