@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from patronage.llm.texts import map_texts
 from patronage.llm.tokenizer_files import Splitter, byte_alphabet, parse, read_tokenizer
 
-#: Words and token pairs a worker remembers; beyond that it starts afresh.
-CACHE_ENTRIES = 700_000
+#: Words and token pairs a task remembers; beyond that it starts afresh.
+CACHE_ENTRIES = 300_000
 #: Longer words are encoded each time instead of being kept.
 CACHED_LENGTH = 64
 #: Added to the last character of a word where the vocabulary marks word ends.
@@ -74,6 +74,11 @@ class PairCodec:
         codes[-1] += _END * ends
         return "".join(map(chr, codes))
 
+    def forget(self) -> None:
+        """Free the remembered words and pairs, which may take more memory than the vocabulary."""
+        self._words.clear()
+        self._pairs.clear()
+
     def _forms(self, left: int, right: int, limit: int) -> bool:
         """Whether no merge before rank ``limit`` breaks the border between two tokens.
 
@@ -184,4 +189,5 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
 
         return run
 
-    return map_texts(docs, make, "ids binary" + ", decoded string" * decode, id_col, text_col)
+    return map_texts(docs, make, "ids binary" + ", decoded string" * decode, id_col, text_col,
+                     finish=lambda: worker_codec(source.value).forget())

@@ -35,12 +35,14 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
 
 def map_texts(docs: DataFrame, make: Callable[[], Callable[[list], dict]], schema: str,
               id_col: str = "doc_id", text_col: str = "text", binary: bool = False,
-              slice_bytes: int = SLICE_BYTES) -> DataFrame:
+              slice_bytes: int = SLICE_BYTES, finish: Callable[[], None] = lambda: None) -> DataFrame:
     """One row per row of ``docs``: its id and the columns of ``schema``.
 
     ``make()`` runs once in each task and returns the function that turns a
     list of texts (``None`` for NULL; bytes if ``binary``) into a dict of
     columns of the same length. It gets about ``slice_bytes`` of text at a time.
+    ``finish()`` runs when a task has read all its texts: Python workers live on
+    for other tasks, and what they still hold counts against those.
     """
     picked = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = picked.schema["id"].dataType.simpleString()
@@ -58,6 +60,7 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable[[list], dict]], schem
                 yield pa.RecordBatch.from_arrays(
                     [ids[start:end], *(pa.array(columns[field.name], field.type) for field in types)],
                     names=[id_col, *types.names])
+        finish()
 
     return picked.mapInArrow(run, f"`{id_col}` {id_type}, {schema}")
 
