@@ -17,18 +17,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.texts import map_texts
-from patronage.llm.words import BLANKS, SPACED, Words, mix
+from patronage.llm.words import ALPHANUMERIC, BLANKS, SPACED, Words, mix
 from patronage.session import checkpoint_dir
 
 STATISTICS = """n_words long, word_chars long, n_symbols long, n_dup_lines long,
-    n_repeat_words long, n_lines long, n_capitals long"""
+    n_repeat_words long, n_lines long, n_capitals long, n_bare_marks long, n_mark_runs long"""
 REPEAT_WINDOW = 3
 SYMBOLS = b"#*$%&|<>"
 GOOD, BAD, ABSTAIN = 1, 2, 0
-#: How often a rule is expected to object to good and to bad text, and how much that
-#: expectation weighs against the votes seen, as a share of the documents.
+#: How often a rule is expected to object to good and to bad text, and how many documents
+#: that expectation is worth: in a larger corpus the votes themselves decide.
 PRIOR_OBJECTIONS = np.array([0.002, 0.25])
-PRIOR_WEIGHT = 2.0
+PRIOR_DOCUMENTS = 1000.0
 #: The same for rules that good text fails more often.
 LENIENT_OBJECTIONS = {"repeats": np.array([0.05, 0.25]), "duplicate_lines": np.array([0.05, 0.25])}
 
@@ -39,8 +39,9 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``n_words``; ``word_chars`` (code points in words); ``n_symbols`` (markup
     symbols); ``n_lines`` (lines that hold a word) and ``n_dup_lines`` (those
     equal to an earlier one); ``n_repeat_words`` (words in three-word windows
-    that occur twice or more); ``n_capitals`` (A-Z). NULL and empty texts give
-    zeros.
+    that occur twice or more); ``n_capitals`` (A-Z); ``n_bare_marks`` (words without
+    a letter or digit); ``n_mark_runs`` (places where two or more punctuation marks
+    follow each other). NULL and empty texts give zeros.
     """
     return map_texts(docs, lambda: _statistics, STATISTICS, id_col, text_col, binary=True)
 
@@ -53,6 +54,13 @@ def _statistics(texts: list[bytes | None]) -> dict[str, np.ndarray]:
         sums = np.concatenate(([0], np.cumsum(wanted)))
         return sums[words.offsets[1:] - 1] - sums[words.offsets[:-1]]
 
+    letters = ALPHANUMERIC[0][data]
+    marks = SPACED[0][data] & ~letters
+    in_words = np.concatenate(([0], np.cumsum(letters)))
+    bare = np.concatenate(([0], np.cumsum(in_words[words.ends] == in_words[words.starts])))
+    run_starts = np.zeros(len(data), dtype=bool)
+    run_starts[1:-1] = ~marks[:-2] & marks[1:-1] & marks[2:]
+
     lines = [[x for x in text.split(b"\n") if x.strip(BLANKS)] if text else [] for text in texts]
     return {
         "n_words": counts,
@@ -62,6 +70,8 @@ def _statistics(texts: list[bytes | None]) -> dict[str, np.ndarray]:
         "n_repeat_words": _repeated(words, counts),
         "n_lines": np.array([len(x) for x in lines], dtype=np.int64),
         "n_capitals": per_text((data >= 65) & (data <= 90)),
+        "n_bare_marks": np.diff(bare[words.bounds]),
+        "n_mark_runs": per_text(run_starts),
     }
 
 
@@ -97,6 +107,8 @@ RULES: dict[str, Callable[[], Column]] = {
     "duplicate_lines": lambda: _low_is_good(_ratio("n_dup_lines", "n_lines"), 0.1, 0.3),
     "word_length": lambda: F.when(_ratio("word_chars", "n_words").between(3.5, 7.5), GOOD)
     .when(_ratio("word_chars", "n_words").between(3, 10), ABSTAIN).otherwise(BAD),
+    "bare_marks": lambda: _low_is_good(_ratio("n_bare_marks", "n_words"), 0.05, 0.2),
+    "mark_runs": lambda: _low_is_good(_ratio("n_mark_runs", "n_words"), 0.05, 0.2),
 }
 
 
@@ -112,14 +124,14 @@ def fit_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 200,
     ``votes`` (patterns x rules) with how many documents cast each. The model
     takes the rules as independent given the quality, and an abstention as no
     evidence. Its only parameters are how often each rule objects to good and to
-    bad text; the ``expected`` rates (a pair, or one per rule), weighted as a share of
-    all documents, keep "good" and "bad" from swapping their meaning while these
-    rates are fitted.
+    bad text. The fit starts from the ``expected`` rates (a pair, or one per rule), which
+    keep the weight of ``PRIOR_DOCUMENTS`` documents, so that a rule has a rate even
+    where hardly any text gets its vote.
     """
     votes, counts = np.atleast_2d(votes), counts.astype(float)
     objects, agrees = votes == BAD, votes == GOOD
     rates = expected = np.broadcast_to(expected, (votes.shape[1], 2))
-    strength, share_good = PRIOR_WEIGHT * counts.sum(), 0.8
+    strength, share_good = PRIOR_DOCUMENTS, 0.8
     posterior = np.zeros(len(votes))
     for _ in range(rounds):
         logs = objects @ np.log(rates) + agrees @ np.log(1 - rates) + np.log([share_good, 1 - share_good])
