@@ -25,14 +25,17 @@ from patronage.llm.words import ALPHANUMERIC, Words, hash_words
 
 #: Phrases that name a license by themselves.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-#: Notices as their licenses word them. Words in brackets must all be there, side by side.
+#: Notices as their licenses word them. Words in brackets must all be there, side by side: without
+#: that, the few and common words of a short notice also turn up scattered over other texts.
 TEMPLATES = {
     "Permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
-    "Released under the MIT License": "mit",
-    "Licensed under the Apache License Version 2 0": "apache-2",
-    "Licensed under CC BY NC 4 0": "cc-by-nc",
-    "Creative Commons Attribution NonCommercial International License": "cc-by-nc",
-    "Creative Commons Attribution ShareAlike International License": "cc-by-sa",
+    "[Released under the MIT License]": "mit",
+    "Licensed under the [Apache License Version 2 0]": "apache-2",
+    "Licensed under [CC BY NC 4 0]": "cc-by-nc",
+    "[Creative Commons Attribution NonCommercial 4 0 International] License": "cc-by-nc",
+    "[Creative Commons Attribution NonCommercial 3 0 Unported] License": "cc-by-nc",
+    "[Creative Commons Attribution ShareAlike 4 0 International] License": "cc-by-sa",
+    "[Creative Commons Attribution ShareAlike 3 0 Unported] License": "cc-by-sa",
     "This work is licensed under the [GNU General Public License] [version 3]": "gpl-3",
     "This work is licensed under the [GNU General Public License] [version 2]": "gpl-2",
     "[GNU General Public License] as published by the Free Software Foundation either [version 3]": "gpl-3",
@@ -40,7 +43,7 @@ TEMPLATES = {
     "GNU [Lesser] General Public License as published by the Free Software Foundation": "lgpl",
     "GNU [Library] General Public License as published by the Free Software Foundation": "lgpl",
     "Redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "subject to the terms of the Mozilla Public License v 2 0": "mpl-2",
+    "subject to the terms of the [Mozilla Public License] v 2 0": "mpl-2",
 }
 #: Share of a template's distinct words that a block must hold.
 CONTAINMENT = 0.9
