@@ -58,7 +58,7 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
+    """Documents that hold no passage of the benchmark; texts that are NULL or without words stay."""
     search = decontamination.benchmark_search(read_table(spark, source_dir, "benchmark"))
 
     def clean(texts: list[str | None]) -> list[bool]:
@@ -68,13 +68,19 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """All documents, with personal data replaced by marks and ``n_chars`` brought up to date."""
+    """All documents, with personal data replaced by marks and ``n_chars`` brought up to date.
+
+    NULL and empty texts stay as they are.
+    """
     text = pii.redacted(pii.fit_span_classifier(docs), F.col("text"))
     return docs.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The token ids of every document, as little-endian unsigned 32-bit integers."""
+    """The token ids of every document, as little-endian unsigned 32-bit integers.
+
+    NULL and empty texts have none.
+    """
     return bpe.encode_texts(docs, tokenizer_path("word_bpe_49k.json"), decode=False)
 
 

@@ -59,6 +59,39 @@ def test_votes_separate_good_from_bad():
     assert good[0] > 0.9 > good[3] > 0.5 > good[1] > good[2]
 
 
+def test_a_rule_that_objects_at_random_loses_its_weight():
+    rng = np.random.default_rng(3)
+    bad = rng.random(50_000) < 0.1
+    sound = [np.where(rng.random(len(bad)) < np.where(bad, 0.9, 0.01), 2, 1) for _ in range(3)]
+    votes = np.stack([*sound, np.where(rng.random(len(bad)) < 0.4, 2, 1)], axis=1)
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
+    good = dict(zip(map(tuple, patterns.tolist()), quality_rules.fit_votes(patterns, counts), strict=True))
+    assert good[1, 1, 1, 2] > 0.99 and good[2, 2, 1, 1] < 0.05  # only the sound rules count
+    few = dict(zip(map(tuple, patterns.tolist()), quality_rules.fit_votes(patterns, counts / 1e4), strict=True))
+    assert few[1, 1, 1, 2] < good[1, 1, 1, 2]  # five documents leave the expectation as it was
+
+
+def test_rule_statistics_equal_brute_force(spark):
+    rng = random.Random(12)
+    # Invented texts of few words, marks and line ends, so that lines and windows recur.
+    parts = ["a", "Bé", "c.", "##", "|", "...", "x!?", "漢", "\n", "\n\n", "\t", "D-E"]
+    texts = [*ODD[:8], *(" ".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(80))]
+
+    def count(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        windows = [tuple(words[k:k + 3]) for k in range(len(words) - 2)]
+        places = {k + j for k, window in enumerate(windows) if windows.count(window) > 1 for j in range(3)}
+        lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        mark = r"[^\x20\x09-\x0DA-Za-z0-9\x80-\U0010FFFF]"
+        return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")),
+                len(lines) - len(set(lines)), len(places), len(lines), len(re.findall("[A-Z]", text or "")),
+                sum(re.fullmatch(f"{mark}+", word) is not None for word in words), len(re.findall(f"{mark}{{2,}}", text or "")))
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {row.doc_id: tuple(row)[1:] for row in quality_rules.text_statistics(docs).collect()}
+    assert found == {k: count(text) for k, text in enumerate(texts)}
+
+
 def test_four_approvals_outvote_repetition_but_not_symbols(spark):
     rng = random.Random(5)
     # Invented texts: plain ones, one with a refrain, one full of markup.
@@ -67,9 +100,9 @@ def test_four_approvals_outvote_repetition_but_not_symbols(spark):
     texts = [*plain, refrain, plain[2] + " " + "#" * 12]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {row.doc_id: (row.votes, row.kept) for row in quality_rules.judge_quality(docs).collect()}
-    assert found[60] == ("11211", True)
-    assert found[61] == ("21111", False)
-    assert all(found[k] == ("11111", True) for k in range(60))
+    assert found[60] == ("1121111", True)
+    assert found[61] == ("2111111", False)
+    assert all(found[k] == ("1111111", True) for k in range(60))
 
 
 @pytest.mark.parametrize("tile", [20_000, 2])
@@ -195,6 +228,17 @@ def test_license_phrases_and_notices(spark):
                      (0, None, None, "", "gpl-3"): 1, (0, None, None, "", ""): len(ODD) + 1}
 
 
+def test_scattered_words_are_no_notice(spark):
+    texts = {"The film was released under protest; the MIT professor lost his driving license.": "",
+             "Licensed under Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": "",
+             "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc",
+             "Released under the MIT license": "mit", "Licensed under the Apache License, Version 2.0": "apache-2",
+             "The apache under version 2 0 of the act was licensed; a license": ""}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {row.doc_id: row.labels for row in license_scan.scan_licenses(docs).collect()}
+    assert [found[k] for k in range(len(texts))] == list(texts.values())
+
+
 def test_notices_of_one_license_family_are_told_apart(spark):
     notice = ("you can redistribute it under the terms of the GNU {}General Public License as published by the "
               "Free Software Foundation{} version {} of the License, or (at your option) any later version.")
