@@ -13,11 +13,11 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from patronage.session import checkpoint_dir
+from patronage.session import checkpoint_dir, joined_by_size
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -32,12 +32,13 @@ def _store(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
     For loops of many joins: unlike a checkpoint, a file carries over none of the
-    conditions that Spark has inferred, which would double from round to round, and it
-    tells its size, so that small graphs join without a shuffle.
+    conditions that Spark has inferred, which would double from round to round. Its rows
+    are counted on the way, so that small graphs, and only they, join without a shuffle.
     """
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/graph-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    observation = Observation(f"rows_{uuid.uuid4().hex}")
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return joined_by_size(df.sparkSession.read.schema(df.schema).parquet(path), observation.get.get("rows", 0))
 
 
 def distinct_edges(edges: DataFrame) -> DataFrame:
@@ -99,10 +100,11 @@ def lineage_changes(lineage: DataFrame, edges: DataFrame) -> DataFrame:
     So only datasets at or below a new edge are looked at.
     """
     new = _store(distinct_edges(edges).join(
-        lineage.where("depth = 1").select("dataset_id", F.col("ancestor_id").alias("parent_id")),
+        lineage.hint("merge").where("depth = 1").select("dataset_id", F.col("ancestor_id").alias("parent_id")),
         ["dataset_id", "parent_id"], "left_anti"))
     if new.isEmpty():
         return lineage.limit(0)
+    lineage = _store(lineage)  # every round below reads it
     below = lineage.select(F.col("dataset_id").alias("node"), F.col("ancestor_id").alias("dataset_id"), "depth")
     # Ways that end with a new edge, the first one on them.
     first = new.select("dataset_id", F.col("parent_id").alias("ancestor_id"), F.lit(1).alias("depth")).unionByName(

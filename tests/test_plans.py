@@ -6,8 +6,11 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from patronage.operators import lineage as graphs
 from patronage.plans import jobs, lineage
+from patronage.sources import Warehouse
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "FlatMapGroupsInPandas", "MapInPandas"]
@@ -59,3 +62,22 @@ def test_order_summary_distinct_count_does_not_expand_rows(spark, sf001):
     from patronage.sources import read_source
     summary = marts.order_summary(staging.stg_orders_enriched(read_source(spark, sf001, "raw_orders"), "2025-01-01"))
     assert "Expand" not in plan_text(summary)
+
+
+def test_only_small_graph_tables_are_broadcast(spark):
+    # Files of these ids take under 1 MB, less than Spark's limit for broadcasts.
+    ids = spark.range(60_000).select(F.format_string("warehouse.daily.table_%06d", "id").alias("dataset_id"))
+    few, many = graphs._store(ids.limit(100)), graphs._store(ids)
+    assert "BroadcastHashJoin" in plan_text(ids.join(few, "dataset_id", "left"))
+    assert "Broadcast" not in plan_text(ids.join(many, "dataset_id", "left"))
+
+
+def test_only_few_updated_keys_are_broadcast(spark):
+    wh = Warehouse(spark, "plan_test")
+    rows = spark.range(60_000).select(F.format_string("warehouse.daily.table_%06d", "id").alias("k"))
+    wh.write(rows, "keyed")
+    wh.upsert(rows.limit(10), "keyed", rows.limit(10), "k")
+    assert "BroadcastHashJoin" in plan_text(wh.read("keyed"))
+    wh.upsert(rows, "keyed", rows, "k")
+    assert "Broadcast" not in plan_text(wh.read("keyed"))
+    assert wh.read("keyed").count() == 60_000
