@@ -81,3 +81,14 @@ def test_only_few_updated_keys_are_broadcast(spark):
     wh.upsert(rows, "keyed", rows, "k")
     assert "Broadcast" not in plan_text(wh.read("keyed"))
     assert wh.read("keyed").count() == 60_000
+
+
+def test_order_lines_are_dealt_out_before_they_are_grouped(spark, sf001):
+    from patronage.operators import sales, staging
+    from patronage.sources import read_source
+    lines, orders, products = [read_source(spark, sf001, name) for name in ["order_lines", "raw_orders", "product_catalog"]]
+    revenue = sales.category_revenue(lines, staging.stg_orders(orders), staging.stg_products(products))
+    plan = revenue._jdf.queryExecution().executedPlan().toString()
+    for key in ["line_id", "order_id"]:  # a plan lists the scan of a table last
+        below_grouping = plan[plan.rindex(f"HashAggregate(keys=[{key}#"):]
+        assert "Exchange" in below_grouping.split("FileScan")[0]
