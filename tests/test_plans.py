@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.operators import lineage as graphs
+from patronage.operators import sales
 from patronage.plans import jobs, lineage
 from patronage.sources import Warehouse
 
@@ -83,12 +84,14 @@ def test_only_few_updated_keys_are_broadcast(spark):
     assert wh.read("keyed").count() == 60_000
 
 
-def test_order_lines_are_dealt_out_before_they_are_grouped(spark, sf001):
-    from patronage.operators import sales, staging
-    from patronage.sources import read_source
-    lines, orders, products = [read_source(spark, sf001, name) for name in ["order_lines", "raw_orders", "product_catalog"]]
-    revenue = sales.category_revenue(lines, staging.stg_orders(orders), staging.stg_products(products))
-    plan = revenue._jdf.queryExecution().executedPlan().toString()
-    for key in ["line_id", "order_id"]:  # a plan lists the scan of a table last
+def test_order_lines_are_dealt_out_before_they_are_grouped(spark):
+    lines = spark.range(1000).selectExpr("id AS line_id", "id % 400 AS order_id", "id % 7 AS product_id",
+                                         "2 AS quantity", "CAST(1.5 AS DECIMAL(10, 2)) AS unit_price")
+    orders = spark.range(400).selectExpr("id AS order_id", "DATE'2024-03-09' AS order_date")
+    products = spark.range(7).selectExpr("id AS product_id", "'toys' AS category")
+    revenue = sales.category_revenue(lines.union(lines), orders, products)
+    assert [(row.revenue, row.units, row.orders) for row in revenue.collect()] == [(3000, 2000, 400)]
+    plan = sales.category_revenue(lines, orders, products)._jdf.queryExecution().executedPlan().toString()
+    for key in ["line_id", "order_id"]:  # a plan lists the source of a table last
         below_grouping = plan[plan.rindex(f"HashAggregate(keys=[{key}#"):]
-        assert "Exchange" in below_grouping.split("FileScan")[0]
+        assert "Exchange" in below_grouping.split("Range (")[0]
